@@ -2,14 +2,15 @@
 
 Jobs that write tables (CSV round trips, experiment records, streaming state)
 put them under the cluster's shared checkpoint folder, the one named by
-``spark.checkpoint.dir``.  Nothing here falls back to a machine-local folder:
-a session without that setting is refused, so a cluster job never writes to a
-disk its executors cannot all see.
+``spark.checkpoint.dir``.  Only a local-mode session without that setting
+gets a fresh scratch folder of its own; a cluster session without it is
+refused, so a cluster job never writes to a disk its executors cannot all see.
 """
 
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,9 +22,12 @@ def shared_dir(spark: SparkSession) -> str:
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
+            )
+        base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        spark.conf.set("spark.checkpoint.dir", base)
     return base.rstrip("/")
 
 

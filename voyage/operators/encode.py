@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,17 +47,16 @@ def one_hot(
     The last category is the reference level and encodes as all zeros.  A
     column with a single category makes the encoder fail, as MLlib does.
     """
-    stages = [
-        StringIndexer(inputCol=column, outputCol="_idx", stringOrderType="frequencyDesc"),
-        OneHotEncoder(inputCols=["_idx"], outputCols=["_vec"], dropLast=True),
-    ]
-    fitted = Pipeline(stages=stages).fit(df.select(column))
-    size = fitted.stages[1].categorySizes[0]
+    spec = M.FeatureSpec(label="", features=(column,), categorical=(column,))
+    fitted = Pipeline(stages=M.encoders(spec)).fit(df.select(column))
+    size = fitted.stages[-1].categorySizes[0]
     if size < 2:
         raise ValueError(f"{column} has {size} category; one-hot encoding needs at least two")
     out = fitted.transform(df.select(*keep) if column in keep else df.select(*keep, column))
     return out.select(
-        *keep, F.col("_idx").alias(index_col), vector_to_array("_vec").alias(vec_col)
+        *keep,
+        F.col(M.index_col(column)).alias(index_col),
+        vector_to_array(M.vec_col(column)).alias(vec_col),
     )
 
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -163,3 +164,14 @@ def series_summary(runs: DataFrame, by: Sequence[str], value: str, prefix: str =
         F.min(v).alias(f"min_{prefix}{value}"),
         F.max(v).alias(f"max_{prefix}{value}"),
     ]
+
+
+def evaluator_auc(df: DataFrame, score: str, label: str) -> float:
+    """Exact area under the ROC curve of one scored table, from MLlib's evaluator.
+
+    ``numBins=0`` turns off the evaluator's down-sampling of the curve.
+    """
+    evaluator = BinaryClassificationEvaluator(
+        rawPredictionCol=score, labelCol=label, metricName="areaUnderROC", numBins=0
+    )
+    return float(evaluator.evaluate(df.select(F.col(score).cast("double"), F.col(label).cast("double"))))

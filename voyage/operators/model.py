@@ -16,7 +16,13 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import (
+    OneHotEncoder,
+    SQLTransformer,
+    StringIndexer,
+    StringIndexerModel,
+    VectorAssembler,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,14 +52,18 @@ class FeatureSpec:
 REFERENCE = FeatureSpec()
 
 
-def _index_col(c: str) -> str:
+def index_col(c: str) -> str:
     return f"{c}__index"
 
 
-def _vec_col(c: str) -> str:
+def vec_col(c: str) -> str:
     return f"{c}__vec"
 
 
+def code_col(c: str) -> str:
+    return f"{c}__code"
+
+
 def encoders(spec: FeatureSpec) -> list:
     """Indexer and one-hot stages for the categorical inputs."""
     cats = list(spec.categorical)
@@ -61,15 +71,21 @@ def encoders(spec: FeatureSpec) -> list:
         return []
     stages = [
         StringIndexer(
-            inputCol=c, outputCol=_index_col(c), stringOrderType="frequencyDesc",
+            inputCol=c, outputCol=index_col(c), stringOrderType="frequencyDesc",
             handleInvalid=spec.unseen,
         )
         for c in cats
     ]
+    # The indexers attach their labels as column metadata, and the encoder
+    # would name its slots after them; an empty-string category (a valid
+    # value here) is not a valid slot name.  Plain copies of the index
+    # columns carry no labels, so the encoder counts categories from the data.
+    copies = ", ".join(f"`{index_col(c)}` + 0.0 AS `{code_col(c)}`" for c in cats)
+    stages.append(SQLTransformer(statement=f"SELECT *, {copies} FROM __THIS__"))
     stages.append(
         OneHotEncoder(
-            inputCols=[_index_col(c) for c in cats],
-            outputCols=[_vec_col(c) for c in cats],
+            inputCols=[code_col(c) for c in cats],
+            outputCols=[vec_col(c) for c in cats],
             dropLast=True,
             handleInvalid="error",
         )
@@ -78,7 +94,7 @@ def encoders(spec: FeatureSpec) -> list:
 
 
 def assembler(spec: FeatureSpec) -> VectorAssembler:
-    inputs = [_vec_col(f) if f in spec.categorical else f for f in spec.features]
+    inputs = [vec_col(f) if f in spec.categorical else f for f in spec.features]
     return VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="error")
 
 

@@ -52,27 +52,26 @@ def holdout(
     salt: str = "split42",
     key: str | Sequence[str] | None = "PassengerId",
 ) -> RunResult:
-    """One hold-out run over ``rows`` (already prepared and persisted by the caller)."""
+    """One hold-out run over ``rows`` (already prepared and persisted by the caller).
+
+    The two areas come from MLlib's evaluator with binning switched off, so
+    they are exact (tied scores count half); its sort is range-partitioned,
+    so a large test side is spread over the cluster.
+    """
     train, test = split.split(rows, weights, salt, key)
     n_train = train.count()
     fitted = model.fit(train, spec)
-    scored = model.score(fitted, test, spec, keep=[spec.label])
-    both = scored.select(
-        spec.label,
-        F.explode(F.array(
-            F.struct(F.lit("auc").alias("metric"), F.col("prediction").alias("score")),
-            F.struct(F.lit("auc_score").alias("metric"), F.col("probability").alias("score")),
-        )).alias("m"),
-    ).select(spec.label, "m.*")
-    found = {r["metric"]: r for r in metrics.roc_auc(both, "score", spec.label, ["metric"]).collect()}
-    n_test = 0
-    if "auc" in found:
-        n_test = int(found["auc"]["positives"] + found["auc"]["negatives"])
+    scored = model.score(fitted, test, spec, keep=[spec.label]).persist()
+    try:
+        n_test = scored.count()
+        auc = auc_score = None
+        if n_test:
+            auc = metrics.evaluator_auc(scored, "prediction", spec.label)
+            auc_score = metrics.evaluator_auc(scored, "probability", spec.label)
+    finally:
+        scored.unpersist()
     return RunResult(
-        n_train=int(n_train),
-        n_test=n_test,
-        auc=found["auc"]["auc"] if "auc" in found else None,
-        auc_score=found["auc_score"]["auc"] if "auc_score" in found else None,
+        n_train=int(n_train), n_test=int(n_test), auc=auc, auc_score=auc_score,
         terms=model.coefficients(fitted, spec),
     )
 
@@ -155,7 +154,7 @@ def run_planned(
     plans: DataFrame,
     people: DataFrame,
     state_dir: str,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Run every distinct planned run not yet recorded under ``state_dir``.
 
@@ -258,32 +257,66 @@ def generated_prepare_rows(spark: SparkSession, root: str, seed: int, path: str)
     return prepare.prepare(back).withColumn("PassengerId", F.col("PassengerId").cast("bigint"))
 
 
-def _generated_run(spark: SparkSession, root: str, seed: int, path: str) -> RunResult:
+def _generated_holdout(rows: DataFrame, seed: int) -> RunResult:
     spec = model.REFERENCE
-    rows = generated_prepare_rows(spark, root, seed, path).select("PassengerId", spec.label, *spec.features)
     return run_persisted(rows, lambda r: holdout(r, spec, (0.7, 0.3), split.seed_salt(seed), "PassengerId"))
 
 
+def _generated_input(spark: SparkSession, root: str, seed: int, csv_path: str, table: str) -> DataFrame:
+    """Generated rows round-tripped through ``csv_path``, prepared, and written to
+    ``table`` so later reads no longer depend on the (replaceable) CSV folder."""
+    spec = model.REFERENCE
+    rows = generated_prepare_rows(spark, root, seed, csv_path).select(
+        "PassengerId", spec.label, *spec.features
+    )
+    rows.write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
+
+
 def single_experiment(spark: SparkSession, root: str, seed: int = 1) -> DataFrame:
     """Generate, CSV round trip, prepare, split 70/30, fit, score, both AUCs."""
-    path = f"{config.fresh_dir(spark, 'single_experiment')}/generated"
-    return _one_row(spark, _generated_run(spark, root, seed, path))
+    base = config.fresh_dir(spark, "single_experiment")
+    rows = _generated_input(spark, root, seed, f"{base}/generated", f"{base}/prepared")
+    return _one_row(spark, _generated_holdout(rows, seed))
 
 
-def repeated_experiments(spark: SparkSession, root: str, runs: int = 30, seed: int = 42) -> DataFrame:
+def repeated_experiments(
+    spark: SparkSession, root: str, runs: int = 30, seed: int = 42, parallelism: int = 4
+) -> DataFrame:
     """``runs`` experiments on freshly generated rows; one row per run, numbered from 1.
 
-    Runs go one after another into the same CSV folder, each replacing the
-    previous output; a failing run stops the remaining ones.
+    Runs write their generated rows one after another into the same CSV
+    folder, each replacing the previous output.  Once a run's rows are read
+    back and prepared they are written to the run's own table, so its fit
+    and evaluation can overlap with the next runs.  The first failing run
+    stops the remaining ones.
     """
-    path = f"{config.fresh_dir(spark, 'repeated_experiments')}/generated"
+    base = config.fresh_dir(spark, "repeated_experiments")
+    csv_path = f"{base}/generated"
     start = time.monotonic()
-    rows = []
-    for i in range(1, runs + 1):
-        r = _generated_run(spark, root, seed * 1000 + i, path)
-        log.info("experiment %d: auc %.4f auc_score %.4f", i, r.auc or float("nan"), r.auc_score or float("nan"))
-        rows.append((i, r.n_train, r.n_test, r.auc, r.auc_score))
+    results: dict[int, RunResult] = {}
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        pending = {}
+        try:
+            for i in range(1, runs + 1):
+                for j, f in list(pending.items()):
+                    if f.done():
+                        results[j] = f.result()
+                        del pending[j]
+                run_seed = seed * 1000 + i
+                rows = _generated_input(spark, root, run_seed, csv_path, f"{base}/prepared/run={i}")
+                pending[i] = pool.submit(_generated_holdout, rows, run_seed)
+            for j, f in pending.items():
+                results[j] = f.result()
+        except BaseException:
+            for f in pending.values():
+                f.cancel()
+            raise
+    for i in sorted(results):
+        r = results[i]
+        log.info("experiment %d: auc %s auc_score %s", i, r.auc, r.auc_score)
     log.info("%d experiments took %.2f s", runs, time.monotonic() - start)
     return spark.createDataFrame(
-        rows, "experiment int, n_train bigint, n_test bigint, auc double, auc_score double"
+        [(i, r.n_train, r.n_test, r.auc, r.auc_score) for i, r in sorted(results.items())],
+        "experiment int, n_train bigint, n_test bigint, auc double, auc_score double",
     )
