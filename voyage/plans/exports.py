@@ -96,3 +96,20 @@ def export_predictions(spark: SparkSession, root: str) -> DataFrame:
         "overwrite"
     ).parquet(f"{out}/predictions")
     return spark.read.parquet(f"{out}/predictions")
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) -------------
+
+MANIFEST_LATE_LINES_SQL = """
+WITH f AS (SELECT source_file, line_no, min(received_at) AS received_at FROM manifest_lines GROUP BY 1, 2),
+g AS (SELECT *,
+             min(received_at) OVER (PARTITION BY source_file ORDER BY line_no DESC
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS later_min,
+             min(line_no) OVER (PARTITION BY source_file) AS header_no
+      FROM f)
+SELECT source_file, line_no, received_at,
+       CAST((epoch_us(received_at) - epoch_us(later_min)) // 1000000 AS BIGINT) AS lag_seconds,
+       line_no = header_no AS is_header
+FROM g
+WHERE later_min IS NOT NULL AND epoch_us(received_at) - epoch_us(later_min) > 3600000000
+"""

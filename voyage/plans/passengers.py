@@ -159,3 +159,138 @@ def unlabeled_predictions(spark: SparkSession, root: str) -> DataFrame:
     fitted = model.fit(labeled, model.REFERENCE)
     out = model.score(fitted, unlabeled, model.REFERENCE, keep=["PassengerId"])
     return out.select("PassengerId", "probability", "prediction")
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) -------------
+
+_TEN = "Survived, Pclass, Name, Sex, Age, SibSp, Parch, Fare, Cabin, Embarked"
+_COMPLETE = (
+    "Survived IS NOT NULL AND Pclass IS NOT NULL AND Name IS NOT NULL AND Sex IS NOT NULL "
+    "AND Age IS NOT NULL AND NOT isnan(Age) AND SibSp IS NOT NULL AND Parch IS NOT NULL "
+    "AND Fare IS NOT NULL AND NOT isnan(Fare) AND Cabin IS NOT NULL AND Embarked IS NOT NULL"
+)
+_TITLE = (
+    "CASE WHEN contains(Name, 'Mr.') THEN 'Mr' WHEN contains(Name, 'Mrs.') THEN 'Mrs' "
+    "WHEN contains(Name, 'Miss.') THEN 'Miss' ELSE 'Other' END"
+)
+_FAMILY = "(SibSp + Parch + 1)"
+_AGE = "CASE WHEN Age < 18 THEN 'Child' WHEN Age >= 18 AND Age < 65 THEN 'Adult' ELSE 'Elderly' END"
+_DECK = "CASE WHEN Cabin IS NOT NULL THEN substr(Cabin, 1, 1) ELSE 'Unknown' END"
+_ALONE = f"CASE WHEN {_FAMILY} = 1 THEN 1 ELSE 0 END"
+_DERIVED = (
+    f"{_TITLE} AS Title, {_FAMILY} AS FamilySize, {_AGE} AS AgeGroup, {_DECK} AS Deck, "
+    f"{_ALONE} AS IsAlone"
+)
+
+
+def _draw_sql(salt: str, key: str = "PassengerId") -> str:
+    return f"CAST('0x' || substr(md5('{salt}:' || CAST({key} AS VARCHAR)), 1, 8) AS BIGINT)"
+
+
+SELECT_COLUMNS_SQL = f"SELECT {_TEN} FROM passengers"
+DROP_INCOMPLETE_SQL = f"SELECT PassengerId, {_TEN} FROM passengers WHERE {_COMPLETE}"
+TITLE_SQL = f"SELECT PassengerId, Name, {_TITLE} AS Title FROM passengers"
+FAMILY_SIZE_SQL = f"SELECT PassengerId, SibSp, Parch, {_FAMILY} AS FamilySize FROM passengers"
+AGE_GROUP_SQL = f"SELECT PassengerId, Age, {_AGE} AS AgeGroup FROM passengers"
+DECK_SQL = f"SELECT PassengerId, Cabin, {_DECK} AS Deck FROM passengers"
+IS_ALONE_SQL = f"SELECT PassengerId, {_FAMILY} AS FamilySize, {_ALONE} AS IsAlone FROM passengers"
+DERIVED_COLUMNS_SQL = f"SELECT *, {_DERIVED} FROM passengers"
+PASSENGERS_PREPARE_SQL = f"SELECT PassengerId, {_TEN}, {_DERIVED} FROM passengers WHERE {_COMPLETE}"
+KEYED_SPLIT_SQL = (
+    f"SELECT PassengerId, CASE WHEN {_draw_sql('split42')} < 3006477107 THEN 'train' ELSE 'test' END "
+    f"AS split FROM passengers WHERE {_COMPLETE}"
+)
+TRAIN_TEST_SPLIT_SQL = (
+    f"SELECT PassengerId, CASE WHEN {_draw_sql('seed7')} < 3006477107 THEN 'train' ELSE 'test' END "
+    f"AS split FROM passengers WHERE {_COMPLETE}"
+)
+
+
+def _drop_reasons_sql() -> str:
+    cols = prepare.MODEL_COLUMNS
+    floats = ("Age", "Fare")
+
+    def miss(c: str) -> str:
+        return f"({c} IS NULL OR isnan({c}))" if c in floats else f"({c} IS NULL)"
+
+    n_missing = " + ".join(f"CAST({miss(c)} AS INTEGER)" for c in cols)
+    parts = []
+    for c in cols:
+        nan = f"CAST(sum(CAST(isnan({c}) AS INTEGER)) AS BIGINT)" if c in floats else "CAST(0 AS BIGINT)"
+        parts.append(
+            f"SELECT '{c}' AS column_name, CAST(sum(CAST({c} IS NULL AS INTEGER)) AS BIGINT) AS null_rows, "
+            f"coalesce({nan}, 0) AS nan_rows, "
+            f"CAST(sum(CAST({miss(c)} AND ({n_missing}) = 1 AS INTEGER)) AS BIGINT) AS only_cause FROM passengers"
+        )
+    any_nan = " OR ".join(f"coalesce(isnan({c}), false)" for c in floats)
+    parts.append(
+        f"SELECT '*' AS column_name, CAST(sum(CAST(({n_missing}) > 0 AS INTEGER)) AS BIGINT) AS null_rows, "
+        f"CAST(sum(CAST({any_nan} AS INTEGER)) AS BIGINT) AS nan_rows, "
+        f"CAST(sum(CAST(({n_missing}) = 1 AS INTEGER)) AS BIGINT) AS only_cause FROM passengers"
+    )
+    return "\nUNION ALL\n".join(parts)
+
+
+DROP_REASONS_SQL = _drop_reasons_sql()
+
+SURVIVAL_BY_GROUP_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{f}' AS feature, v AS value, CAST(count(*) AS BIGINT) AS passengers, "
+    f"CAST(sum(Survived) AS BIGINT) AS survived, CAST(sum(Survived) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS rate "
+    f"FROM (SELECT Survived, CAST({e} AS VARCHAR) AS v FROM passengers WHERE Survived IN (0, 1)) GROUP BY v"
+    for f, e in (("Pclass", "Pclass"), ("Sex", "Sex"), ("Title", _TITLE), ("AgeGroup", _AGE),
+                 ("Deck", _DECK), ("IsAlone", _ALONE))
+)
+
+
+def _key_conflicts_sql() -> str:
+    others = [c for c in prepare.MANIFEST_COLUMNS if c != "PassengerId"]
+    diffs = ", ".join(
+        f"CASE WHEN (count({c}) > 0 AND count({c}) < count(*)) OR min({c}) <> max({c}) THEN '{c}' END"
+        for c in others
+    )
+    return (
+        "WITH v AS (SELECT *, count(*) AS n FROM passengers GROUP BY ALL) "
+        "SELECT PassengerId, CAST(sum(n) AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS versions, "
+        f"list_filter([{diffs}], lambda x: x IS NOT NULL) AS columns "
+        "FROM v GROUP BY PassengerId HAVING sum(n) > 1"
+    )
+
+
+PASSENGER_KEY_CONFLICTS_SQL = _key_conflicts_sql()
+
+STRING_INDEX_SQL = f"""
+WITH p AS (SELECT Sex, Embarked, {_TITLE} AS Title, {_DECK} AS Deck FROM passengers WHERE {_COMPLETE}),
+l AS (SELECT 'Sex' AS column_name, Sex AS value FROM p UNION ALL SELECT 'Embarked', Embarked FROM p
+      UNION ALL SELECT 'Title', Title FROM p UNION ALL SELECT 'Deck', Deck FROM p),
+c AS (SELECT column_name, value, CAST(count(*) AS BIGINT) AS frequency FROM l GROUP BY ALL)
+SELECT column_name, value, frequency,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY frequency DESC, value ASC) - 1 AS DOUBLE) AS index
+FROM c
+"""
+
+
+def _one_hot_sql(column: str, index_name: str, vec_name: str) -> str:
+    return f"""
+WITH r AS (SELECT * FROM passengers WHERE {_COMPLETE}),
+c AS (SELECT {column} AS value, count(*) AS f FROM r GROUP BY 1),
+i AS (SELECT value, row_number() OVER (ORDER BY f DESC, value ASC) - 1 AS idx, count(*) OVER () AS k FROM c)
+SELECT r.PassengerId, r.{column}, CAST(i.idx AS DOUBLE) AS {index_name},
+       list_transform(range(CAST(i.k - 1 AS BIGINT)),
+                      lambda j: CASE WHEN j = i.idx THEN CAST(1 AS DOUBLE) ELSE CAST(0 AS DOUBLE) END) AS {vec_name}
+FROM r JOIN i ON r.{column} = i.value
+"""
+
+
+ONE_HOT_SQL = _one_hot_sql("Sex", "sex_index", "sex_vec")
+ONE_HOT_EMBARKED_SQL = _one_hot_sql("Embarked", "embarked_index", "embarked_vec")
+ASSEMBLE_FEATURES_SQL = f"""
+WITH r AS (SELECT * FROM passengers WHERE {_COMPLETE}),
+c AS (SELECT Sex AS value, count(*) AS f FROM r GROUP BY 1),
+i AS (SELECT value, row_number() OVER (ORDER BY f DESC, value ASC) - 1 AS idx, count(*) OVER () AS k FROM c)
+SELECT r.PassengerId, r.Survived,
+       list_concat([CAST(r.Pclass AS DOUBLE)],
+                   list_transform(range(CAST(i.k - 1 AS BIGINT)),
+                                  lambda j: CASE WHEN j = i.idx THEN CAST(1 AS DOUBLE) ELSE CAST(0 AS DOUBLE) END),
+                   [r.Age, CAST(r.SibSp AS DOUBLE), CAST(r.Parch AS DOUBLE), r.Fare]) AS features
+FROM r JOIN i ON r.Sex = i.value
+"""
