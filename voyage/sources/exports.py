@@ -28,8 +28,10 @@ RECORD_TYPES = (
 )
 RECORD_COLUMNS = tuple(c for c, _ in RECORD_TYPES)
 
-# One CSV field: a quoted token (inner quotes doubled) or a run of non-commas.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# One CSV field after its leading comma: a quoted token (inner quotes doubled)
+# or a run of non-commas.  Lines are matched with a comma put in front, so
+# every match is non-empty and an empty first field is not skipped.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -43,7 +45,7 @@ def strip_cr(line: Column) -> Column:
 
 def tokens(line: Column) -> Column:
     """Raw field tokens of a CSV line, quotes still on."""
-    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
 
 def fields(line: Column) -> Column:
