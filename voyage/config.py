@@ -13,7 +13,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -44,3 +44,18 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job``."""
     return f"{shared_dir(spark)}/voyage/{job}/run-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written under the shared folder (lineage cut).
+
+    For a small intermediate (such as per-score counts) that a plan reads
+    several times: later reads scan the checkpoint instead of recomputing
+    the aggregation from the source table, and a lost executor cannot force
+    the source to be read again.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_dir(spark)}/voyage/checkpoints")
+    return df.checkpoint(eager=True)

@@ -21,6 +21,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voyage.config import materialize
 from voyage.operators.running import running_totals
 
 
@@ -72,7 +73,7 @@ def roc_auc(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> Da
 
     Rows with a null or NaN score are left out.
     """
-    counts = score_counts(usable_scores(df, score), by, score, label)
+    counts = materialize(score_counts(usable_scores(df, score), by, score, label))
     return auc_from_counts(counts, by, score)
 
 
@@ -87,7 +88,7 @@ def roc_auc_binned(
     grouped and the area is exact.
     """
     df, keys = _grouped(df, by)
-    counts = score_counts(usable_scores(df, score), keys, score, label)
+    counts = materialize(score_counts(usable_scores(df, score), keys, score, label))
     ranked = running_totals(counts, keys, score, {"_rank": F.lit(1)}, descending=True)
     sizes = ranked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_distinct"))
     per = F.floor(F.col("_distinct") / F.lit(bins))
@@ -104,7 +105,7 @@ def roc_auc_binned(
 def roc_curve(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group and distinct score t: share of positives and of negatives scored >= t."""
     df, keys = _grouped(df, by)
-    counts = score_counts(usable_scores(df, score), keys, score, label)
+    counts = materialize(score_counts(usable_scores(df, score), keys, score, label))
     below = running_totals(counts, keys, score, {"pos_below": "pos", "neg_below": "neg"})
     totals = counts.groupBy(*keys).agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
     joined = below.join(totals, on=keys, how="inner")

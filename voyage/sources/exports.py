@@ -20,6 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from voyage.config import materialize
+from voyage.operators.running import running_totals
+
 # Columns of a typed passenger record and their types.
 RECORD_TYPES = (
     ("PassengerId", "bigint"), ("Survived", "int"), ("Pclass", "int"), ("Name", "string"),
@@ -222,10 +225,8 @@ def epoch_micros(df: DataFrame, column: str) -> Column:
 def late_lines(lines: DataFrame, tolerance_seconds: int = 3600) -> DataFrame:
     """Lines whose first arrival is more than ``tolerance_seconds`` after the
     earliest first arrival among later lines (larger line_no) of the file."""
-    from voyage.operators.running import running_totals
-
     first = lines.groupBy("source_file", "line_no").agg(F.min("received_at").alias("received_at"))
-    first = first.withColumn("_t", epoch_micros(first, "received_at"))
+    first = materialize(first.withColumn("_t", epoch_micros(first, "received_at")))
     later = running_totals(
         first, ["source_file"], "line_no", {"_later_min": "_t"}, op="min", descending=True
     )
