@@ -12,7 +12,7 @@ prediction) via ``vector_to_array``.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -42,14 +42,13 @@ class FeatureSpec:
     # What the indexers do with a category not seen when fitting: "error"
     # fails the job, "skip" leaves the row unscored.
     unseen: str = "error"
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     @property
     def numeric(self) -> tuple[str, ...]:
         return tuple(f for f in self.features if f not in self.categorical)
 
 
-REFERENCE = FeatureSpec()
+SURVIVAL_MODEL = FeatureSpec()
 
 
 def index_col(c: str) -> str:
@@ -106,7 +105,7 @@ def classifier(spec: FeatureSpec) -> LogisticRegression:
     )
 
 
-def build_pipeline(spec: FeatureSpec = REFERENCE) -> Pipeline:
+def build_pipeline(spec: FeatureSpec = SURVIVAL_MODEL) -> Pipeline:
     return Pipeline(stages=[*encoders(spec), assembler(spec), classifier(spec)])
 
 
@@ -118,7 +117,7 @@ def model_input(df: DataFrame, spec: FeatureSpec, keep: Sequence[str] = ()) -> D
     return df.select(*extra, *label, *cols)
 
 
-def fit(df: DataFrame, spec: FeatureSpec = REFERENCE) -> PipelineModel:
+def fit(df: DataFrame, spec: FeatureSpec = SURVIVAL_MODEL) -> PipelineModel:
     """Fit the whole pipeline on ``df`` (training rows only)."""
     return build_pipeline(spec).fit(model_input(df, spec).where(F.col(spec.label).isNotNull()))
 

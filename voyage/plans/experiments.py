@@ -18,7 +18,7 @@ import secrets
 import time
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -98,8 +98,8 @@ def _model_rows(spark: SparkSession, root: str, spec: model.FeatureSpec) -> Data
 
 
 def keyed_experiment(spark: SparkSession, root: str) -> DataFrame:
-    """Hash-keyed 70/30 split on PassengerId, reference model, exact test AUCs."""
-    spec = model.REFERENCE
+    """Hash-keyed 70/30 split on PassengerId, survival model, exact test AUCs."""
+    spec = model.SURVIVAL_MODEL
     rows = _model_rows(spark, root, spec)
     result = run_persisted(rows, lambda r: holdout(r, spec, (0.7, 0.3), "split42", "PassengerId"))
     return _one_row(spark, result)
@@ -107,7 +107,7 @@ def keyed_experiment(spark: SparkSession, root: str) -> DataFrame:
 
 def passengers_experiment(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Prepare, split 70/30 (seeded), fit on training rows, evaluate on test rows."""
-    spec = model.REFERENCE
+    spec = model.SURVIVAL_MODEL
     rows = _model_rows(spark, root, spec)
     result = run_persisted(
         rows, lambda r: holdout(r, spec, (0.7, 0.3), split.seed_salt(seed), "PassengerId")
@@ -258,14 +258,14 @@ def generated_prepare_rows(spark: SparkSession, root: str, seed: int, path: str)
 
 
 def _generated_holdout(rows: DataFrame, seed: int) -> RunResult:
-    spec = model.REFERENCE
+    spec = model.SURVIVAL_MODEL
     return run_persisted(rows, lambda r: holdout(r, spec, (0.7, 0.3), split.seed_salt(seed), "PassengerId"))
 
 
 def _generated_input(spark: SparkSession, root: str, seed: int, csv_path: str, table: str) -> DataFrame:
     """Generated rows round-tripped through ``csv_path``, prepared, and written to
     ``table`` so later reads no longer depend on the (replaceable) CSV folder."""
-    spec = model.REFERENCE
+    spec = model.SURVIVAL_MODEL
     rows = generated_prepare_rows(spark, root, seed, csv_path).select(
         "PassengerId", spec.label, *spec.features
     )

@@ -80,7 +80,7 @@ def export_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Survival predictions for records of unlabeled export files (written as a table)."""
     people = read_table(spark, root, "passengers")
     labeled = prepare.usable_for_model(prepare.drop_incomplete(people))
-    fitted = model.fit(labeled, model.REFERENCE)
+    fitted = model.fit(labeled, model.SURVIVAL_MODEL)
 
     classified = X.classify_lines(_lines(spark, root))
     unlabeled = X.records(classified, extra=["header_names"]).where(
@@ -90,7 +90,7 @@ def export_predictions(spark: SparkSession, root: str) -> DataFrame:
     usable = prepare.usable_for_model(
         prepare.drop_incomplete(unlabeled, inputs, keep=["source_file", "line_no", "PassengerId"])
     )
-    scored = model.score(fitted, usable, model.REFERENCE, keep=["source_file", "line_no", "PassengerId"])
+    scored = model.score(fitted, usable, model.SURVIVAL_MODEL, keep=["source_file", "line_no", "PassengerId"])
     out = config.job_dir(spark, "export_predictions", table_path(root, LINES), table_path(root, "passengers"))
     scored.select("source_file", "line_no", "PassengerId", "probability", "prediction").write.mode(
         "overwrite"

@@ -117,7 +117,7 @@ def one_hot_embarked(spark: SparkSession, root: str) -> DataFrame:
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:
     """The model's feature list per complete row: class, sex slots, age, family, fare."""
     rows = prepare.drop_incomplete(_passengers(spark, root))
-    return encode.assemble(rows, model.REFERENCE, keep=["PassengerId", "Survived"])
+    return encode.assemble(rows, model.SURVIVAL_MODEL, keep=["PassengerId", "Survived"])
 
 
 def model_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -126,13 +126,13 @@ def model_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def logistic_fit(spark: SparkSession, root: str) -> DataFrame:
-    """Coefficients of the reference model fitted on all usable rows."""
-    rows = model_rows(spark, root).select("PassengerId", *model.REFERENCE.features, "Survived")
+    """Coefficients of the survival model fitted on all usable rows."""
+    rows = model_rows(spark, root).select("PassengerId", *model.SURVIVAL_MODEL.features, "Survived")
     rows = rows.persist()
     try:
         n_rows = rows.count()
-        fitted = model.fit(rows, model.REFERENCE)
-        terms = model.coefficients(fitted, model.REFERENCE)
+        fitted = model.fit(rows, model.SURVIVAL_MODEL)
+        terms = model.coefficients(fitted, model.SURVIVAL_MODEL)
     finally:
         rows.unpersist()
     return spark.createDataFrame(
@@ -141,10 +141,10 @@ def logistic_fit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score(spark: SparkSession, root: str) -> DataFrame:
-    """Margin, probability and prediction of the reference model for every usable row."""
+    """Margin, probability and prediction of the survival model for every usable row."""
     rows = model_rows(spark, root)
-    fitted = model.fit(rows, model.REFERENCE)
-    out = model.score(fitted, rows, model.REFERENCE, keep=["PassengerId", "Survived"])
+    fitted = model.fit(rows, model.SURVIVAL_MODEL)
+    out = model.score(fitted, rows, model.SURVIVAL_MODEL, keep=["PassengerId", "Survived"])
     return out.select("PassengerId", F.col("Survived").cast("int"), "margin", "probability", "prediction")
 
 
@@ -156,8 +156,8 @@ def unlabeled_predictions(spark: SparkSession, root: str) -> DataFrame:
     unlabeled = prepare.usable_for_model(
         prepare.drop_incomplete(people.where(F.col("Survived").isNull()), inputs)
     )
-    fitted = model.fit(labeled, model.REFERENCE)
-    out = model.score(fitted, unlabeled, model.REFERENCE, keep=["PassengerId"])
+    fitted = model.fit(labeled, model.SURVIVAL_MODEL)
+    out = model.score(fitted, unlabeled, model.SURVIVAL_MODEL, keep=["PassengerId"])
     return out.select("PassengerId", "probability", "prediction")
 
 

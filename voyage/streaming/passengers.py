@@ -43,7 +43,7 @@ def fitted_model(spark: SparkSession, batch: DataFrame, path: str) -> PipelineMo
         return PipelineModel.load(path)
     except Exception:  # no saved model yet
         rows = prepare.usable_for_model(prepare.drop_incomplete(batch))
-        fitted = model.fit(rows, model.REFERENCE)
+        fitted = model.fit(rows, model.SURVIVAL_MODEL)
         fitted.write().overwrite().save(path)
         return PipelineModel.load(path)
 
@@ -53,7 +53,7 @@ def score_stream(
 ) -> StreamingQuery:
     """Start appending margin, probability and prediction of usable arriving rows."""
     rows = prepare.usable_for_model(prepare.drop_incomplete(source))
-    scored = model.score(fitted, rows, model.REFERENCE, keep=["PassengerId", "Survived"])
+    scored = model.score(fitted, rows, model.SURVIVAL_MODEL, keep=["PassengerId", "Survived"])
     return (
         scored.select("PassengerId", "Survived", "margin", "probability", "prediction")
         .writeStream.format("parquet")
