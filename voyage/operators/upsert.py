@@ -46,6 +46,7 @@ def upsert_by_key(
         key, *filled, F.lit("export").alias("origin"), F.col("received_at").alias("updated_at")
     )
     kept_rows = distinct_rows.join(winners.select(key), on=key, how="left_anti").select(
-        *columns, F.lit("manifest").alias("origin"), F.lit(None).cast("timestamp").alias("updated_at")
+        *columns, F.lit("manifest").alias("origin"),
+        F.lit(None).cast(recs.schema["received_at"].dataType).alias("updated_at"),
     )
     return exported.select(*columns, "origin", "updated_at").unionByName(kept_rows)

@@ -130,12 +130,16 @@ def classify(distinct_lines: DataFrame, file_headers: DataFrame) -> DataFrame:
         .when(count_ok & numbers_ok, F.lit(GOOD))
         .otherwise(F.lit(BAD))
     )
-    reason = F.when(kind == BAD, F.when(~count_ok, F.lit("field_count")).otherwise(F.lit("bad_number")))
+    # The kind is its own projection step and later expressions refer to the
+    # column, so the checks run once per line rather than once per use.
+    staged = staged.withColumn("kind", kind)
+    is_good = F.col("kind") == GOOD
+    reason = F.when(F.col("kind") == BAD, F.when(~count_ok, F.lit("field_count")).otherwise(F.lit("bad_number")))
     typed = {c: F.col(f"_raw_{c}").try_cast(t).alias(c) for c, t in RECORD_TYPES}
     return staged.select(
         "source_file", "line_no", "line", "received_at", "last_received_at", "deliveries",
-        "header_names", "_fields", kind.alias("kind"), reason.alias("reason"),
-        *[F.when(kind == GOOD, typed[c]).alias(c) for c in RECORD_COLUMNS],
+        "header_names", "_fields", "kind", reason.alias("reason"),
+        *[F.when(is_good, typed[c]).alias(c) for c in RECORD_COLUMNS],
     )
 
 
@@ -152,8 +156,14 @@ def quarantine(classified: DataFrame) -> DataFrame:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
+    """Every distinct line classified, computed once and checkpointed.
+
+    Filters on the kind (records, quarantine, schema inference) would
+    otherwise be pushed below the projection and re-run the field parse for
+    each reference to it; reading the checkpoint parses each line once.
+    """
     distinct_lines = first_deliveries(lines)
-    return classify(distinct_lines, headers(distinct_lines))
+    return materialize(classify(distinct_lines, headers(distinct_lines)))
 
 
 def file_summary(lines: DataFrame) -> DataFrame:
