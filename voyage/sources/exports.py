@@ -155,20 +155,22 @@ def quarantine(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("kind") == BAD).select("source_file", "line_no", "reason", "line")
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every distinct line classified, computed once and checkpointed.
+def classify_lines(lines: DataFrame, checkpoint: bool = True) -> DataFrame:
+    """Every distinct line classified, by default computed once and checkpointed.
 
     Filters on the kind (records, quarantine, schema inference) would
     otherwise be pushed below the projection and re-run the field parse for
-    each reference to it; reading the checkpoint parses each line once.
+    each reference to it; reading the checkpoint parses each line once.  A
+    plain aggregation over all kinds needs no checkpoint.
     """
     distinct_lines = first_deliveries(lines)
-    return materialize(classify(distinct_lines, headers(distinct_lines)))
+    classified = classify(distinct_lines, headers(distinct_lines))
+    return materialize(classified) if checkpoint else classified
 
 
 def file_summary(lines: DataFrame) -> DataFrame:
     """Per file: line kinds, re-deliveries, labeled or not, first and last arrival."""
-    c = classify_lines(lines)
+    c = classify_lines(lines, checkpoint=False)
     kind = F.col("kind")
 
     def n(k: str) -> Column:
