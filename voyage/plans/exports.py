@@ -27,13 +27,10 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
 def ingest(lines: DataFrame, out_dir: str) -> tuple[str, str]:
     """Write good records to ``<out_dir>/records`` and bad ones to
     ``<out_dir>/quarantine``, replacing earlier content; returns both paths."""
-    classified = X.classify_lines(lines).persist()
-    try:
-        rec_path, bad_path = f"{out_dir}/records", f"{out_dir}/quarantine"
-        X.records(classified).write.mode("overwrite").parquet(rec_path)
-        X.quarantine(classified).write.mode("overwrite").parquet(bad_path)
-    finally:
-        classified.unpersist()
+    classified = X.classify_lines(lines)
+    rec_path, bad_path = f"{out_dir}/records", f"{out_dir}/quarantine"
+    X.records(classified).write.mode("overwrite").parquet(rec_path)
+    X.quarantine(classified).write.mode("overwrite").parquet(bad_path)
     return rec_path, bad_path
 
 
