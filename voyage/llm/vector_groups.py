@@ -27,6 +27,7 @@ from voyage.sources.tables import read_table
 #: Vectors that a cell or slice should hold, and the most pivots, which every task gets.
 SLICE_ROWS = 8192
 PIVOTS = 2048
+BATCH = 128  # points among which new centres are chosen at once
 SLACK = 1e-9
 
 
@@ -53,25 +54,42 @@ class CoverTree:
         waiting = [(0, 2.0)]
         while waiting:
             node, reach = waiting.pop()
-            left, parts, centre = self.members[node], [], self.centre[node]
             if self.radius[node] == 0:
                 continue
+            left, parts = self.members[node], []
+            left = np.concatenate([[self.centre[node]], left[left != self.centre[node]]])
             while len(left):
-                near = self.distances(centre, left) <= reach / 2
-                near |= left == centre
-                parts.append(self.add(centre, left[near]))
-                left = left[~near]
-                centre = left[0] if len(left) else -1
+                centres = self.apart(left[:BATCH], reach / 2)
+                near = self.distances(left, centres, reach) <= reach / 2
+                first, some = near.argmax(axis=1), near.any(axis=1)
+                order = np.argsort(first[some], kind="stable")
+                groups = np.split(left[some][order], np.searchsorted(first[some][order], np.arange(1, len(centres))))
+                parts += [self.add(c, members) for c, members in zip(centres, groups, strict=True)]
+                left = left[~some]
             self.parts[node] = np.array(parts)
             waiting += [(part, reach / 2) for part in parts]
         self.centre, self.radius = np.array(self.centre), np.array(self.radius)
 
-    def distances(self, centre: int, others: np.ndarray) -> np.ndarray:
-        return np.sqrt(((self.points[others] - self.points[centre]) ** 2).sum(axis=1))
+    def distances(self, a: np.ndarray, b: np.ndarray, reach: float) -> np.ndarray:
+        """Distances between points; by differences where products would be too coarse."""
+        if reach > 1e-3:
+            return np.sqrt(np.maximum(2 - 2 * self.points[a] @ self.points[b].T, 0))
+        return np.column_stack([np.sqrt(((self.points[a] - self.points[k]) ** 2).sum(axis=1)) for k in b])
+
+    def apart(self, some: np.ndarray, reach: float) -> np.ndarray:
+        """The first of ``some`` points, and in turn each that no earlier one covers."""
+        near = self.distances(some, some, reach) <= reach
+        covered, chosen = np.zeros(len(some), bool), []
+        for k in range(len(some)):
+            if not covered[k]:
+                chosen.append(k)
+                covered |= near[k]
+        return some[chosen]
 
     def add(self, centre: int, members: np.ndarray) -> int:
+        radius = np.sqrt(((self.points[members] - self.points[centre]) ** 2).sum(axis=1).max()) if len(members) > 1 else 0
         self.centre.append(centre)
-        self.radius.append(float(self.distances(centre, members).max()))
+        self.radius.append(float(radius))
         self.members.append(members)
         self.parts.append(None)
         return len(self.centre) - 1
@@ -94,8 +112,8 @@ def linked(a: CoverTree, b: CoverTree, cosine: float, rows: int = 1024):
             wide = a.radius[xs][:, None] + b.radius[ys][None]
             single = wide == 0
             whole = np.where(single, cosines >= cosine, apart + wide <= reach - SLACK)
-            for i, j in np.argwhere(whole):
-                yield a.members[xs[i]], b.members[ys[j]]
+            for i in np.flatnonzero(whole.any(axis=1)):
+                yield a.members[xs[i]], np.concatenate([b.members[y] for y in ys[whole[i]]])
             for i, j in np.argwhere(~whole & ~single & (apart - wide <= reach + SLACK)):
                 waiting.append((int(xs[i]), int(ys[j])))
 
@@ -179,10 +197,10 @@ def counted(held: list[tuple], same: bool, cosine: float) -> tuple[np.ndarray, n
     of different ones.
     """
     ids = np.array([h[0] for h in held])
-    home, first = np.array([h[1] for h in held]), np.array([h[2] for h in held])
+    home, early = np.array([h[1] for h in held]), np.array([h[2] for h in held])
     points = np.array([h[3] for h in held])
     n, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    groups = [np.flatnonzero(g) for g in ((home, ~home) if same else (home & first, ~home & first, home & ~first, ~home & ~first))]
+    groups = [np.flatnonzero(g) for g in ((home, ~home) if same else (home & early, ~home & early, home & ~early, ~home & ~early))]
     sides = [(0, 0), (0, 1)] if same else [(0, 2), (0, 3), (1, 2)]
     trees = [CoverTree(points[g]) if len(g) else None for g in groups]
     for p, q in sides:
@@ -193,8 +211,9 @@ def counted(held: list[tuple], same: bool, cosine: float) -> tuple[np.ndarray, n
             n[x] += len(y)
             if p != q:
                 n[y] += len(x)
-            together = np.unique(np.concatenate([root[x], root[y]]))
-            if len(together) > 1:
+            first = root[x[0]]
+            if (root[x] != first).any() or (root[y] != first).any():
+                together = np.unique(np.concatenate([root[x], root[y]]))
                 root[np.isin(root, together)] = together[0]
         if p == q:
             n[groups[p]] -= 1  # each vector has met itself
