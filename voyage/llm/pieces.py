@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 from heapq import heapify, heappop, heappush
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -23,7 +24,9 @@ from voyage.llm.vocabulary import SPACE, Vocabulary, model_bytes, vocabulary
 from voyage.sources.tables import read_table
 
 #: Segments whose codes a task keeps between slices; a full table starts anew.
-KEPT_SEGMENTS = 400_000
+KEPT_SEGMENTS = 200_000
+#: Text bytes cut into segments at a time; as Python strings, they take many times that.
+SLICE_BYTES = 1 << 20
 
 IDS = T.StructType().add("ids", T.ArrayType(T.IntegerType()))
 DIGESTS = T.StructType().add("n_tokens", "long").add("ids_sha256", "string").add("decoded_sha256", "string")
@@ -68,9 +71,7 @@ class Codec:
         self.vocabulary: Vocabulary = vocabulary(model)
         self.names = {i: piece for piece, i in self.vocabulary.ids.items()}
         self.byte_of = {i: b for b, i in self.vocabulary.bytes.items()}
-        self.ids: dict[str, list[int]] = {}
-        self.written: dict[str, str] = {}
-        self.read: dict[str, str] = {}
+        self.written: dict[str, str] = {}  # the ids of each segment, with commas between
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids, with the space that encoding puts before it."""
@@ -83,22 +84,21 @@ class Codec:
         return out.decode(errors="replace")
 
     def learn(self, segments: set[str]) -> None:
-        """Encode segments not seen so far and compare them with the library."""
-        if len(self.ids) > KEPT_SEGMENTS:
-            self.ids, self.written, self.read = {}, {}, {}
-        new = [s for s in segments if s not in self.ids]
+        """Encode segments not seen so far, read them back, and compare their ids with the library's."""
+        if len(self.written) > KEPT_SEGMENTS:
+            self.written = {}
+        new = [s for s in segments if s not in self.written]
         spelled, scores = self.vocabulary.spelled, self.vocabulary.scores
-        for s in new:
-            self.ids[s] = ids = [i for symbol in merged(s, scores) for i in spelled(symbol)]
-            self.written[s] = ",".join(map(str, ids))
-            self.read[s] = self.decode(ids)
         # The library puts a space before each text. Segments that begin otherwise follow a line feed.
         lead = self.vocabulary.library.encode("\n")
         texts = [s[1:] if s[0] == SPACE else "\n" + s for s in new]
         for s, theirs in zip(new, self.vocabulary.library.encode(texts, num_threads=1), strict=True):
-            ours = self.ids[s] if s[0] == SPACE and len(s) > 1 else [*lead, *self.ids[s]]
-            if ours != theirs and s != SPACE:
+            ids = [i for symbol in merged(s, scores) for i in spelled(symbol)]
+            if s != SPACE and theirs != (ids if s[0] == SPACE else lead + ids):
                 raise ValueError(f"ids differ from the library's for {s[:80]!r}")
+            if self.decode(ids) != s.replace(SPACE, " "):
+                raise ValueError(f"ids don't read back to {s[:80]!r}")
+            self.written[s] = ",".join(map(str, ids))
 
     def segments(self, texts: list[str | None]) -> list[list[str]]:
         """The segments of each text, all of them learned."""
@@ -122,9 +122,12 @@ def encoded(docs: DataFrame, model: bytes, name: str, text: str = "text") -> Dat
 
     def compute(column: pa.Array) -> dict[str, object]:
         own = codec(model)
-        return {"ids": [[i for s in cut for i in own.ids[s]] for cut in own.segments(column.to_pylist())]}
+        written = [",".join(map(own.written.__getitem__, cut)) for cut in own.segments(column.to_pylist())]
+        ends = np.cumsum([0, *(w.count(",") + 1 if w else 0 for w in written)])
+        ids = np.fromstring(",".join(filter(None, written)), np.int32, sep=",")
+        return {"ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))}
 
-    return annotated(docs, compute, IDS, name, text)
+    return annotated(docs, compute, IDS, name, text, limit=SLICE_BYTES)
 
 
 def decoded(rows: DataFrame, model: bytes, ids: str, name: str) -> DataFrame:
@@ -153,10 +156,11 @@ def digests(docs: DataFrame, model: bytes, name: str, text: str = "text", keep:
             written = ",".join(map(own.written.__getitem__, cut))
             counts.append(written.count(",") + 1 if written else 0)
             ids.append(digest(written))
-            texts.append(digest("".join(map(own.read.__getitem__, cut))[1:]))
+            # Every segment's ids were found to read back to the segment.
+            texts.append(digest("".join(cut).replace(SPACE, " ")[1:]))
         return {"n_tokens": counts, "ids_sha256": ids, "decoded_sha256": texts}
 
-    return annotated(docs, compute, DIGESTS, name, text, keep)
+    return annotated(docs, compute, DIGESTS, name, text, keep, SLICE_BYTES)
 
 
 def encode_documents(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:

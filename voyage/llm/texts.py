@@ -7,6 +7,8 @@ of words at once and memory is bounded by the slice (or by the longest single te
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -131,6 +133,15 @@ def totals(values: np.ndarray, at: np.ndarray) -> np.ndarray:
     return np.where(np.diff(at) > 0, sums, values.dtype.type(0))
 
 
+def give_back() -> None:
+    """Return freed memory to the system: Python workers live on and share their executor's limit."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def free_name(docs: DataFrame, name: str = "found") -> str:
     """``name``, with underscores behind it until no column of ``docs`` has it in any case."""
     taken = {c.lower() for c in docs.columns}
@@ -139,20 +150,26 @@ def free_name(docs: DataFrame, name: str = "found") -> str:
     return name
 
 
-def annotated(docs: DataFrame, compute: Compute, fields: T.StructType, name: str, text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
+def as_array(values: object, kind: pa.DataType) -> pa.Array:
+    """``values`` as an Arrow array of the given type."""
+    return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, type=kind)
+
+
+def annotated(docs: DataFrame, compute: Compute, fields: T.StructType, name: str, text: str = "text", keep: Sequence[str] | None = None, limit: int = SLICE_BYTES) -> DataFrame:
     """``docs`` with a struct column ``name`` of what ``compute`` returns for a slice of texts.
 
     ``compute`` gets the text column of a slice and returns an array for each of ``fields``.
-    ``keep`` names the columns to return besides (all by default). No row moves between tasks.
+    ``keep`` names the columns to return besides (all by default), ``limit`` bounds the bytes of a slice. No row moves between tasks.
     """
     keep = docs.columns if keep is None else list(keep)
     kinds = {f.name: to_arrow_type(f.dataType) for f in fields}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, text):
+        for part in slices(batches, text, limit):
             made = compute(part.column(text))
-            found = pa.StructArray.from_arrays([pa.array(made[k], type=kind) for k, kind in kinds.items()], names=list(kinds))
+            found = pa.StructArray.from_arrays([as_array(made[k], kind) for k, kind in kinds.items()], names=list(kinds))
             yield pa.RecordBatch.from_arrays([*(part.column(c) for c in keep), found], names=[*keep, name])
+        give_back()
 
     schema = T.StructType([*(docs.schema[c] for c in keep), T.StructField(name, fields)])
     needed = docs.select(*dict.fromkeys([*keep, text]))
