@@ -4,6 +4,9 @@ Shingles are hashed into groups. Two sets within the threshold differ in so few
 least one group of theirs is equal, so sets that share a whole group form blocks, and every link lies
 inside a block. Equal sets count as one from the start.
 
+Sets of different size classes form blocks of their own, which keeps
+blocks from growing together.
+
 Inside a block, the numbers of shingles by group are a point for each set. The points stand in an
 R-tree; the overlap of two nodes is bounded by the summed minima of their coordinates, and of the
 pairs that remain, those not yet connected are verified on the sets themselves. Large blocks are
@@ -20,12 +23,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voyage.config import materialize
 from voyage.llm.components import components
-from voyage.llm.texts import SPACED, mix, slices, text_bytes, totals, words
+from voyage.llm.texts import SPACED, free_name, give_back, mix, slices, text_bytes, totals, words
 from voyage.sources.tables import read_table
 
 HASH_BITS = 52
@@ -33,7 +36,7 @@ HASH_BITS = 52
 FEW = 12
 POINT_GROUPS = 32
 #: Shingles of a block that one slice holds.
-SLICE_SHINGLES = 3_000_000
+SLICE_SHINGLES = 1_000_000
 FILTER_BITS = 1 << 24
 
 
@@ -75,12 +78,20 @@ class Classes:
     def of(self, n: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.bounds, n, side="right") - 1
 
+    def span(self, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The class of each set, and that of the largest sets that it may link with."""
+        return self.of(n), self.of(n * 100 // self.percent)
+
+    def seats(self, nodes: np.ndarray, kind: np.ndarray) -> np.ndarray:
+        """A number for each set as a member of a class."""
+        return mix(nodes.view(np.uint64) + mix(kind.astype(np.uint64))).view(np.int64)
+
     def keys(self, sets: Sets, new: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """A key for each group of each set that is ``new``, and the set's number.
+        """A key for each group of each set that is ``new``, and the set's seat in the class.
 
         A set is cut as its own class asks, and as the classes of all larger sets do that it may link with.
         """
-        low, high = self.of(sets.n), self.of(sets.n * 100 // self.percent)
+        low, high = self.span(sets.n)
         for step in range(int((high - low).max(initial=0)) + 1):
             kind = low + step
             chosen = np.flatnonzero(new & (sets.n > 0) & (kind <= high) & (self.apart[kind] > 0))
@@ -100,7 +111,7 @@ class Classes:
             place = np.arange(len(sums)) - base[of]
             keys = mix(sums + mix(kind[of].astype(np.uint64) * np.uint64(1 << 32) + place.astype(np.uint64)))
             told = (sums != 0) | (self.apart[kind[of]] < FEW)
-            yield keys[told].view(np.int64), sets.nodes[of[told]]
+            yield keys[told].view(np.int64), self.seats(sets.nodes, kind)[of[told]]
 
 
 class Tree:
@@ -196,7 +207,13 @@ def similar(docs: DataFrame, key: str = "doc_id", text: str = "text", length: in
         for part in slices(batches, "text"):
             sets = Sets(part.column("text"), length)
             node = pa.array(sets.nodes, mask=sets.n == 0)
-            yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(sets.n), node], names=["key", "n", "node"])
+            low, high = classes.span(sets.n)
+            ends = np.concatenate([[0], np.cumsum(high - low + 1)])
+            of = np.repeat(np.arange(len(low)), high - low + 1)
+            seats = classes.seats(sets.nodes[of], np.arange(len(of)) - ends[of] + low[of])
+            seats = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(seats))
+            yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(sets.n), node, seats], names=["key", "n", "node", "seats"])
+        give_back()
 
     def keyed(batches):
         seen = np.zeros(0, np.int64)
@@ -206,17 +223,20 @@ def similar(docs: DataFrame, key: str = "doc_id", text: str = "text", length: in
             new[np.unique(sets.nodes, return_index=True)[1]] = True
             new &= ~np.isin(sets.nodes, seen)
             seen = np.concatenate([seen, sets.nodes[new]])
-            for keys, nodes in classes.keys(sets, new):
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(nodes)], names=["key", "node"])
+            for keys, seats in classes.keys(sets, new):
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(seats)], names=["key", "seat"])
+        give_back()
 
     kind = docs.schema[key].dataType.simpleString()
-    sizes = materialize(rows.mapInArrow(sized, f"key {kind}, n long, node long"))
-    least = F.min("node").over(Window.partitionBy("key"))
-    shared = rows.select("text").mapInArrow(keyed, "key long, node long").select("node", least.alias("least")).where("node > least")
-    blocks = components(shared.select(F.col("node").alias("a"), F.col("least").alias("b")))
-
-    nodes = sizes.where("node is not null").groupBy("node").agg(F.min("key").alias("key"), F.first("n").alias("n"))
-    members = materialize(blocks.join(nodes, "node").select("node", "root", "key", "n"))
+    sizes = materialize(rows.mapInArrow(sized, f"key {kind}, n long, node long, seats array<long>"))
+    least = F.min("seat").over(Window.partitionBy("key"))
+    shared = rows.select("text").mapInArrow(keyed, "key long, seat long").select("seat", least.alias("least")).where("seat > least")
+    blocks = components(shared.select(F.col("seat").alias("a"), F.col("least").alias("b"))).withColumnRenamed("node", "seat")
+
+    known = sizes.where("node is not null")
+    nodes = known.groupBy("node").agg(F.min("key").alias("key"))
+    seated = known.select("node", "n", F.explode("seats").alias("seat")).distinct()
+    members = materialize(blocks.join(seated, "seat").join(nodes, "node").select("node", "root", "key", "n"))
     links = block_links(rows, members, length, percent)
     found = components(links)
 
@@ -228,35 +248,47 @@ def similar(docs: DataFrame, key: str = "doc_id", text: str = "text", length: in
     )
 
 
-def block_links(rows: DataFrame, members: DataFrame, length: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect the sets of each block as far as they are similar.
-
-    Only texts that stand for a set in a block are read again. A bitmap of fixed size tells most
-    others apart before anything is shuffled.
-    """
-    place = F.pmod(F.xxhash64("key"), F.lit(FILTER_BITS)) + 1  # Spark numbers bits from 1
-    maps = members.select(place.alias("at")).groupBy(F.bitmap_bucket_number("at").alias("bucket"))
+def key_bits(keys: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with a bit set for each value of column ``key``."""
+    maps = keys.select(bit_of("key").alias("at")).groupBy(F.bitmap_bucket_number("at").alias("bucket"))
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
     for row in maps.agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits")).collect():
         part = np.frombuffer(row["bits"], np.uint8)
         bits[(row["bucket"] - 1) * 4096 :][: len(part)] = part
+    return bits
+
+
+def bit_of(key: str) -> Column:
+    """The bit of a key, numbered from 1 as Spark's bitmaps are."""
+    return F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)) + 1
+
 
-    def chosen(batches):
+def by_bit(rows: DataFrame, key: str, bits: np.ndarray, value: bool) -> DataFrame:
+    """The rows whose key has its bit set, or those that have not. Nothing is shuffled."""
+    at = free_name(rows, "bit")
+
+    def run(batches):
         for batch in batches:
-            at = batch.column("at").to_numpy() - 1
-            batch = batch.filter(pa.array((bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1))
-            for part in slices([batch], "text"):
-                sets = Sets(part.column("text"), length)
-                hashes = pa.ListArray.from_arrays(pa.array(sets.first.astype(np.int32)), pa.array(sets.hashes.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(sets.nodes), hashes], names=["key", "node", "hashes"])
-
-    kind = rows.schema["key"].dataType.simpleString()
-    sets = rows.withColumn("at", place).mapInArrow(chosen, f"key {kind}, node long, hashes array<long>")
+            place = batch.column(at).to_numpy() - 1
+            found = (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == value
+            batch = batch.filter(pa.array(found))
+            yield pa.RecordBatch.from_arrays(batch.columns[:-1], names=batch.schema.names[:-1])
+
+    return rows.withColumn(at, bit_of(key)).mapInArrow(run, rows.schema)
+
+
+def block_links(rows: DataFrame, members: DataFrame, length: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect the sets of each block as far as they are similar.
+
+    Only texts that stand for a set in a block are read again. A bitmap of fixed size tells most
+    others apart before anything is shuffled.
+    """
+    texts = by_bit(rows, "key", key_bits(members), True)
     parts = members.groupBy("root").agg(F.ceil(F.sum("n") / SLICE_SHINGLES).cast("int").alias("parts"))
     own = F.pmod(F.hash("node"), F.col("parts"))
     others = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda j: F.struct(F.least(own, j).alias("i"), F.greatest(own, j).alias("j")))
     dealt = members.join(parts, "root").select("node", "key", "root", F.explode(others).alias("part"))
-    dealt = sets.join(dealt, ["node", "key"]).select("root", "part.i", "part.j", "node", "hashes")
+    dealt = texts.join(dealt, "key").select("root", "part.i", "part.j", "node", "text")
     order = ["root", "i", "j"]
 
     def link(batches):
@@ -271,16 +303,19 @@ def block_links(rows: DataFrame, members: DataFrame, length: int, percent: int)
             root = joined([hashes[k] for k in at], percent)
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[root])], names=["a", "b"])
 
-        for batch in batches:
-            block = list(zip(*(batch.column(c).to_pylist() for c in order), strict=True))
-            flat, at = batch.column("hashes").values.to_numpy().view(np.uint64), batch.column("hashes").offsets.to_numpy()
-            for k, (own_block, node) in enumerate(zip(block, batch.column("node").to_pylist(), strict=True)):
-                if own_block != now:
+        for part in slices(batches, "text"):
+            sets = Sets(part.column("text"), length)
+            places = zip(*(part.column(c).to_pylist() for c in order), strict=True)
+            own = sets.nodes == part.column("node").to_numpy()  # else another text of the same key
+            for k, place in enumerate(places):
+                if place != now:
                     yield from done()
-                    now, nodes, hashes = own_block, [], []
-                nodes.append(node)
-                hashes.append(flat[at[k] : at[k + 1]].copy())
+                    now, nodes, hashes = place, [], []
+                if own[k]:
+                    nodes.append(sets.nodes[k])
+                    hashes.append(sets.hashes[sets.first[k] : sets.first[k + 1]].copy())
         yield from done()
+        give_back()
 
     return dealt.repartition(*order).sortWithinPartitions(*order).mapInArrow(link, "a long, b long")
 
@@ -292,5 +327,9 @@ def join_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def first_of_each(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row left of each component, the one with the smallest ``doc_id``."""
-    kept = similar(docs, length=length, percent=percent).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    groups = similar(docs, length=length, percent=percent)
+    gone = materialize(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct())
+    bits = key_bits(gone.withColumnRenamed("doc_id", "key"))
+    # Only rows whose bit is set can be gone; the others needn't be shuffled.
+    unsure = by_bit(docs, "doc_id", bits, True).join(gone, "doc_id", "left_anti").select(docs.columns)
+    return by_bit(docs, "doc_id", bits, False).union(unsure)
