@@ -60,7 +60,11 @@ def auc_from_counts(counts: DataFrame, by: Sequence[str], score: str) -> DataFra
     out = grouped.agg(
         F.sum("pos").cast("bigint").alias("positives"),
         F.sum("neg").cast("bigint").alias("negatives"),
-        F.sum(F.col("pos") * (F.lit(2) * F.col("neg_below") + F.col("neg"))).alias("_twice"),
+        # Decimals: with billions of rows on each side, the product exceeds a bigint.
+        F.sum(
+            F.col("pos").cast("decimal(19,0)")
+            * (F.lit(2) * F.col("neg_below") + F.col("neg")).cast("decimal(19,0)")
+        ).alias("_twice"),
     )
     return out.select(
         *by, "positives", "negatives",
