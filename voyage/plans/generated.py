@@ -36,7 +36,7 @@ def csv_sink(spark: SparkSession, root: str) -> DataFrame:
     people = read_table(spark, root, "passengers").select(*prepare.MANIFEST_COLUMNS)
     path = f"{config.job_dir(spark, 'csv_sink', root)}/manifest_csv"
     csv_io.write_csv(people, path)
-    return csv_io.read_csv(spark, path, schema=people.schema)
+    return csv_io.read_csv(spark, path, schema=people.schema, multi_line=True)
 
 
 def _column_report(spark: SparkSession, df: DataFrame, with_non_null: bool) -> DataFrame:
