@@ -90,7 +90,7 @@ class SuffixTree:
         self.symbols[top] = np.arange(1, len(top) + 1)
         self.whole = self.n + self.distinct + 1
         self.base = np.log10((self.counts + 1) / self.whole)
-        root = np.zeros(SYMBOLS + 1)
+        root = np.full(SYMBOLS + 1, 1e-100)  # a small vocabulary leaves symbols without a token
         root[1 : len(top) + 1] = (self.counts[top] + 1) / self.whole
         root[0] = max(1 - root.sum(), 1 / self.whole)
         self.chances = root[None]
