@@ -49,16 +49,18 @@ class Template:
     ends: frozenset[str] = frozenset({"assistant"})
 
     @cached_property
-    def marks(self) -> str:
-        return "|".join(map(re.escape, [*self.opens.values(), self.other, self.close]))
+    def marks(self) -> re.Pattern[str]:
+        """A mark or the text's end, with all backslashes before it; a long run of them is read once."""
+        marks = "|".join(map(re.escape, [*self.opens.values(), self.other, self.close]))
+        return re.compile(rf"(?<!\\)(\\*+)({marks}|\Z)")
 
     def escape(self, text: str) -> str:
         """``text`` with a backslash before each mark in it."""
-        return re.sub(rf"(\\*)({self.marks}|\Z)", lambda m: m[1] * 2 + ("\\" + m[2] if m[2] else ""), text)
+        return self.marks.sub(lambda m: m[1] * 2 + ("\\" + m[2] if m[2] else ""), text)
 
     def unescape(self, text: str) -> str:
         """What ``escape`` was given."""
-        return re.sub(rf"(\\*)({self.marks}|\Z)", lambda m: m[1][: len(m[1]) // 2] + m[2], text)
+        return self.marks.sub(lambda m: m[1][: len(m[1]) // 2] + m[2], text)
 
     def segments(self, role: str, text: str) -> list[tuple[str, bool]]:
         """The pieces of one turn's output, each with its loss flag."""
@@ -68,9 +70,9 @@ class Template:
 
     def parts(self, output: str) -> list[tuple[str, str]]:
         """Each mark that isn't escaped in ``output``, with the escaped text that follows it."""
-        found = [m for m in re.finditer(rf"(\\*)({self.marks})", output) if len(m[1]) % 2 == 0]
+        found = [m for m in self.marks.finditer(output) if m[2] and len(m[1]) % 2 == 0]
         ends = [m.start(2) for m in found[1:]] + [len(output)]
-        return [(m[2], output[m.end() : end]) for m, end in zip(found, ends, strict=True)]
+        return [(m[2], output[m.end() : end]) for m, end in zip(found, ends, strict=False)]
 
     def turns(self, output: str) -> Iterator[tuple[str, str]]:
         """Role and text of each turn in ``output``."""
