@@ -6,6 +6,8 @@ import datetime as dt
 import math
 import tempfile
 
+from pyspark.sql import functions as F
+
 from voyage.operators.upsert import upsert_by_key
 from voyage.plans import experiments
 from voyage.sources.tables import read_table
@@ -64,6 +66,27 @@ def test_planned_runs_and_restart(spark, sf001):
     assert again[2]["split_salt"] == first[2]["split_salt"] and again[2]["auc"] == first[2]["auc"]
 
 
+def test_planned_runs_follow_their_input(spark, sf001):
+    """Changed passengers, a changed plan and a removed run each give new results."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    people = read_table(spark, sf001, "passengers")
+    plans = _plans(spark).where("run_id in (1, 4)")
+
+    def results(people=None, plans=None):
+        for name, table in (("passengers", people), ("run_plans", plans)):
+            if table is not None:
+                table.write.mode("overwrite").parquet(f"{root}/{name}.parquet")
+        return {r["run_id"]: r for r in experiments.planned_experiments(spark, root).collect()}
+
+    first = results(people, plans)
+    assert results() == first
+    half = results(people.where("PassengerId % 2 = 0"))
+    assert half[1]["n_train"] < 0.7 * first[1]["n_train"]
+    even = results(plans=plans.withColumn("train_weight", F.lit(0.3)))
+    assert even[1]["n_train"] < 0.9 * half[1]["n_train"]
+    assert results(plans=plans.where("run_id = 4")).keys() == {4}
+
+
 def test_upsert_latest_record_wins(spark):
     # Made-up manifest and export records.
     cols = ("PassengerId bigint, Survived int, Pclass int, Name string, Sex string, Age double, "

@@ -69,6 +69,19 @@ def test_csv_edge_cases(spark):
     assert [csv_io.type_name(f.dataType) for f in inferred.schema.fields][:2] == ["int", "double"]
 
 
+def test_csv_keeps_line_breaks(spark):
+    """Both jobs read back every row of a table with line breaks, quotes and commas (made up)."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    people = spark.createDataFrame(
+        [(1, 1, 1, 'A\nB, "C"', "male", 3.5, 0, 0, "1", 1.5, None, "S"), (2, 0, 2, "D", "male", 4.0, 1, 0, "2", 2.0, "C1\n\nC2", "Q")],
+        "PassengerId bigint, Survived int, Pclass int, Name string, Sex string, Age double, SibSp int, Parch int, "
+        "Ticket string, Fare double, Cabin string, Embarked string",
+    )
+    people.write.parquet(f"{root}/passengers.parquet")
+    assert rows_of_spark(generated.csv_sink(spark, root)) == rows_of_spark(people)
+    assert {r["rows"] for r in generated.csv_scan(spark, root).collect()} == {2}
+
+
 def test_csv_scan_types(spark, sf001):
     got = {r["column_name"]: r["inferred_type"] for r in generated.csv_scan(spark, sf001).collect()}
     assert got["PassengerId"] in ("int", "bigint")

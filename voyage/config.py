@@ -13,7 +13,10 @@ import hashlib
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -59,3 +62,27 @@ def materialize(df: DataFrame) -> DataFrame:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{shared_dir(spark)}/voyage/checkpoints")
     return df.checkpoint(eager=True)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The Parquet files at ``path`` (a glob is allowed), or no rows if there are none yet.
+
+    Only a missing path counts as "none yet"; any other error is raised.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def input_version(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and modification times of the files at ``path``.
+
+    It changes whenever the table there is written anew; no file is opened.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    count, value = files.agg(F.count("*"), digest).first()
+    return f"{count}:{value}"

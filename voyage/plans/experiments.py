@@ -8,11 +8,14 @@ metrics and coefficients reach the driver.
 
 Runs of one plan table are independent Spark jobs; they are submitted from
 a small thread pool so that short fits overlap on the cluster.  Finished
-planned runs are recorded in the job folder, so a restarted job skips them.
+planned runs are recorded in the job folder under their full definition, so a
+restarted job skips them, while a changed plan or table gives new results.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 import logging
 import secrets
 import time
@@ -20,7 +23,6 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,15 +140,14 @@ def experiment_derived(spark: SparkSession, root: str, seed: int = 42) -> DataFr
 PLANNED_SCHEMA = (
     "run_id bigint, plan_id bigint, run_no int, status string, split_salt bigint, "
     "n_train bigint, n_test bigint, auc double, auc_score double, "
-    "terms array<struct<term:string,coefficient:double>>"
+    "terms array<struct<term:string,coefficient:double>>, definition string"
 )
 
 
-def _read_records(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(PLANNED_SCHEMA).parquet(path)
-    except AnalysisException:
-        return None
+def _definition(run: Row) -> str:
+    """A digest of all that a planned run is told to do."""
+    told = {k: v for k, v in run.asDict().items() if k not in ("copies", "created_at")}
+    return hashlib.sha256(json.dumps(told, sort_keys=True).encode()).hexdigest()[:32]
 
 
 def run_planned(
@@ -159,15 +160,17 @@ def run_planned(
     """Run every distinct planned run not yet recorded under ``state_dir``.
 
     Each finished run is written as its own small record (one folder per
-    run), so a stopped job restarts where it left off.  Returns all records.
+    run), so a stopped job restarts where it left off.  A run whose definition
+    changed counts as a new one.  Returns the records of the runs in ``plans``;
+    ``state_dir`` must belong to one version of ``people``.
     """
     records_dir = f"{state_dir}/runs"
     checked = plan_validation(plans).select("run_id", "valid")
     runs = distinct_runs(plans).join(checked, "run_id").collect()
 
-    done_df = _read_records(spark, records_dir)
-    done = {r["run_id"] for r in done_df.select("run_id").collect()} if done_df is not None else set()
-    todo = [r for r in runs if r["run_id"] not in done]
+    records = config.read_or_empty(spark, f"{records_dir}/*", PLANNED_SCHEMA)
+    done = {r["definition"] for r in records.select("definition").collect()}
+    todo = [r for r in runs if _definition(r) not in done]
 
     valid = [r for r in todo if r["valid"]]
     prepared = prepare.usable_for_model(prepare.prepare(people))
@@ -179,10 +182,10 @@ def run_planned(
             r["run_id"], r["plan_id"], r["run_no"], status, salt,
             res.n_train if res else None, res.n_test if res else None,
             res.auc if res else None, res.auc_score if res else None,
-            [(t, c) for t, c in res.terms] if res else None,
+            [(t, c) for t, c in res.terms] if res else None, _definition(r),
         )
         out = spark.createDataFrame([values], PLANNED_SCHEMA).coalesce(1)
-        out.write.mode("overwrite").parquet(f"{records_dir}/run_id={r['run_id']}")
+        out.write.mode("append").parquet(f"{records_dir}/{_definition(r)}")
 
     def execute(r: Row, kept: DataFrame) -> None:
         salt = r["split_salt"]
@@ -207,13 +210,14 @@ def run_planned(
                     f.result()
         run_persisted(rows, body)
 
-    return spark.read.schema(PLANNED_SCHEMA).parquet(records_dir)
+    if not runs:
+        return spark.createDataFrame([], PLANNED_SCHEMA)
+    return spark.read.schema(PLANNED_SCHEMA).parquet(*[f"{records_dir}/{_definition(r)}" for r in runs])
 
 
 def _planned_state(spark: SparkSession, root: str) -> str:
-    return config.job_dir(
-        spark, "planned_experiments", table_path(root, "run_plans"), table_path(root, "passengers")
-    )
+    people = table_path(root, "passengers")
+    return config.job_dir(spark, "planned_experiments", people, config.input_version(spark, people))
 
 
 def planned_experiments(spark: SparkSession, root: str) -> DataFrame:
@@ -249,7 +253,7 @@ def generated_rows(spark: SparkSession, root: str, seed: int) -> DataFrame:
 def round_trip(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as CSV with a header (replacing ``path``) and read it back inferring types."""
     csv_io.write_csv(df, path)
-    return csv_io.read_csv(spark, path)
+    return csv_io.read_csv(spark, path, multi_line=True)
 
 
 def generated_prepare_rows(spark: SparkSession, root: str, seed: int, path: str) -> DataFrame:

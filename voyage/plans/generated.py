@@ -34,7 +34,7 @@ def synthetic_names(spark: SparkSession, root: str, seed: int = 42) -> DataFrame
 def csv_sink(spark: SparkSession, root: str) -> DataFrame:
     """Write the manifest as a CSV folder with a header; return it read back typed."""
     people = read_table(spark, root, "passengers").select(*prepare.MANIFEST_COLUMNS)
-    path = f"{config.job_dir(spark, 'csv_sink', root)}/manifest_csv"
+    path = f"{config.fresh_dir(spark, 'csv_sink')}/manifest_csv"
     csv_io.write_csv(people, path)
     return csv_io.read_csv(spark, path, schema=people.schema, multi_line=True)
 

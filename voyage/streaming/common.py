@@ -9,7 +9,6 @@ folder with the same content).
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -40,13 +39,5 @@ def run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """The Parquet table at ``path``, or an empty one with ``schema`` if there is none yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def batch_path(base: str, batch_id: int) -> str:
     return f"{base}/batch={int(batch_id)}"

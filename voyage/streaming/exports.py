@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voyage import config
+from voyage.config import read_or_empty
 from voyage.sources import exports as X
 from voyage.sources.tables import read_table, table_path
-from voyage.streaming.common import batch_path, read_or_empty, read_stream, run
+from voyage.streaming.common import batch_path, read_stream, run
 
 SEEN_SCHEMA = "source_file string, line_no bigint"
 LINE_SCHEMA = (

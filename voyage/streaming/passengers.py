@@ -12,6 +12,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voyage import config
+from voyage.config import read_or_empty
 from voyage.operators import metrics, model, prepare
 from voyage.sources.tables import read_table, table_path
 from voyage.streaming.common import batch_path, read_stream, run
@@ -38,14 +41,19 @@ def prepare_stream(source: DataFrame, out_dir: str, trigger: dict | None = None)
 
 
 def fitted_model(spark: SparkSession, batch: DataFrame, path: str) -> PipelineModel:
-    """The model saved at ``path``; fitted on ``batch`` and saved there the first time."""
-    try:
-        return PipelineModel.load(path)
-    except Exception:  # no saved model yet
+    """The model recorded at ``path``; fitted on ``batch`` and recorded there the first time.
+
+    The record names the model's folder and is written last, so a stop while
+    saving leaves no half model behind, and a model once recorded is kept.
+    """
+    saved = read_or_empty(spark, path, "folder string").first()
+    if saved is None:
         rows = prepare.usable_for_model(prepare.drop_incomplete(batch))
-        fitted = model.fit(rows, model.SURVIVAL_MODEL)
-        fitted.write().overwrite().save(path)
-        return PipelineModel.load(path)
+        folder = f"{path}-{uuid.uuid4().hex}"
+        model.fit(rows, model.SURVIVAL_MODEL).write().save(folder)
+        spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("append").parquet(path)
+        saved = (folder,)
+    return PipelineModel.load(saved[0])
 
 
 def score_stream(
