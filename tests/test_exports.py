@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import math
 import re
 from collections import defaultdict
 
@@ -10,7 +11,8 @@ import pandas as pd
 import pytest
 
 from conftest import normalize
-from voyage.plans import exports
+from voyage.operators import prepare
+from voyage.plans import exports, passengers
 from voyage.sources import exports as X
 
 INT = re.compile(r"^[+-]?[0-9]+$")
@@ -123,10 +125,72 @@ def test_every_data_line_lands_once(spark, case):
     assert set(good) | set(bad) == data
 
 
-def test_infer_schema_ticket_digits(spark, sf001):
-    rows = exports.manifest_infer_schema(spark, sf001).collect()
-    types = {r["inferred_type"] for r in rows if r["column_name"] == "Ticket"}
-    assert types <= {"int", "bigint", "string"}
-    for r in rows:
-        if r["column_name"] in ("Survived", "Pclass", "SibSp", "Parch"):
-            assert r["inferred_type"] in ("int", "string")
+def test_infer_schema_matches_csv_module(spark, case):
+    root, (_, first, _, header, _, _, _) = case
+    cells = defaultdict(list)
+    for r in first.itertuples():
+        names = next(csv.reader([header[r.source_file]]))
+        if r.line == header[r.source_file] or r.line == "" or r.line.startswith("#"):
+            continue
+        fields = next(csv.reader([r.line]))
+        if len(fields) == len(names):
+            for i, v in enumerate(fields):
+                cells[r.source_file, i].append(v)
+    want = {}
+    for f, h in header.items():
+        for i, name in enumerate(next(csv.reader([h]))):
+            values = [v for v in cells[f, i] if v != ""]
+            kind = "string"
+            if values and all(_int_ok(v, 32) for v in values):
+                kind = "int"
+            elif values and all(_int_ok(v, 64) for v in values):
+                kind = "bigint"
+            elif values and all(_dec_ok(v) for v in values):
+                kind = "double"
+            want[f, i + 1] = (name, kind, len(values))
+    got = {(r["source_file"], r["position"]): (r["column_name"], r["inferred_type"], r["non_empty"])
+           for r in exports.manifest_infer_schema(spark, root).collect()}
+    assert got == want
+
+
+def test_fields_match_csv_module(spark):
+    """Made-up lines: quotes in odd places, empty fields, quotes never closed."""
+    lines = ['"ab"cd,2', '"a""b",""', 'a"b,"c,d"', '"open,2', '"open""', '"x"y"z",', ',,', '""', 'a', '"a"",b",c', "é,\"ü,\"\"\""]
+    df = spark.createDataFrame([(t,) for t in lines], "line string")
+    got = {r["line"]: r["v"] for r in df.select("line", X.fields(df["line"]).alias("v")).collect()}
+    assert got == {t: next(csv.reader([t])) for t in lines}
+
+
+def test_lines_are_cut_once(spark, sf001):
+    """A filter on the kind must not repeat the field expression in the plan."""
+    plan = exports.manifest_quarantine(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    # One cut for the lines and one for the headers.
+    assert plan.count("regexp_extract_all(") == 2
+
+
+def test_export_predictions_match_the_manifest_model(spark, case):
+    """Probabilities equal the optimum on the manifest, for complete records of unlabeled files only."""
+    root, (_, _, _, header, good, _, _) = case
+    names = [c for c, _ in X.RECORD_TYPES]
+    weights = {r["term"]: r["coefficient"] for r in passengers.logistic_fit(spark, root).collect()}
+    want = {}
+    for key, values in good.items():
+        if "Survived" in next(csv.reader([header[key[0]]])):
+            continue
+        row = dict(zip(names, values))
+        row["Sex"] = (row["Sex"] or "").strip().lower()
+        inputs = [row[c] for c in prepare.MODEL_COLUMNS if c != "Survived"]
+        if any(v is None or v != v for v in inputs):
+            continue
+        margin = weights["intercept"] + sum(
+            w * (float(row[t]) if "=" not in t else row[t.split("=")[0]] == t.split("=", 1)[1])
+            for t, w in weights.items() if t != "intercept"
+        )
+        want[key] = (row, 1 / (1 + math.exp(-margin)))
+    got = {(r["source_file"], r["line_no"]): r for r in exports.export_predictions(spark, root).collect()}
+    usable = {k for k, (row, _) in want.items() if row["Sex"] in ("male", "female")}
+    assert usable and set(got) == usable
+    for key, r in got.items():
+        row, p = want[key]
+        assert r["PassengerId"] == row["PassengerId"] and abs(r["probability"] - p) < 1e-6
+        assert r["prediction"] == float(r["probability"] > 0.5)

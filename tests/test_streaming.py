@@ -102,7 +102,7 @@ def test_running_totals_matches_window(spark):
 
     rows = [(g, k, float(k % 7)) for g in range(3) for k in range(500 if g == 0 else 40)]
     df = spark.createDataFrame(rows, "g int, k int, v double")
-    got = running_totals(df, ["g"], "k", {"s": "v"}, buckets=8).select("g", "k", "s")
+    got = running_totals(df, ["g"], "k", {"s": "v"}, range_rows=60).select("g", "k", "s")
     want = {}
     for g in range(3):
         total = 0.0
@@ -110,7 +110,7 @@ def test_running_totals_matches_window(spark):
             want[(g, k)] = total
             total += v
     assert {(r["g"], r["k"]): r["s"] for r in got.collect()} == want
-    mins = running_totals(df, ["g"], "k", {"m": "v"}, op="min", descending=True, buckets=8)
+    mins = running_totals(df, ["g"], "k", {"m": "v"}, op="min", descending=True, range_rows=60)
     for r in mins.collect():
         later = [v for gg, k, v in rows if gg == r["g"] and k > r["k"]]
         assert r["m"] == (min(later) if later else None)

@@ -94,7 +94,7 @@ def roc_auc_binned(
     df, keys = _grouped(df, by)
     counts = materialize(score_counts(usable_scores(df, score), keys, score, label))
     ranked = running_totals(counts, keys, score, {"_rank": F.lit(1)}, descending=True)
-    sizes = ranked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_distinct"))
+    sizes = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_distinct"))
     per = F.floor(F.col("_distinct") / F.lit(bins))
     joined = ranked.join(sizes, on=keys, how="inner")
     binned = joined.withColumn(
@@ -103,7 +103,7 @@ def roc_auc_binned(
     rebinned = binned.groupBy(*keys, "_bin").agg(
         F.sum("pos").alias("pos"), F.sum("neg").alias("neg")
     ).withColumn("_bin_score", -F.col("_bin"))
-    return auc_from_counts(rebinned, keys, "_bin_score").select(*by, "auc")
+    return auc_from_counts(materialize(rebinned), keys, "_bin_score").select(*by, "auc")
 
 
 def roc_curve(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
@@ -149,15 +149,18 @@ def balanced_auc(df: DataFrame, prediction: str, label: str, by: Sequence[str] =
     A 0/1 score has a single inner ROC point, so its area is the balanced
     accuracy; without negatives it is 1.0 and without positives 0.0.
     """
-    c = confusion_counts(df, prediction, label, by)
+    return confusion_counts(df, prediction, label, by).select(*by, balanced_area().alias("auc"))
+
+
+def balanced_area() -> Column:
+    """The same area, from the columns of ``confusion_counts``."""
     pos = F.col("tp") + F.col("fn")
     neg = F.col("tn") + F.col("fp")
-    value = (
+    return (
         F.when(neg == 0, F.lit(1.0))
         .when(pos == 0, F.lit(0.0))
         .otherwise((F.col("tp") / pos + F.col("tn") / neg) / F.lit(2.0))
     )
-    return c.select(*by, value.alias("auc"))
 
 
 def series_summary(runs: DataFrame, by: Sequence[str], value: str, prefix: str = "") -> list[Column]:

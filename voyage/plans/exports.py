@@ -15,7 +15,7 @@ from voyage import config
 from voyage.operators import model, prepare
 from voyage.operators.upsert import upsert_by_key
 from voyage.sources import exports as X
-from voyage.sources.tables import read_table, table_path
+from voyage.sources.tables import read_table
 
 LINES = "manifest_lines"
 
@@ -24,21 +24,24 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, LINES)
 
 
-def ingest(lines: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write good records to ``<out_dir>/records`` and bad ones to
-    ``<out_dir>/quarantine``, replacing earlier content; returns both paths."""
+def ingest(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write good records and quarantined lines to the new folder ``out_dir`` in one
+    pass, a subfolder for each kind; returns both tables as written."""
     classified = X.classify_lines(lines)
-    rec_path, bad_path = f"{out_dir}/records", f"{out_dir}/quarantine"
-    X.records(classified).write.mode("overwrite").parquet(rec_path)
-    X.quarantine(classified).write.mode("overwrite").parquet(bad_path)
-    return rec_path, bad_path
+    good = F.col("kind") == X.GOOD
+    classified.where(F.col("kind").isin(X.GOOD, X.BAD)).select(
+        "kind", "source_file", "line_no", "reason", F.when(~good, F.col("line")).alias("line"),
+        *[F.when(good, F.col(c)).alias(c) for c in X.RECORD_COLUMNS],
+    ).write.partitionBy("kind").parquet(out_dir)
+    tables = {X.GOOD: X.records(classified), X.BAD: X.quarantine(classified)}
+    written = [config.read_or_empty(lines.sparkSession, f"{out_dir}/kind={k}", t.schema) for k, t in tables.items()]
+    return written[0], written[1]
 
 
 def manifest_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Typed passenger records of every good export line (written as a table)."""
-    out = config.job_dir(spark, "manifest_ingest", table_path(root, LINES))
-    rec_path, _ = ingest(_lines(spark, root), out)
-    return spark.read.parquet(rec_path)
+    records, _ = ingest(_lines(spark, root), config.fresh_dir(spark, "manifest_ingest"))
+    return records
 
 
 def manifest_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -62,15 +65,18 @@ def manifest_infer_schema(spark: SparkSession, root: str) -> DataFrame:
 
 
 def manifest_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The manifest with the latest export record per PassengerId merged in."""
+    """The manifest with the latest export record per PassengerId merged in.
+
+    Each run writes a new version; earlier ones stay as they are.
+    """
     classified = X.classify_lines(_lines(spark, root))
     recs = X.records(classified, extra=["received_at", "header_names"]).where(
         F.col("PassengerId").isNotNull()
     )
     merged = upsert_by_key(read_table(spark, root, "passengers"), recs)
-    out = config.job_dir(spark, "manifest_upsert", table_path(root, LINES), table_path(root, "passengers"))
-    merged.write.mode("overwrite").parquet(f"{out}/manifest")
-    return spark.read.parquet(f"{out}/manifest")
+    out = config.fresh_dir(spark, "manifest_upsert")
+    merged.write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def export_predictions(spark: SparkSession, root: str) -> DataFrame:
@@ -88,11 +94,9 @@ def export_predictions(spark: SparkSession, root: str) -> DataFrame:
         prepare.drop_incomplete(unlabeled, inputs, keep=["source_file", "line_no", "PassengerId"])
     )
     scored = model.score(fitted, usable, model.SURVIVAL_MODEL, keep=["source_file", "line_no", "PassengerId"])
-    out = config.job_dir(spark, "export_predictions", table_path(root, LINES), table_path(root, "passengers"))
-    scored.select("source_file", "line_no", "PassengerId", "probability", "prediction").write.mode(
-        "overwrite"
-    ).parquet(f"{out}/predictions")
-    return spark.read.parquet(f"{out}/predictions")
+    out = config.fresh_dir(spark, "export_predictions")
+    scored.select("source_file", "line_no", "PassengerId", "probability", "prediction").write.parquet(out)
+    return spark.read.parquet(out)
 
 
 # --- reference SQL (DuckDB, tables registered as views under their names) -------------

@@ -31,14 +31,18 @@ RECORD_TYPES = (
 )
 RECORD_COLUMNS = tuple(c for c, _ in RECORD_TYPES)
 
-# One CSV field after its leading comma: a quoted token (inner quotes doubled)
-# or a run of non-commas.  Lines are matched with a comma put in front, so
-# every match is non-empty and an empty first field is not skipped.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
+# One CSV field after its leading comma: a quoted part (inner quotes doubled; a
+# quote never closed runs to the end) with any text after it, or a run of
+# non-commas.  Lines are matched with a comma put in front, so every match is
+# non-empty and an empty first field is not skipped.
+QUOTED = r'"((?:[^"]++|"")*+)(?:"|\z)'
+FIELD_PATTERN = rf',({QUOTED}[^,]*+|[^,]*+)'
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 HEADER, SKIPPED, GOOD, BAD = "header", "skipped", "good", "bad"
+# Reasons for a bad line.
+FIELD_COUNT, BAD_NUMBER = "field_count", "bad_number"
 
 
 def strip_cr(line: Column) -> Column:
@@ -57,10 +61,12 @@ def fields(line: Column) -> Column:
 
 
 def unquote(t: Column) -> Column:
-    """A token without its surrounding quotes, doubled quotes made single."""
-    quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
-    inner = F.regexp_replace(F.substring(t, 2, 1 << 30), '"$', "")
-    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(t)
+    """A token without the quotes around its quoted part, doubled quotes made single.
+
+    Text after the closing quote is kept as it is.
+    """
+    inner = F.replace(F.regexp_extract(t, f"^{QUOTED}", 1), F.lit('""'), F.lit('"'))
+    return F.when(t.startswith('"'), F.concat(inner, F.regexp_replace(t, f"^{QUOTED}", ""))).otherwise(t)
 
 
 def is_int_text(v: Column, sql_type: str) -> Column:
@@ -83,63 +89,56 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
     )
 
 
-def headers(distinct_lines: DataFrame) -> DataFrame:
-    """Per source_file: the header text (smallest line_no) and its column names."""
-    h = distinct_lines.groupBy("source_file").agg(
-        F.min_by("line", "line_no").alias("header"),
-        F.min("line_no").alias("header_line_no"),
+def headers(lines: DataFrame) -> DataFrame:
+    """Per source_file: the header text (smallest line_no) and its column names.
+
+    ``lines`` may hold repeated deliveries; each task keeps one line per file before the shuffle.
+    """
+    top = F.min(F.struct("line_no", strip_cr(F.col("line")).alias("line"))).alias("top")
+    return lines.groupBy("source_file").agg(top).select(
+        "source_file", F.col("top.line").alias("header"), F.col("top.line_no").alias("header_line_no"),
+        fields(F.col("top.line")).alias("header_names"),
     )
-    return h.withColumn("header_names", fields(F.col("header")))
+
+
+def once(value: Column) -> Column:
+    """``value`` as a generated column, which filters above it cannot duplicate."""
+    return F.explode(F.array(value))
 
 
 def classify(distinct_lines: DataFrame, file_headers: DataFrame) -> DataFrame:
-    """Each distinct line with its kind (header, skipped, good, bad) and, for
-    records, the reason it is bad and its typed values.
+    """Each distinct line with its kind (header, skipped, good, bad), the reason it is
+    bad, and its values as the record types; values that do not parse are null.
 
-    Lines of a file whose header is unknown get no row (inner join).
+    Lines of a file whose header is unknown get no row (inner join).  The line is
+    cut into fields once and checked once, whatever is selected or filtered later.
     """
-    j = distinct_lines.join(file_headers, on="source_file", how="inner")
     line = F.col("line")
-    vals = fields(line)
-    n_header = F.size("header_names")
-    is_header = line == F.col("header")
-    is_skipped = (line == "") | line.startswith("#")
-
-    raw = {}
-    for c, _ in RECORD_TYPES:
-        pos = F.array_position(F.col("header_names"), c).cast("int")
-        v = F.when(pos > 0, F.try_element_at(F.col("_fields"), pos))
-        raw[c] = F.when(v != "", v)
-
-    checks = []
+
+    def raw(c: str) -> Column:
+        at = F.array_position("header_names", c).cast("int")
+        return F.nullif(F.when(at > 0, F.try_element_at("_fields", at)), F.lit(""))
+
+    numbers_ok = F.lit(True)
     for c, t in RECORD_TYPES:
-        v = F.col(f"_raw_{c}")
-        if t in ("int", "bigint"):
-            checks.append(v.isNull() | is_int_text(v, t))
-        elif t == "double":
-            checks.append(v.isNull() | is_decimal_text(v))
-    numbers_ok = checks[0]
-    for c in checks[1:]:
-        numbers_ok = numbers_ok & c
-
-    staged = j.withColumn("_fields", vals).withColumns({f"_raw_{c}": e for c, e in raw.items()})
-    count_ok = F.size("_fields") == n_header
-    kind = (
-        F.when(is_header, F.lit(HEADER))
-        .when(is_skipped, F.lit(SKIPPED))
-        .when(count_ok & numbers_ok, F.lit(GOOD))
-        .otherwise(F.lit(BAD))
+        if t != "string":
+            fits = is_decimal_text(raw(c)) if t == "double" else is_int_text(raw(c), t)
+            numbers_ok = numbers_ok & (raw(c).isNull() | fits)
+    found = (
+        F.when(line == F.col("header"), HEADER)
+        .when((line == "") | line.startswith("#"), SKIPPED)
+        .when(F.size("_fields") != F.size("header_names"), FIELD_COUNT)
+        .when(numbers_ok, GOOD)
+        .otherwise(BAD_NUMBER)
     )
-    # The kind is its own projection step and later expressions refer to the
-    # column, so the checks run once per line rather than once per use.
-    staged = staged.withColumn("kind", kind)
-    is_good = F.col("kind") == GOOD
-    reason = F.when(F.col("kind") == BAD, F.when(~count_ok, F.lit("field_count")).otherwise(F.lit("bad_number")))
-    typed = {c: F.col(f"_raw_{c}").try_cast(t).alias(c) for c, t in RECORD_TYPES}
-    return staged.select(
+    cut = distinct_lines.join(file_headers, "source_file").select("*", once(fields(line)).alias("_fields"))
+    is_bad = F.col("_found").isin(FIELD_COUNT, BAD_NUMBER)
+    return cut.select("*", once(found).alias("_found")).select(
         "source_file", "line_no", "line", "received_at", "last_received_at", "deliveries",
-        "header_names", "_fields", "kind", reason.alias("reason"),
-        *[F.when(is_good, typed[c]).alias(c) for c in RECORD_COLUMNS],
+        "header_names", "_fields",
+        F.when(is_bad, BAD).otherwise(F.col("_found")).alias("kind"),
+        F.when(is_bad, F.col("_found")).alias("reason"),
+        *[raw(c).try_cast(t).alias(c) for c, t in RECORD_TYPES],
     )
 
 
@@ -155,22 +154,14 @@ def quarantine(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("kind") == BAD).select("source_file", "line_no", "reason", "line")
 
 
-def classify_lines(lines: DataFrame, checkpoint: bool = True) -> DataFrame:
-    """Every distinct line classified, by default computed once and checkpointed.
-
-    Filters on the kind (records, quarantine, schema inference) would
-    otherwise be pushed below the projection and re-run the field parse for
-    each reference to it; reading the checkpoint parses each line once.  A
-    plain aggregation over all kinds needs no checkpoint.
-    """
-    distinct_lines = first_deliveries(lines)
-    classified = classify(distinct_lines, headers(distinct_lines))
-    return materialize(classified) if checkpoint else classified
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Every distinct line of an export table, classified by its file's own header."""
+    return classify(first_deliveries(lines), headers(lines))
 
 
 def file_summary(lines: DataFrame) -> DataFrame:
     """Per file: line kinds, re-deliveries, labeled or not, first and last arrival."""
-    c = classify_lines(lines, checkpoint=False)
+    c = classify_lines(lines)
     kind = F.col("kind")
 
     def n(k: str) -> Column:
@@ -209,7 +200,7 @@ def inferred_types(lines: DataFrame) -> DataFrame:
         count_if(present & ~is_int_text(v, "bigint")).alias("not_bigint"),
         count_if(present & ~is_decimal_text(v)).alias("not_double"),
     )
-    names = headers(first_deliveries(lines)).select(
+    names = headers(lines).select(
         "source_file", F.posexplode("header_names").alias("pos0", "column_name")
     )
     joined = names.join(stats, on=["source_file", "pos0"], how="left")

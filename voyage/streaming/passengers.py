@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,10 +112,7 @@ AUC_SCHEMA = "run_id bigint, positives bigint, negatives bigint, auc double"
 
 def latest_batch(spark: SparkSession, base: str, schema: str = AUC_SCHEMA) -> DataFrame:
     """The newest ``batch=<id>`` folder under ``base`` (empty before the first batch)."""
-    try:
-        every = spark.read.parquet(base)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    every = read_or_empty(spark, base, f"{schema}, batch int")
     last = every.agg(F.max("batch")).collect()[0][0]
     return every.where(F.col("batch") == last).drop("batch")
 
