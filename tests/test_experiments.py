@@ -6,6 +6,7 @@ import datetime as dt
 import math
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from voyage.operators.upsert import upsert_by_key
@@ -33,6 +34,27 @@ def test_single_generated_experiment_is_noise(spark, sf001):
         assert abs(v - 0.5) <= 3 / math.sqrt(r["n_test"])
 
 
+def test_repeated_experiments_are_separate_runs(spark, sf0001):
+    rows = experiments.repeated_experiments(spark, sf0001, runs=3).collect()
+    people = read_table(spark, sf0001, "passengers").select("PassengerId").distinct().count()
+    assert [r["experiment"] for r in rows] == [1, 2, 3]
+    assert all(r["n_train"] + r["n_test"] == people for r in rows)
+    assert len({r["auc_score"] for r in rows}) == 3
+
+
+def test_a_failed_run_stops_the_rest(spark, sf0001, monkeypatch):
+    started = []
+
+    def failing(rows, seed):
+        started.append(seed)
+        raise ValueError("made-up failure")
+
+    monkeypatch.setattr(experiments, "_generated_holdout", failing)
+    with pytest.raises(ValueError, match="made-up"):
+        experiments.repeated_experiments(spark, sf0001, runs=20)
+    assert len(started) < 20
+
+
 def _plans(spark):
     # Made-up plan table: a seeded run, an unseeded one, one naming an unknown column.
     t = dt.datetime(2025, 12, 1)

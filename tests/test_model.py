@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from voyage.plans import passengers
+from voyage.operators import split
+from voyage.plans import experiments, passengers
 
 
 def newton_logistic(X: np.ndarray, y: np.ndarray, iters: int = 50) -> np.ndarray:
@@ -73,14 +74,44 @@ def test_score_matches_optimum(spark, sf001, usable):
         assert r["prediction"] == (1.0 if r["probability"] > 0.5 else 0.0)
 
 
-def test_unlabeled_predictions_only_unlabeled(spark, sf001):
-    ids = {r["PassengerId"] for r in passengers.unlabeled_predictions(spark, sf001).collect()}
+def test_unlabeled_predictions_only_unlabeled(spark, sf001, usable):
+    rows = passengers.unlabeled_predictions(spark, sf001).collect()
+    ids = {r["PassengerId"] for r in rows}
     people = spark.read.parquet(f"{sf001}/passengers.parquet")
-    labeled = {r["PassengerId"] for r in people.where("Survived IS NOT NULL").select("PassengerId").collect()}
     unlabeled = {r["PassengerId"] for r in people.where("Survived IS NULL").select("PassengerId").collect()}
     assert ids and ids <= unlabeled
-    assert not (ids - unlabeled)
-    assert len(ids & labeled) <= len(ids)
+    X, y, names = _design(usable)
+    w = dict(zip(names, newton_logistic(X, y)))
+    inputs = people.where("Survived IS NULL").toPandas()
+    inputs["Sex"] = inputs["Sex"].str.strip().str.lower()
+    want = set()
+    for p in inputs.to_dict("records"):
+        terms = [p.get(t, float("Sex=" + str(p["Sex"]) == t)) for t in names[1:]]
+        margin = w["intercept"] + sum(w[t] * v for t, v in zip(names[1:], terms))
+        want.add((p["PassengerId"], round(float(1 / (1 + np.exp(-margin))), 4)))
+    near = {(i, round(p + d, 4)) for i, p in want for d in (-1e-4, 0, 1e-4)}
+    assert {(r["PassengerId"], round(r["probability"], 4)) for r in rows} <= near
+
+
+def test_keyed_experiment_is_exact(spark, sf001, usable):
+    """Counts and both areas equal a Newton fit on the training side and a plain rank statistic."""
+    frame = spark.createDataFrame(usable)
+    train, test = (side.toPandas() for side in split.split(frame, (0.7, 0.3), "split42", "PassengerId"))
+    X, y, names = _design(train)
+    w = newton_logistic(X, y)
+    level = names[2].split("=")[1]
+    T = np.column_stack([np.ones(len(test)), test["Pclass"], test["Sex"] == level, test["Age"],
+                         test["SibSp"], test["Parch"], test["Fare"]]).astype(float)
+    margin, label = T @ w, test["Survived"].to_numpy()
+
+    def area(score):
+        pos, neg = score[label == 1][:, None], score[label == 0][None, :]
+        return ((pos > neg) + 0.5 * (pos == neg)).mean()
+
+    got = experiments.keyed_experiment(spark, sf001).first()
+    assert (got["n_train"], got["n_test"]) == (len(train), len(test))
+    assert abs(got["auc_score"] - area(margin)) <= 1e-3
+    assert abs(got["auc"] - area((margin > 0).astype(float))) <= 1e-3
 
 
 def test_one_hot_single_category_fails(spark):

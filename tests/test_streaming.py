@@ -6,6 +6,7 @@ stops, adds the rest and restarts from the same checkpoint.
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
@@ -97,6 +98,27 @@ def test_manifest_stream_equals_batch(spark, sf001):
     assert rows_of_spark(p.summary(spark)) == rows_of_spark(exports.manifest_file_summary(spark, sf001))
 
 
+def test_lines_wait_for_a_late_header(spark):
+    """Made-up file whose header arrives after its data: lines are held, then all parsed once."""
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = "line_id long, source_file string, line_no long, line string, received_at timestamp_ntz"
+    at = dt.datetime(2026, 1, 1)
+    parts = [[(1, "f", 2, "7,Ann", at), (2, "f", 3, "x,Bob", at)], [(3, "f", 4, "8,Cy", at)],
+             [(4, "f", 1, "PassengerId,Name", at), (5, "f", 2, "7,Ann", at)]]
+    seen = []
+    for i, rows in enumerate(parts):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{base}/source/part={i}")
+        source = common.read_stream(spark, f"{base}/source", spark.createDataFrame([], schema).schema)
+        query, p = stream_exports.ingest_stream(source, f"{base}/out")
+        common.run(query)
+        held = spark.read.parquet(f"{base}/out/held/batch={i}").count()
+        seen.append((held, sorted(r["PassengerId"] for r in p.records(spark).collect())))
+    assert seen == [(2, []), (3, []), (0, [7, 8])]
+    assert [r["line_no"] for r in p.quarantine(spark).collect()] == [3]
+    total = p.summary(spark).first()
+    assert (total["lines"], total["good"], total["bad"], total["redelivered"]) == (4, 2, 1, 1)
+
+
 def test_running_totals_matches_window(spark):
     from voyage.operators.running import running_totals
 

@@ -1,7 +1,7 @@
 """Encoding, fitting and scoring the survival model with Spark MLlib.
 
-The model is an MLlib ``Pipeline``: one ``StringIndexer`` and
-``OneHotEncoder`` per categorical input (most frequent category first, last
+The model is an MLlib ``Pipeline``: a ``StringIndexer`` and a
+``OneHotEncoder`` for all categorical inputs (most frequent category first, last
 category dropped as the reference level), a ``VectorAssembler`` and an
 unregularised binomial ``LogisticRegression``.  Every stage is fitted on the
 rows it is given, so fitting on training rows keeps test rows out of the
@@ -11,6 +11,7 @@ prediction) via ``vector_to_array``.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -27,6 +28,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class FeatureSpec:
@@ -70,10 +73,9 @@ def encoders(spec: FeatureSpec) -> list:
         return []
     stages = [
         StringIndexer(
-            inputCol=c, outputCol=index_col(c), stringOrderType="frequencyDesc",
+            inputCols=cats, outputCols=[index_col(c) for c in cats], stringOrderType="frequencyDesc",
             handleInvalid=spec.unseen,
         )
-        for c in cats
     ]
     # The indexers attach their labels as column metadata, and the encoder
     # would name its slots after them; an empty-string category (a valid
@@ -118,16 +120,21 @@ def model_input(df: DataFrame, spec: FeatureSpec, keep: Sequence[str] = ()) -> D
 
 
 def fit(df: DataFrame, spec: FeatureSpec = SURVIVAL_MODEL) -> PipelineModel:
-    """Fit the whole pipeline on ``df`` (training rows only)."""
-    return build_pipeline(spec).fit(model_input(df, spec).where(F.col(spec.label).isNotNull()))
+    """Fit the whole pipeline on ``df`` (training rows only).
+
+    A solver that used up its iterations may not have reached the optimum; that is logged.
+    """
+    fitted = build_pipeline(spec).fit(model_input(df, spec).where(F.col(spec.label).isNotNull()))
+    steps = fitted.stages[-1].summary.totalIterations
+    if steps >= spec.max_iter:
+        log.warning("%s on %s: no convergence after %d iterations", spec.label, ", ".join(spec.features), steps)
+    return fitted
 
 
 def category_labels(model: PipelineModel, spec: FeatureSpec) -> dict[str, list[str]]:
-    out = {}
+    """The categories of each categorical input, most frequent first."""
     indexers = [s for s in model.stages if isinstance(s, StringIndexerModel)]
-    for c, idx in zip(spec.categorical, indexers):
-        out[c] = list(idx.labels)
-    return out
+    return {c: list(v) for i in indexers for c, v in zip(spec.categorical, i.labelsArray)}
 
 
 def term_names(model: PipelineModel, spec: FeatureSpec) -> list[str]:

@@ -56,24 +56,23 @@ def holdout(
 ) -> RunResult:
     """One hold-out run over ``rows`` (already prepared and persisted by the caller).
 
-    The two areas come from MLlib's evaluator with binning switched off, so
-    they are exact (tied scores count half); its sort is range-partitioned,
-    so a large test side is spread over the cluster.
+    The area of the 0/1 prediction follows from its confusion counts.  That of
+    the probability comes from MLlib's evaluator with binning switched off, so
+    it is exact (tied scores count half); its sort is range-partitioned, so a
+    large test side is spread over the cluster.
     """
     train, test = split.split(rows, weights, salt, key)
     n_train = train.count()
     fitted = model.fit(train, spec)
     scored = model.score(fitted, test, spec, keep=[spec.label]).persist()
     try:
-        n_test = scored.count()
-        auc = auc_score = None
-        if n_test:
-            auc = metrics.evaluator_auc(scored, "prediction", spec.label)
-            auc_score = metrics.evaluator_auc(scored, "probability", spec.label)
+        counts = metrics.confusion_counts(scored, "prediction", spec.label)
+        n_test, auc = counts.select(F.expr("tp + fn + fp + tn"), metrics.balanced_area()).first()
+        auc_score = metrics.evaluator_auc(scored, "probability", spec.label) if n_test else None
     finally:
         scored.unpersist()
     return RunResult(
-        n_train=int(n_train), n_test=int(n_test), auc=auc, auc_score=auc_score,
+        n_train=int(n_train), n_test=int(n_test or 0), auc=auc, auc_score=auc_score,
         terms=model.coefficients(fitted, spec),
     )
 
@@ -199,15 +198,14 @@ def run_planned(
         res = holdout(kept, spec, (r["train_weight"], r["test_weight"]), split.seed_salt(salt))
         record(r, "ok", salt, res)
 
-    for r in todo:
-        if not r["valid"]:
-            record(r, "invalid", r["split_salt"], None)
+    def body(kept: DataFrame) -> None:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            jobs = [pool.submit(execute, r, kept) for r in valid]
+            jobs += [pool.submit(record, r, "invalid", r["split_salt"], None) for r in todo if not r["valid"]]
+            for job in jobs:
+                job.result()
 
-    if valid:
-        def body(kept: DataFrame) -> None:
-            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-                for f in [pool.submit(execute, r, kept) for r in valid]:
-                    f.result()
+    if todo:
         run_persisted(rows, body)
 
     if not runs:
@@ -256,8 +254,9 @@ def round_trip(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return csv_io.read_csv(spark, path, multi_line=True)
 
 
-def generated_prepare_rows(spark: SparkSession, root: str, seed: int, path: str) -> DataFrame:
-    back = round_trip(spark, generated_rows(spark, root, seed), path)
+def generated_prepare_rows(spark: SparkSession, made: DataFrame, path: str) -> DataFrame:
+    """Generated rows ``made`` after a CSV round trip through ``path``, prepared."""
+    back = round_trip(spark, made, path)
     return prepare.prepare(back).withColumn("PassengerId", F.col("PassengerId").cast("bigint"))
 
 
@@ -266,11 +265,11 @@ def _generated_holdout(rows: DataFrame, seed: int) -> RunResult:
     return run_persisted(rows, lambda r: holdout(r, spec, (0.7, 0.3), split.seed_salt(seed), "PassengerId"))
 
 
-def _generated_input(spark: SparkSession, root: str, seed: int, csv_path: str, table: str) -> DataFrame:
+def _generated_input(spark: SparkSession, made: DataFrame, csv_path: str, table: str) -> DataFrame:
     """Generated rows round-tripped through ``csv_path``, prepared, and written to
     ``table`` so later reads no longer depend on the (replaceable) CSV folder."""
     spec = model.SURVIVAL_MODEL
-    rows = generated_prepare_rows(spark, root, seed, csv_path).select(
+    rows = generated_prepare_rows(spark, made, csv_path).select(
         "PassengerId", spec.label, *spec.features
     )
     rows.write.mode("overwrite").parquet(table)
@@ -280,7 +279,8 @@ def _generated_input(spark: SparkSession, root: str, seed: int, csv_path: str, t
 def single_experiment(spark: SparkSession, root: str, seed: int = 1) -> DataFrame:
     """Generate, CSV round trip, prepare, split 70/30, fit, score, both AUCs."""
     base = config.fresh_dir(spark, "single_experiment")
-    rows = _generated_input(spark, root, seed, f"{base}/generated", f"{base}/prepared")
+    made = generated_rows(spark, root, seed)
+    rows = _generated_input(spark, made, f"{base}/generated", f"{base}/prepared")
     return _one_row(spark, _generated_holdout(rows, seed))
 
 
@@ -297,6 +297,8 @@ def repeated_experiments(
     """
     base = config.fresh_dir(spark, "repeated_experiments")
     csv_path = f"{base}/generated"
+    read_table(spark, root, "passengers").select("PassengerId").distinct().write.parquet(f"{base}/ids")
+    ids = spark.read.parquet(f"{base}/ids")
     start = time.monotonic()
     results: dict[int, RunResult] = {}
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -308,7 +310,8 @@ def repeated_experiments(
                         results[j] = f.result()
                         del pending[j]
                 run_seed = seed * 1000 + i
-                rows = _generated_input(spark, root, run_seed, csv_path, f"{base}/prepared/run={i}")
+                made = passenger_rows(ids, run_seed)
+                rows = _generated_input(spark, made, csv_path, f"{base}/prepared/run={i}")
                 pending[i] = pool.submit(_generated_holdout, rows, run_seed)
             for j, f in pending.items():
                 results[j] = f.result()

@@ -76,7 +76,7 @@ def generated_csv_round_trip(spark: SparkSession, root: str, seed: int = 42) ->
 def generated_prepare(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Generated rows after a CSV round trip, prepared as the manifest is."""
     path = f"{config.fresh_dir(spark, 'generated_prepare')}/generated"
-    return generated_prepare_rows(spark, root, seed, path)
+    return generated_prepare_rows(spark, generated_rows(spark, root, seed), path)
 
 
 __all__ = [
