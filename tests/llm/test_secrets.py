@@ -58,6 +58,22 @@ def test_learned_format_finds_credentials_without_a_keyword(spark):
     assert [[tuple(s) for s in r["found"]["spans"]] for r in rows] == [[("format", 4, 4 + len(value))], [], []]
 
 
+def test_learned_format_finds_credentials_of_letters_only(spark):
+    """Random letters without a keyword are found; ordinary long words are left alone."""
+    rng = random.Random(6)
+    words = [a + b for a in ["inter", "counter", "trans", "over", "under"] for b in ["nationalisation", "productiveness", "formation", "representation", "classification"]]
+
+    def key(signs):
+        return "".join(rng.choices(signs, k=16))
+
+    rows = [(f"token={key(string.ascii_letters + string.digits)} {rng.choice(words)} {rng.choice(words).title()}",) for _ in range(400)]
+    formats = secrets.learned(spark.createDataFrame(rows, "text string"))
+    lone = [key(string.ascii_letters) for _ in range(100)]
+    texts = spark.createDataFrame([(f"see {value} and {rng.choice(words)}",) for value in lone], "text string")
+    spans = [[tuple(s) for s in r["found"]["spans"]] for r in secrets.with_secrets(texts, formats, "found").collect()]
+    assert sum(s == [("format", 4, 20)] for s in spans) >= 95
+
+
 def test_redacted(spark):
     df = spark.createDataFrame([("a password=abcdefghijkl b",), (None,), ("é",), ("",)], "text string")
     assert [r["text"] for r in secrets.redacted(df).collect()] == ["a [secret] b", None, "é", ""]

@@ -1,7 +1,7 @@
 """Credentials in texts: by pattern, and by formats learned from those that patterns find.
 
 Patterns find assigned passwords and tokens, access keys and long hexadecimal strings. A sample of
-them, and one of other strings that hold digits, are spelled in character classes. Each sample gives
+them, and one of all other long strings, ordinary words too, are spelled in character classes. Each sample gives
 a prefix tree with counts, whose states are merged while their outgoing frequencies agree, which
 leaves a small probabilistic automaton. Every other candidate string of the corpus is then scored by
 the two automata, and those that look like a credential are reported as well.
@@ -41,8 +41,6 @@ ANY = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]|AKIA[A-Z0-9]{
 
 CREDENTIAL = np.zeros(256, bool)
 CREDENTIAL[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-")] = True
-DIGIT = np.zeros(256, bool)
-DIGIT[48:58] = True
 #: Character classes: hexadecimal and other letters by case, digits; punctuation stands for itself.
 CLASSES = str.maketrans({**dict.fromkeys("abcdef", "a"), **dict.fromkeys("ghijklmnopqrstuvwxyz", "g"), **dict.fromkeys("ABCDEF", "A"), **dict.fromkeys("GHIJKLMNOPQRSTUVWXYZ", "G"), **dict.fromkeys("0123456789", "0")})
 SYMBOLS = 11  # the classes above, + / _ . = and -
@@ -167,7 +165,7 @@ class Formats:
 
 
 def candidates(column: pa.Array) -> list[list[tuple[int, int, int, str]]]:
-    """For each text, its pattern matches and its other strings of 12 characters or more with a digit.
+    """For each text, its pattern matches and its other strings of 12 credential characters or more.
 
     Each has begin, number of the kind and end in code points, and its characters.
     """
@@ -177,8 +175,7 @@ def candidates(column: pa.Array) -> list[list[tuple[int, int, int, str]]]:
         out[i] = [(b, k, e, texts[i][b:e]) for b, k, e in by_pattern(texts[i])]
     data, at = text_bytes(column)
     begin, end, first = runs(CREDENTIAL[data], at)
-    digits = np.concatenate([[0], np.cumsum(DIGIT[data], dtype=np.int64)])
-    long = np.flatnonzero((end - begin >= LEAST["format"]) & (digits[end] > digits[begin]))
+    long = np.flatnonzero(end - begin >= LEAST["format"])
     points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80, dtype=np.int64)])
     of = np.searchsorted(first, long, side="right") - 1
     low = points[begin[long]] - points[at[of]]
