@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import Row
 
 from voyage.llm import ngram_join
 
@@ -58,12 +59,23 @@ def test_equals_all_pairs(spark, monkeypatch, length, percent, slice_size):
 
 
 def test_one_row_of_each_group_stays(spark):
-    rows = [(i, text, "own") for i, text in made_up()[:-1]]
+    """The first id stands for two texts."""
+    rows = [(i, text, "own") for i, text in made_up()]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id string")
     kept = ngram_join.first_of_each(docs)
     assert kept.columns == docs.columns
-    ids = {key for key, _, least in expected([r[:2] for r in rows], 5, 80) if key == least}
-    assert sorted(tuple(r) for r in kept.collect()) == sorted((r for r in rows if r[0] in ids), key=lambda r: r[0])
+    numbered = sorted(rows, key=lambda r: r[0])
+    firsts = {n for n, _, least in expected([(n, r[1]) for n, r in enumerate(numbered)], 5, 80) if n == least}
+    assert sorted(map(repr, kept.collect())) == sorted(repr(Row(doc_id=r[0], text=r[1], component_id=r[2])) for n, r in enumerate(numbered) if n in firsts)
+
+
+def test_ids_that_repeat_or_are_missing(spark):
+    """Copies go whatever their ids; a text stays although another one of its id is a copy."""
+    text, other, lone = (" ".join(f"{c}{i}" for i in range(30)) for c in "abc")
+    rows = [(1, text), (1, text), (2, text), (2, other), (None, text), (None, lone), (None, lone), (3, None), (3, None), (None, "")]
+    kept = ngram_join.first_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    left = [(1, text), (2, other), (None, lone), (3, None), (3, None), (None, "")]
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, left))
 
 
 def test_empty_table(spark):

@@ -326,10 +326,24 @@ def join_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def first_of_each(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one row left of each component, the one with the smallest ``doc_id``."""
-    groups = similar(docs, length=length, percent=percent)
-    gone = materialize(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct())
-    bits = key_bits(gone.withColumnRenamed("doc_id", "key"))
-    # Only rows whose bit is set can be gone; the others needn't be shuffled.
-    unsure = by_bit(docs, "doc_id", bits, True).join(gone, "doc_id", "left_anti").select(docs.columns)
-    return by_bit(docs, "doc_id", bits, False).union(unsure)
+    """``docs`` with one row left of each component, the one with the smallest ``doc_id``.
+
+    A ``doc_id`` may repeat or be null, so rows are known by it and their text together; null comes
+    last. Rows that agree in both are copies, of which any one stays. Texts without words all stay.
+    """
+    key = free_name(docs, "key")
+    marked = docs.withColumn(key, F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text")))
+    groups = similar(marked, key, length=length, percent=percent).where("n_shingles > 0")
+    first = F.col(key) == F.col("component_id")
+    found = materialize(groups.groupBy(key, first.alias("first")).agg(F.count("*").alias("n")).where("not first or n > 1"))
+
+    def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        bits = key_bits(rows.select(F.col(key).alias("key")))
+        return by_bit(marked, key, bits, True), by_bit(marked, key, bits, False)
+
+    # Only rows whose bit is set can be among those found; the others needn't be shuffled.
+    unsure, others = split(found)
+    repeated = found.where("first").select(key)
+    copies, _ = split(repeated)
+    kept = others.union(unsure.join(found.select(key), key, "left_anti").select(marked.columns))
+    return kept.union(copies.join(repeated, key, "left_semi").dropDuplicates([key]).select(marked.columns)).drop(key)
