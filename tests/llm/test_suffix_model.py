@@ -30,14 +30,14 @@ def made_up(n, seed):
 
 
 def scores(spark, training, texts):
-    tree, counts = suffix_model.trained(spark.createDataFrame([(t,) for t in training], "text string"))
+    tree = suffix_model.trained(spark.createDataFrame([(t,) for t in training], "text string"))
     df = spark.createDataFrame(list(enumerate(texts)), "n long, text string")
-    return {r[0]: r for r in suffix_model.with_scores(df, tree, counts, ["n"]).collect()}
+    return {r[0]: r for r in suffix_model.with_scores(df, tree, ["n"]).collect()}
 
 
 @pytest.mark.parametrize("share", [suffix_model.SHARE, 1 / 50])
 def test_base_equals_plain_counts(spark, monkeypatch, share):
-    """The second case leaves most tokens to the distributed table."""
+    """The second case leaves most tokens to the join."""
     monkeypatch.setattr(suffix_model, "SHARE", share)
     training = [*made_up(300, 1), None, "", ""]
     texts = [*made_up(60, 2), None, "", "unseen words only", "w1 " * 20_000]
@@ -56,10 +56,54 @@ def test_held_out_texts_are_likelier_than_by_counts(spark):
     assert sum(r["score"] for r in found) > 0.8 * sum(r["base_score"] for r in found)
 
 
-def test_next_token_probabilities_sum_to_one(spark):
-    tree, _ = suffix_model.trained(spark.createDataFrame([(t,) for t in made_up(300, 5)], "text string"))
-    assert len(tree.chances) > 20
-    assert all(abs(row.sum() - 1) < 1e-9 for row in tree.chances)
+def plain_model(training, depth=2):
+    """The probability of a token after a context, and all states, from plain counts."""
+    after = {}
+    for text in training:
+        own = tokens(text)
+        for i, t in enumerate(own):
+            for k in range(min(i, depth) + 1):
+                after.setdefault(tuple(own[i - k : i]), Counter())[t] += 1
+    n, states = after[()].total(), set()
+
+    def chance(t, context):
+        if not context:
+            return (after[()][t] + 1) / (n + len(after[()]) + 1)
+        above = chance(t, context[1:])
+        if context not in states:
+            return above
+        return (after[context][t] + suffix_model.WEIGHT * above) / (after[context].total() + suffix_model.WEIGHT)
+
+    for context in sorted(after, key=len)[1:]:
+        if after[context].total() >= suffix_model.LEAST:
+            states.add(context)
+            gain = sum(m * math.log(chance(t, context) / chance(t, context[1:])) for t, m in after[context].items())
+            if gain <= len(after[context]):
+                states.remove(context)
+    return chance, states, [*after[()], "unseen"]
+
+
+def many_contexts(n, seed):
+    """Two words settle the next one, for thousands of pairs of words."""
+    rng = random.Random(seed)
+    return [f"a{a} b{b} c{(a * 7 + b * 3) % 800}" for a, b in ((rng.randrange(50), rng.randrange(50)) for _ in range(n))]
+
+
+@pytest.mark.parametrize("share", [suffix_model.SHARE, 1 / 50])
+def test_scores_equal_a_plain_model(spark, monkeypatch, share):
+    """More than 2,048 contexts of two words are states, and every word is told from all others."""
+    monkeypatch.setattr(suffix_model, "SHARE", share)
+    training = [*made_up(300, 5), *many_contexts(120_000, 6)]
+    chance, states, vocabulary = plain_model(training)
+    assert sum(len(s) == 2 for s in states) > 2048
+    for context in sorted(states, key=repr)[::100]:
+        assert math.isclose(sum(chance(t, context) for t in vocabulary), 1, rel_tol=1e-9)
+    texts = [*made_up(60, 7), *many_contexts(200, 8), "a1 b1 unseen c10", "", None]
+    found = scores(spark, training, texts)
+    for i, text in enumerate(texts):
+        own = tokens(text)
+        plain = sum(math.log10(chance(t, tuple(own[max(0, k - 2) : k]))) for k, t in enumerate(own))
+        assert math.isclose(found[i]["score"], plain, rel_tol=1e-9)
 
 
 def test_without_training_texts(spark):

@@ -248,10 +248,10 @@ def similar(docs: DataFrame, key: str = "doc_id", text: str = "text", length: in
     )
 
 
-def key_bits(keys: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size with a bit set for each value of column ``key``."""
-    maps = keys.select(bit_of("key").alias("at")).groupBy(F.bitmap_bucket_number("at").alias("bucket"))
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+def key_bits(keys: DataFrame, at: Column | None = None, size: int = FILTER_BITS) -> np.ndarray:
+    """A bitmap of ``size`` bits with one set for each value of column ``key``: bit ``at``, by default that of its hash."""
+    maps = keys.select((bit_of("key") if at is None else at).alias("at")).groupBy(F.bitmap_bucket_number("at").alias("bucket"))
+    bits = np.zeros(size // 8, np.uint8)
     for row in maps.agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits")).collect():
         part = np.frombuffer(row["bits"], np.uint8)
         bits[(row["bucket"] - 1) * 4096 :][: len(part)] = part

@@ -4,10 +4,11 @@ Tokens are lower-cased words and an end after each text. The model is a probabil
 a context of earlier words becomes a state if what follows it differs enough from what follows its
 own shorter suffix, and the longest suffix that is a state gives the next token's distribution.
 
-States predict symbols: the most frequent tokens, and one symbol for all others. Among the others,
-tokens keep the proportions that their counts give them. So a text's probability is exact over an
-open vocabulary, while the tree has a fixed size, whatever the corpus. Its counts cover all
-training texts. Counts of rarer tokens stay in a distributed table and join the texts' tokens.
+All tokens of the training texts count, as contexts and as successors, so the tree grows with the
+corpus. It is a distributed table. A state mixes its own counts with its suffix's distribution, so
+the log probability of a token is a sum: one weight for the token, and one for each longer run of
+tokens that ends there. A text's score adds up the weights of all its runs. Every task knows the
+most frequent runs; the others are joined with the table.
 
 Null and empty texts consist of their end alone. Repeated rows are scored each. Without training
 texts, every token is unknown and has probability 1. Columns besides the key and the text aren't read.
@@ -15,7 +16,8 @@ texts, every token is unknown and has probability 1. Columns besides the key and
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,17 +25,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from voyage.config import materialize
-from voyage.llm.texts import SPACED, annotated, slices, text_bytes, totals, words
+from voyage.config import fresh_dir
+from voyage.llm.ngram_join import key_bits
+from voyage.llm.texts import BASE, SPACED, annotated, give_back, mix, slices, text_bytes, totals, words
 from voyage.sources.tables import read_table
 
 END = np.uint64(0x656E64)
-SYMBOLS = 511
-#: Tokens with at least this share of all are known to every task; there can't be more than 131,072.
+#: Runs with at least this share of all tokens are known to every task; there can't be more than 131,072 of a length.
 SHARE = 1 / 131_072
-#: Contexts of two or more words with at least this share of all tokens may become states.
-CONTEXT_SHARE = 1 / 2048
-HELD_BACK = 500_000  # distinct counts that a task gathers before it hands them on
+#: Contexts seen so often may become states.
+LEAST = 30
+#: A state's suffix counts like so many tokens in its distribution.
+WEIGHT = 30.0
+HELD_BACK = 2_000_000  # distinct counts that a task gathers before it hands them on
+#: Bits of the maps that keep most runs without a weight from being shuffled.
+MAP_BITS = 1 << 27
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -45,178 +51,182 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, first + np.arange(len(n) + 1)
 
 
-def counted(docs: DataFrame, keys, text: str = "text") -> DataFrame:
-    """How often each number occurs among those that ``keys`` makes of the texts: ``key`` and ``n``.
+def token_runs(column: pa.Array, longest: int) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """For each length from 1, the keys of all runs of tokens and where they end, and where each text begins.
 
+    Runs never cross texts. The key of a run comes from those of the two runs that are one token shorter.
+    """
+    keys, first = tokens(column)
+    place = np.arange(len(keys)) - np.repeat(first[:-1], np.diff(first))
+    out = [(keys, np.arange(len(keys)))]
+    for k in range(1, longest):
+        keys = np.concatenate([keys[:1], mix(keys[:-1] * np.uint64(BASE) + keys[1:])])
+        at = np.flatnonzero(place >= k)
+        out.append((keys[at], at))
+    return out, first
+
+
+def marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether the bit of each key is set."""
+    at = keys & np.uint64(len(bits) * 8 - 1)
+    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def bits_of(keys: DataFrame) -> np.ndarray:
+    """A bitmap for ``marked`` with the bits of column ``key``."""
+    return key_bits(keys, F.pmod("key", F.lit(MAP_BITS)) + 1, MAP_BITS)
+
+
+def counted(docs: DataFrame, length: int, contexts: np.ndarray | None = None, text: str = "text") -> DataFrame:
+    """How often each run of ``length`` tokens occurs: ``key`` and ``n``.
+
+    Longer runs than one token also have the keys of the run without its last token, ``context``,
+    and without its first, ``tail``; only those whose context is marked in ``contexts`` are counted.
     Every task adds up its own counts before they are shuffled.
     """
+    names = ["key", "context", "tail"][: 1 if length == 1 else 3]
+
+    def columns(column: pa.Array) -> list[np.ndarray]:
+        found, _ = token_runs(column, length)
+        keys, at = found[-1]
+        if length == 1:
+            return [keys]
+        shorter = np.zeros(len(found[0][0]), np.uint64)
+        shorter[found[-2][1]] = found[-2][0]
+        some = marked(contexts, shorter[at - 1])
+        return [keys[some], shorter[at[some] - 1], shorter[at[some]]]
 
     def run(batches):
-        held = np.zeros((2, 0), np.int64)
+        def batch():
+            return pa.RecordBatch.from_arrays([*(pa.array(h.view(np.int64)) for h in held), pa.array(n)], names=[*names, "n"])
+
+        held, n = [np.zeros(0, np.uint64) for _ in names], np.zeros(0, np.int64)
         for part in slices(batches, text):
-            key, n = np.unique(keys(part.column(text)), return_counts=True)
-            key, at = np.unique(np.concatenate([held[0], key.astype(np.int64)]), return_inverse=True)
-            held = np.array([key, np.bincount(at, np.concatenate([held[1], n])).astype(np.int64)])
-            if held.shape[1] > HELD_BACK:
-                yield pa.RecordBatch.from_arrays([pa.array(held[0]), pa.array(held[1])], names=["key", "n"])
-                held = held[:, :0]
-        yield pa.RecordBatch.from_arrays([pa.array(held[0]), pa.array(held[1])], names=["key", "n"])
+            new = columns(part.column(text))
+            n = np.concatenate([n, np.ones(len(new[0]), np.int64)])
+            held = [np.concatenate(pair) for pair in zip(held, new, strict=True)]
+            _, one, of = np.unique(held[0], return_index=True, return_inverse=True)
+            held, n = [h[one] for h in held], np.bincount(of, n, len(one)).astype(np.int64)
+            if len(n) > HELD_BACK:
+                yield batch()
+                held, n = [h[:0] for h in held], n[:0]
+        yield batch()
+        give_back()
+
+    found = docs.select(text).mapInArrow(run, ", ".join(f"{name} long" for name in [*names, "n"]))
+    return found.groupBy(*names).agg(F.sum("n").alias("n"))
 
-    return docs.select(text).mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the shared folder, in less space than a checkpoint takes."""
+    path = fresh_dir(rows.sparkSession, "suffix_model")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
 @dataclass
 class SuffixTree:
-    """Frequent tokens with their counts, and the states of the tree.
-
-    ``moves[k]`` leads from a context of ``k`` symbols and the next symbol to the context of ``k + 1``
-    (-1 if it is none). ``state[k]`` is the row of ``logs`` that a context of ``k`` symbols uses.
+    """``weights`` has a row for each run of tokens that changes a score: its ``key`` and count ``n``, whether
+    it is a single token (``known``), and what it adds to the log10 probabilities by counts alone (``base``)
+    and of the tree (``model``). ``n`` and ``distinct`` count the training tokens.
     """
 
-    hashes: np.ndarray
-    counts: np.ndarray
+    weights: DataFrame
     n: int
     distinct: int
-    symbols: np.ndarray = field(init=False)
-    moves: list[np.ndarray] = field(default_factory=list)
-    state: list[np.ndarray] = field(default_factory=list)
-    suffix: list[np.ndarray] = field(default_factory=list)
-
-    def __post_init__(self) -> None:
-        order = np.argsort(self.hashes)
-        self.hashes, self.counts = self.hashes[order], self.counts[order]
-        self.symbols = np.zeros(len(self.hashes), np.int64)
-        top = np.lexsort((self.hashes, -self.counts))[:SYMBOLS]
-        self.symbols[top] = np.arange(1, len(top) + 1)
-        self.whole = self.n + self.distinct + 1
-        self.base = np.log10((self.counts + 1) / self.whole)
-        root = np.full(SYMBOLS + 1, 1e-100)  # a small vocabulary leaves symbols without a token
-        root[1 : len(top) + 1] = (self.counts[top] + 1) / self.whole
-        root[0] = max(1 - root.sum(), 1 / self.whole)
-        self.chances = root[None]
-        self.state, self.suffix = [np.zeros(1, np.int64)], [np.zeros(1, np.int64)]
-
-    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The place of each token among the frequent ones, and whether it is one."""
-        if not len(self.hashes):
-            return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return at, self.hashes[at] == hashes
-
-    def contexts(self, symbols: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
-        """For each length from 0, the context before every token; -1 if it is none.
-
-        Contexts never reach into the text before.
-        """
-        out = [np.zeros(len(symbols), np.int64)]
-        for moves in self.moves:
-            now = np.full(len(symbols), -1)
-            before = out[-1][:-1]
-            now[1:] = np.where(before < 0, -1, moves[before, symbols[:-1]])
-            now[first[:-1]] = -1
-            out.append(now)
-        return out
-
-    def next_keys(self, column: pa.Array) -> np.ndarray:
-        """Longest contexts and the symbols after them, as one number each."""
-        hashes, first = tokens(column)
-        at, known = self.look_up(hashes)
-        symbols = np.where(known, self.symbols[at] if len(self.symbols) else 0, 0)
-        context = self.contexts(symbols, first)[-1]
-        some = context >= 0
-        return context[some] * (SYMBOLS + 1) + symbols[some]
-
-    def open_level(self, candidates: np.ndarray) -> None:
-        """Add contexts one symbol longer: each row of ``candidates`` is a context and its next symbol."""
-        moves = np.full((len(self.state[-1]), SYMBOLS + 1), -1)
-        moves[candidates[:, 0], candidates[:, 1]] = np.arange(len(candidates))
-        shorter = np.zeros(len(candidates), np.int64)
-        if self.moves:
-            shorter = self.moves[-1][self.suffix[-1][candidates[:, 0]], candidates[:, 1]]
-        self.moves.append(moves)
-        self.suffix.append(shorter)
-
-    def close_level(self, counts: np.ndarray, weight: float = 30.0) -> None:
-        """Decide by ``counts`` (context by next symbol) which of the newest contexts become states.
-
-        A state's distribution is smoothed with that of its suffix, which counts like ``weight``
-        tokens. It must be likelier than the suffix's by more than one nat for each different
-        successor, or the context uses the state of its suffix.
-        """
-        above = self.state[-1][self.suffix[-1]]
-        parent = self.chances[above]
-        own = (counts + weight * parent) / (counts.sum(axis=1, keepdims=True) + weight)
-        gain = (counts * np.log(own / parent)).sum(axis=1)
-        keep = gain > (counts > 0).sum(axis=1)
-        state = above.copy()
-        state[keep] = len(self.chances) + np.arange(keep.sum())
-        self.state.append(state)
-        self.chances = np.concatenate([self.chances, own[keep]])
-
-    def score(self, column: pa.Array) -> dict[str, object]:
-        """For each text, what its frequent tokens and all symbols add to the scores, and the rarer tokens."""
-        hashes, first = tokens(column)
-        at, known = self.look_up(hashes)
-        symbols, base = np.zeros(len(hashes), np.int64), np.zeros(len(hashes))
-        symbols[known], base[known] = self.symbols[at[known]], self.base[at[known]]
-        state = np.zeros(len(hashes), np.int64)
-        for context, states in zip(self.contexts(symbols, first), self.state, strict=True):
-            state = np.where(context >= 0, states[context], state)
-        logs = np.log10(self.chances)
-        logs[:, 0] -= logs[0, 0]  # among other tokens, their share of the root's probability
-        chance = logs[state, symbols] + np.where(symbols == 0, base, 0)
-        rare = np.flatnonzero(~known)
-        ends = np.searchsorted(rare, first).astype(np.int32)
-        return {
-            "n_tokens": np.diff(first), "n_frequent": totals(known, first), "base": totals(base, first), "model": totals(chance, first),
-            "rare": pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[rare].view(np.int64))),
-        }
+    depth: int
+
+    @property
+    def whole(self) -> int:
+        return self.n + self.distinct + 1
+
+
+def trained(docs: DataFrame, text: str = "text", depth: int = 2) -> SuffixTree:
+    """The tree of contexts of up to ``depth`` words that ``docs`` give.
+
+    A context becomes a state if its distribution makes what follows it likelier than its suffix's
+    does, by more than one nat for each different successor.
+    """
+    counts = stored(counted(docs, 1, text=text))
+    n, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    chance = F.log((F.col("n") + 1) / F.lit(float(n + distinct + 1)))
+    # ``chance``: the run's last token after the others; ``value``: the run's weight.
+    level = counts.select("key", "n", chance.alias("chance"), chance.alias("value"))
+    weights = []
+    for length in range(2, depth + 2 if n else 2):
+        found = counted(docs, length, bits_of(level.where(F.col("n") >= LEAST)), text)
+        above = level.select(F.col("key").alias("tail"), F.col("chance").alias("above"))
+        rows = stored(found.join(above, "tail").select("key", "context", "n", "above"))
+        mixed = F.log(F.col("n") + WEIGHT * F.exp("above"))  # without the division by the context's total
+        sums = rows.groupBy("context").agg(F.sum(F.col("n") * (mixed - F.col("above"))).alias("fit"), F.sum("n").alias("total"), F.count("*").alias("successors"))
+        whole = F.log(F.col("total") + WEIGHT)
+        kept = sums.where((F.col("total") >= LEAST) & (F.col("fit") - F.col("total") * whole > F.col("successors")))
+        # What a state leaves to its suffix counts for every token after it, so it is part of the context's own weight.
+        states = stored(kept.select("context", (math.log(WEIGHT) - whole).alias("left")))
+        more = level.join(states.withColumnRenamed("context", "key"), "key", "left")
+        weights.append(more.select("key", "n", F.lit(length == 2).alias("known"), "chance", (F.col("value") + F.coalesce("left", F.lit(0.0))).alias("value")))
+        level = rows.join(states, "context", "left").select(
+            "key", "n",
+            F.when(F.col("left").isNull(), F.col("above")).otherwise(mixed + F.col("left") - math.log(WEIGHT)).alias("chance"),
+            F.when(F.col("left").isNull(), 0.0).otherwise(mixed - math.log(WEIGHT) - F.col("above")).alias("value"),
+        )
+    weights.append(level.withColumn("known", F.lit(not weights)).select("key", "n", "known", "chance", "value"))
+    table = weights[0]
+    for more in weights[1:]:
+        table = table.union(more.where("value != 0"))
+    ten = F.lit(math.log(10))
+    base = F.when(F.col("known"), F.col("chance") / ten).otherwise(0.0)
+    return SuffixTree(stored(table.select("key", "n", F.col("known").cast("long").alias("known"), base.alias("base"), (F.col("value") / ten).alias("model"))), n, distinct, depth)
 
 
 LOCAL = (
-    T.StructType().add("n_tokens", "long").add("n_frequent", "long").add("base", "double").add("model", "double")
+    T.StructType().add("n_tokens", "long").add("known", "long").add("base", "double").add("model", "double")
     .add("rare", T.ArrayType(T.LongType()))
 )
 
 
-def trained(docs: DataFrame, text: str = "text", depth: int = 2) -> tuple[SuffixTree, DataFrame]:
-    """The tree of contexts of up to ``depth`` words, and the counts of all tokens of ``docs``."""
-    counts = materialize(counted(docs, lambda column: tokens(column)[0].view(np.int64), text))
-    n, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.where(F.col("n") >= n * SHARE).collect()
-    tree = SuffixTree(np.array([r["key"] for r in frequent], np.int64).view(np.uint64), np.array([r["n"] for r in frequent], np.int64), n, distinct)
-    width = SYMBOLS + 1
-    candidates = np.column_stack([np.zeros(width, np.int64), np.arange(width)])
-    for _ in range(depth if n else 0):
-        tree.open_level(candidates)
-        # At most (number of contexts) x (number of symbols) rows, whatever the corpus.
-        found = counted(docs, tree.next_keys, text).toPandas()
-        table = np.zeros(len(candidates) * width)
-        table[found["key"].to_numpy()] = found["n"].to_numpy()
-        table = table.reshape(-1, width)
-        tree.close_level(table)
-        candidates = np.argwhere(table >= n * CONTEXT_SHARE)
-    return tree, counts
-
-
-def with_scores(docs: DataFrame, tree: SuffixTree, counts: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
+def with_scores(docs: DataFrame, tree: SuffixTree, keep: list[str], text: str = "text") -> DataFrame:
     """The columns ``keep`` of each row with its token counts and log10 probabilities.
 
     ``base_score`` takes each token by its count alone, ``score`` is the model's.
     """
-    local = annotated(docs, tree.score, LOCAL, "found", text, keep)
-    local = materialize(local.select(F.monotonically_increasing_id().alias("row"), F.struct(*keep).alias("kept"), "found.*"))
-    rare = local.select("row", F.explode("rare").alias("key")).join(counts, "key", "left")
-    seen = F.coalesce("n", F.lit(0))
-    sums = rare.groupBy("row").agg(F.count("n").alias("n_seen"), F.sum(F.log10((seen + 1) / F.lit(float(tree.whole)))).alias("rest"))
-    rest = F.coalesce("rest", F.lit(0.0))
-    return local.join(sums, "row", "left").select(
+    often = F.col("n") >= tree.n * SHARE
+    frequent = tree.weights.where(often).orderBy("key").toPandas()
+    hashes = frequent["key"].to_numpy(np.int64)
+    sums = {name: frequent[name].to_numpy(kind) for name, kind in [("known", np.int64), ("base", float), ("model", float)]}
+    others = tree.weights.where(~often)
+    bits, longest = bits_of(others), tree.depth + 1
+
+    def score(column: pa.Array) -> dict[str, object]:
+        found, first = token_runs(column, longest)
+        keys, at = (np.concatenate(x) for x in zip(*found, strict=True))
+        order = np.argsort(at, kind="stable")
+        keys, at = keys[order], at[order]
+        begin = np.searchsorted(at, first)
+        place = np.minimum(np.searchsorted(hashes, keys.view(np.int64)), max(len(hashes) - 1, 0))
+        here = hashes[place] == keys.view(np.int64) if len(hashes) else np.zeros(len(keys), bool)
+        out = {"n_tokens": np.diff(first)}
+        for name, values in sums.items():
+            own = np.zeros(len(keys), values.dtype)
+            own[here] = values[place[here]]
+            out[name] = totals(own, begin)
+        rare = np.flatnonzero(~here & marked(bits, keys))
+        ends = np.searchsorted(rare, begin).astype(np.int32)
+        return out | {"rare": pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[rare].view(np.int64)))}
+
+    local = annotated(docs, score, LOCAL, "found", text, keep)
+    local = stored(local.select(F.monotonically_increasing_id().alias("row"), F.struct(*keep).alias("kept"), "found.*"))
+    rare = local.select("row", F.explode("rare").alias("key")).join(others, "key")
+    rest = rare.groupBy("row").agg(*(F.sum(name).alias(f"more_{name}") for name in sums))
+    known, base, model = (F.col(name) + F.coalesce(f"more_{name}", F.lit(0)) for name in sums)
+    unknown = (F.col("n_tokens") - known) * F.lit(math.log10(tree.whole))
+    return local.join(rest, "row", "left").select(
         "kept.*",
         "n_tokens",
-        (F.col("n_frequent") + F.coalesce("n_seen", F.lit(0))).alias("n_known"),
+        known.alias("n_known"),
         F.lit(tree.n).cast("long").alias("train_tokens"),
-        (F.col("base") + rest).alias("base_score"),
-        (F.col("model") + rest).alias("score"),
+        (base - unknown).alias("base_score"),
+        (model - unknown).alias("score"),
     )
 
 
@@ -228,5 +238,4 @@ def held_out(key: str) -> Column:
 def score_documents(spark: SparkSession, root: str) -> DataFrame:
     """Log10 probability of each row of ``documents`` under counts alone and under the suffix tree."""
     docs = read_table(spark, root, "documents").select("doc_id", "text", held_out("doc_id").alias("held_out"))
-    tree, counts = trained(docs.where(~F.col("held_out")))
-    return with_scores(docs, tree, counts, ["doc_id", "held_out"])
+    return with_scores(docs, trained(docs.where(~F.col("held_out"))), ["doc_id", "held_out"])
