@@ -13,6 +13,9 @@ applies it to a table folder:
 * ``vector_groups``  -- vectors within a cosine threshold
 * ``suffix_model``   -- variable-length context language model
 * ``token_counts``   -- token counts by array merging
+* ``fill_middle``    -- texts reordered for fill-in-the-middle training
+* ``word_runs``      -- stretches of words that repeat themselves
+* ``curriculum``     -- sources mixed to target sizes over the course of training
 
 ``texts`` and ``components`` hold what they share.
 """

@@ -34,10 +34,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def byte_codes(word_bytes: Iterable[int]) -> np.ndarray:
-    """A code for each byte that belongs to a word, 0 for others; A-Z get the codes of a-z."""
+def byte_codes(word_bytes: Iterable[int], fold: bool = True) -> np.ndarray:
+    """A code for each byte that belongs to a word, 0 for others; with ``fold``, A-Z get the codes of a-z."""
     folded = np.arange(256, dtype=np.uint64)
-    folded[65:91] += np.uint64(32)
+    if fold:
+        folded[65:91] += np.uint64(32)
     codes = mix(folded + np.uint64(BASE)) | np.uint64(1)
     inside = np.zeros(256, dtype=bool)
     inside[list(word_bytes)] = True
@@ -46,6 +47,8 @@ def byte_codes(word_bytes: Iterable[int]) -> np.ndarray:
 
 #: Words end at white space: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACED = byte_codes(b for b in range(256) if b != 0x20 and not 0x09 <= b <= 0x0D)
+#: The same words, with upper and lower case told apart.
+EXACT = byte_codes((b for b in range(256) if b != 0x20 and not 0x09 <= b <= 0x0D), fold=False)
 #: Words are letters, digits and everything beyond ASCII.
 ALPHANUMERIC = byte_codes(b for b in range(256) if b >= 0x80 or chr(b).isalnum())
 
