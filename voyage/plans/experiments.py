@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from voyage import config
-from voyage.operators import metrics, model, prepare, split
+from voyage.operators import grouped_fit, metrics, model, prepare, split
 from voyage.operators.quality import distinct_runs, plan_validation
 from voyage.sources import csv as csv_io
 from voyage.sources.synthetic import passenger_rows
@@ -136,11 +136,12 @@ def experiment_derived(spark: SparkSession, root: str, seed: int = 42) -> DataFr
 
 # --- planned runs ---------------------------------------------------------------------
 
-PLANNED_SCHEMA = (
-    "run_id bigint, plan_id bigint, run_no int, status string, split_salt bigint, "
-    "n_train bigint, n_test bigint, auc double, auc_score double, "
-    "terms array<struct<term:string,coefficient:double>>, definition string"
+PLANNED_COLUMNS = (
+    "run_id bigint", "plan_id bigint", "run_no int", "status string", "split_salt bigint",
+    "n_train bigint", "n_test bigint", "auc double", "auc_score double",
+    "terms array<struct<term:string,coefficient:double>>", "definition string",
 )
+PLANNED_SCHEMA = ", ".join(PLANNED_COLUMNS)
 
 
 def _definition(run: Row) -> str:
@@ -149,68 +150,81 @@ def _definition(run: Row) -> str:
     return hashlib.sha256(json.dumps(told, sort_keys=True).encode()).hexdigest()[:32]
 
 
+def planned_rows(people: DataFrame, specs: Sequence[model.FeatureSpec], splits: Sequence[tuple[str, Sequence[float]]]) -> DataFrame:
+    """Complete rows with the columns that any run needs and ``train``, which tells for each run whether the row trains."""
+    needed = sorted({c for s in specs for c in [s.label, *s.features]})
+    prepared = prepare.usable_for_model(prepare.prepare(people))
+    return config.materialize(prepared.select(*needed, grouped_fit.in_training("PassengerId", splits).alias("train")))
+
+
+def _spec(run: Row) -> model.FeatureSpec:
+    return model.FeatureSpec(label=run["label_col"], features=tuple(run["feature_cols"]), categorical=tuple(run["categorical_cols"]))
+
+
+def _split(run: Row, salt: int) -> tuple[str, tuple[float, float]]:
+    return f"split{salt}", (run["train_weight"], run["test_weight"])
+
+
 def run_planned(
     spark: SparkSession,
     plans: DataFrame,
     people: DataFrame,
     state_dir: str,
-    parallelism: int = 8,
+    together: int = 128,
 ) -> DataFrame:
     """Run every distinct planned run not yet recorded under ``state_dir``.
 
-    Each finished run is written as its own small record (one folder per
-    run), so a stopped job restarts where it left off.  A run whose definition
+    Up to ``together`` runs are fitted and scored in the same passes over the table; then their
+    records are written, so a stopped job restarts where it left off.  A run whose definition
     changed counts as a new one.  Returns the records of the runs in ``plans``;
     ``state_dir`` must belong to one version of ``people``.
     """
     records_dir = f"{state_dir}/runs"
     checked = plan_validation(plans).select("run_id", "valid")
-    runs = distinct_runs(plans).join(checked, "run_id").collect()
+    runs = distinct_runs(plans).join(checked, "run_id").orderBy("run_id").collect()
+    told = [(_definition(r), r["run_id"]) for r in runs]
 
-    records = config.read_or_empty(spark, f"{records_dir}/*", PLANNED_SCHEMA)
+    records = config.read_or_empty(spark, records_dir, PLANNED_SCHEMA)
     done = {r["definition"] for r in records.select("definition").collect()}
     todo = [r for r in runs if _definition(r) not in done]
+    invalid = [(r["run_id"], r["plan_id"], r["run_no"], "invalid", r["split_salt"], *[None] * 5, _definition(r)) for r in todo if not r["valid"]]
+    if invalid:
+        spark.createDataFrame(invalid, PLANNED_SCHEMA).coalesce(1).write.mode("append").parquet(records_dir)
 
     valid = [r for r in todo if r["valid"]]
-    prepared = prepare.usable_for_model(prepare.prepare(people))
-    needed = sorted({c for r in valid for c in [r["label_col"], *r["feature_cols"]]})
-    rows = prepared.select("PassengerId", *[c for c in needed if c != "PassengerId"])
-
-    def record(r: Row, status: str, salt, res: RunResult | None) -> None:
-        values = (
-            r["run_id"], r["plan_id"], r["run_no"], status, salt,
-            res.n_train if res else None, res.n_test if res else None,
-            res.auc if res else None, res.auc_score if res else None,
-            [(t, c) for t, c in res.terms] if res else None, _definition(r),
-        )
-        out = spark.createDataFrame([values], PLANNED_SCHEMA).coalesce(1)
-        out.write.mode("append").parquet(f"{records_dir}/{_definition(r)}")
-
-    def execute(r: Row, kept: DataFrame) -> None:
-        salt = r["split_salt"]
-        if salt is None:
-            # Unseeded plan: draw a fresh salt, recorded with the result.
-            salt = secrets.randbits(31)
-        spec = model.FeatureSpec(
-            label=r["label_col"], features=tuple(r["feature_cols"]),
-            categorical=tuple(r["categorical_cols"]), unseen="skip",
-        )
-        res = holdout(kept, spec, (r["train_weight"], r["test_weight"]), split.seed_salt(salt))
-        record(r, "ok", salt, res)
-
-    def body(kept: DataFrame) -> None:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            jobs = [pool.submit(execute, r, kept) for r in valid]
-            jobs += [pool.submit(record, r, "invalid", r["split_salt"], None) for r in todo if not r["valid"]]
-            for job in jobs:
-                job.result()
-
-    if todo:
-        run_persisted(rows, body)
-
-    if not runs:
-        return spark.createDataFrame([], PLANNED_SCHEMA)
-    return spark.read.schema(PLANNED_SCHEMA).parquet(*[f"{records_dir}/{_definition(r)}" for r in runs])
+    for begin in range(0, len(valid), together):
+        group = valid[begin : begin + together]
+        # Unseeded plan: draw a fresh salt, recorded with the result.
+        salts = [secrets.randbits(31) if r["split_salt"] is None else r["split_salt"] for r in group]
+        specs = [_spec(r) for r in group]
+        rows = planned_rows(people, specs, [_split(r, salt) for r, salt in zip(group, salts)])
+        fits = grouped_fit.fit_together(rows, specs, "train")
+        made = [
+            (i, r["run_id"], r["plan_id"], r["run_no"], "ok", salt, f.n_train, f.terms_against_rarest(), _definition(r))
+            for i, (r, salt, f) in enumerate(zip(group, salts, fits))
+        ]
+        fitted = spark.createDataFrame(made, (
+            "run int, run_id bigint, plan_id bigint, run_no int, status string, split_salt bigint, n_train bigint, "
+            "terms array<struct<term:string,coefficient:double>>, definition string"
+        ))
+        areas = score_areas(grouped_fit.score_together(rows, fits, "train"), "run")
+        records = fitted.join(areas, "run", "left").fillna(0, ["n_test"])
+        records.select(*[f.split()[0] for f in PLANNED_COLUMNS]).coalesce(1).write.mode("append").parquet(records_dir)
+
+    wanted = spark.createDataFrame(told, "definition string, run_id bigint")
+    return config.read_or_empty(spark, records_dir, PLANNED_SCHEMA).join(F.broadcast(wanted), ["definition", "run_id"], "left_semi")
+
+
+def score_areas(scored: DataFrame, by: str) -> DataFrame:
+    """``n_test``, ``auc`` of the 0/1 prediction and ``auc_score`` of the probability for each run of scored rows."""
+    counts = config.materialize(metrics.score_counts(scored, [by], "probability", "label"))
+    exact = metrics.auc_from_counts(counts, [by], "probability").select(by, (F.col("positives") + F.col("negatives")).alias("n_test"), F.col("auc").alias("auc_score"))
+    hit, yes, no = F.col("probability") > 0.5, F.col("pos"), F.col("neg")
+    table = counts.groupBy(by).agg(
+        F.sum(F.when(hit, yes).otherwise(0)).alias("tp"), F.sum(F.when(hit, 0).otherwise(yes)).alias("fn"),
+        F.sum(F.when(hit, no).otherwise(0)).alias("fp"), F.sum(F.when(hit, 0).otherwise(no)).alias("tn"),
+    )
+    return exact.join(table.select(by, metrics.balanced_area().alias("auc")), by)
 
 
 def _planned_state(spark: SparkSession, root: str) -> str:
@@ -240,6 +254,23 @@ def coefficient_series(spark: SparkSession, root: str) -> DataFrame:
     ).select("run_id", "t.term", "t.coefficient")
 
 
+def planned_run_coefficients(spark: SparkSession, root: str) -> DataFrame:
+    """Exact coefficients of every valid planned run with a salt; null where a category has no finite one.
+
+    The rarest category with a finite coefficient is its column's reference level and has no row.
+    """
+    plans = read_table(spark, root, "run_plans")
+    checked = plan_validation(plans).where("valid AND seeded").select("run_id")
+    runs = distinct_runs(plans).join(checked, "run_id").orderBy("run_id").collect()
+    schema = "run_id bigint, term string, coefficient double, n_train bigint"
+    if not runs:
+        return spark.createDataFrame([], schema)
+    specs = [_spec(r) for r in runs]
+    rows = planned_rows(read_table(spark, root, "passengers"), specs, [_split(r, r["split_salt"]) for r in runs])
+    fits = grouped_fit.fit_together(rows, specs, "train")
+    return spark.createDataFrame([(r["run_id"], t, c, f.n_train) for r, f in zip(runs, fits) for t, c in f.terms()], schema)
+
+
 # --- experiments on generated rows -----------------------------------------------------
 
 def generated_rows(spark: SparkSession, root: str, seed: int) -> DataFrame:
