@@ -43,16 +43,18 @@ def test_repeated_experiments_are_separate_runs(spark, sf0001):
 
 
 def test_a_failed_run_stops_the_rest(spark, sf0001, monkeypatch):
-    started = []
+    started, make = [], experiments._generated_input
 
-    def failing(rows, seed):
-        started.append(seed)
-        raise ValueError("made-up failure")
+    def failing(spark, made, csv_path, table):
+        started.append(table)
+        if len(started) == 2:
+            raise ValueError("made-up failure")
+        return make(spark, made, csv_path, table)
 
-    monkeypatch.setattr(experiments, "_generated_holdout", failing)
+    monkeypatch.setattr(experiments, "_generated_input", failing)
     with pytest.raises(ValueError, match="made-up"):
         experiments.repeated_experiments(spark, sf0001, runs=20)
-    assert len(started) < 20
+    assert len(started) == 2
 
 
 def _plans(spark):

@@ -6,9 +6,8 @@ area under the ROC curve of the 0/1 prediction (``auc``, the workflow's
 reported figure) and of the probability (``auc_score``).  Only counts,
 metrics and coefficients reach the driver.
 
-Runs of one plan table are independent Spark jobs; they are submitted from
-a small thread pool so that short fits overlap on the cluster.  Finished
-planned runs are recorded in the job folder under their full definition, so a
+Planned and repeated runs are fitted together: each pass over the table serves
+all of them (``voyage.operators.grouped_fit``).  Finished planned runs are recorded in the job folder under their full definition, so a
 restarted job skips them, while a changed plan or table gives new results.
 """
 
@@ -20,13 +19,13 @@ import logging
 import secrets
 import time
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from voyage import config
+from voyage.functions.draws import draw32
 from voyage.operators import grouped_fit, metrics, model, prepare, split
 from voyage.operators.quality import distinct_runs, plan_validation
 from voyage.sources import csv as csv_io
@@ -315,46 +314,33 @@ def single_experiment(spark: SparkSession, root: str, seed: int = 1) -> DataFram
     return _one_row(spark, _generated_holdout(rows, seed))
 
 
-def repeated_experiments(
-    spark: SparkSession, root: str, runs: int = 30, seed: int = 42, parallelism: int = 4
-) -> DataFrame:
+def repeated_experiments(spark: SparkSession, root: str, runs: int = 30, seed: int = 42) -> DataFrame:
     """``runs`` experiments on freshly generated rows; one row per run, numbered from 1.
 
     Runs write their generated rows one after another into the same CSV
     folder, each replacing the previous output.  Once a run's rows are read
-    back and prepared they are written to the run's own table, so its fit
-    and evaluation can overlap with the next runs.  The first failing run
+    back and prepared they are written to the run's own part of one table;
+    then all runs are fitted and scored together.  The first failing run
     stops the remaining ones.
     """
     base = config.fresh_dir(spark, "repeated_experiments")
-    csv_path = f"{base}/generated"
     read_table(spark, root, "passengers").select("PassengerId").distinct().write.parquet(f"{base}/ids")
     ids = spark.read.parquet(f"{base}/ids")
     start = time.monotonic()
-    results: dict[int, RunResult] = {}
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        pending = {}
-        try:
-            for i in range(1, runs + 1):
-                for j, f in list(pending.items()):
-                    if f.done():
-                        results[j] = f.result()
-                        del pending[j]
-                run_seed = seed * 1000 + i
-                made = passenger_rows(ids, run_seed)
-                rows = _generated_input(spark, made, csv_path, f"{base}/prepared/run={i}")
-                pending[i] = pool.submit(_generated_holdout, rows, run_seed)
-            for j, f in pending.items():
-                results[j] = f.result()
-        except BaseException:
-            for f in pending.values():
-                f.cancel()
-            raise
-    for i in sorted(results):
-        r = results[i]
-        log.info("experiment %d: auc %s auc_score %s", i, r.auc, r.auc_score)
+    told = []
+    for i in range(1, runs + 1):
+        run_seed = seed * 1000 + i
+        _generated_input(spark, passenger_rows(ids, run_seed), f"{base}/generated", f"{base}/prepared/run={i}")
+        told.append(F.struct(F.lit(i).alias("run"), F.lit(split.seed_salt(run_seed)).alias("salt")))
+
+    cut = split.threshold32(split.train_share((0.7, 0.3)))
+    train = F.transform(F.array(*told), lambda t: F.when(t["run"] == F.col("run"), draw32("PassengerId", t["salt"]) < cut))
+    rows = config.materialize(spark.read.parquet(f"{base}/prepared").withColumn("train", train))
+    fits = grouped_fit.fit_together(rows, [model.SURVIVAL_MODEL] * runs, "train")
+    areas = score_areas(grouped_fit.score_together(rows, fits, "train"), "run")
+    sizes = spark.createDataFrame([(i, i + 1, f.n_train) for i, f in enumerate(fits)], "run int, experiment int, n_train bigint")
+    found = config.materialize(sizes.join(areas, "run", "left").select(
+        "experiment", "n_train", F.coalesce("n_test", F.lit(0).cast("bigint")).alias("n_test"), "auc", "auc_score"
+    ))
     log.info("%d experiments took %.2f s", runs, time.monotonic() - start)
-    return spark.createDataFrame(
-        [(i, r.n_train, r.n_test, r.auc, r.auc_score) for i, r in sorted(results.items())],
-        "experiment int, n_train bigint, n_test bigint, auc double, auc_score double",
-    )
+    return found

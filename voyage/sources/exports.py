@@ -23,6 +23,8 @@ from pyspark.sql import types as T
 from voyage.config import materialize
 from voyage.operators.running import running_totals
 
+# Patterns end with \z: $ would also match before a last line break.
+
 # Columns of a typed passenger record and their types.
 RECORD_TYPES = (
     ("PassengerId", "bigint"), ("Survived", "int"), ("Pclass", "int"), ("Name", "string"),
@@ -37,8 +39,8 @@ RECORD_COLUMNS = tuple(c for c, _ in RECORD_TYPES)
 # non-empty and an empty first field is not skipped.
 QUOTED = r'"((?:[^"]++|"")*+)(?:"|\z)'
 FIELD_PATTERN = rf',({QUOTED}[^,]*+|[^,]*+)'
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 HEADER, SKIPPED, GOOD, BAD = "header", "skipped", "good", "bad"
 # Reasons for a bad line.
@@ -47,7 +49,7 @@ FIELD_COUNT, BAD_NUMBER = "field_count", "bad_number"
 
 def strip_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def tokens(line: Column) -> Column:
