@@ -7,6 +7,7 @@ import math
 import re
 from collections import defaultdict
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -194,3 +195,61 @@ def test_export_predictions_match_the_manifest_model(spark, case):
         row, p = want[key]
         assert r["PassengerId"] == row["PassengerId"] and abs(r["probability"] - p) < 1e-6
         assert r["prediction"] == float(r["probability"] > 0.5)
+
+
+def test_history_keeps_every_version(spark, case):
+    root, (lines, first, _, header, good, _, _) = case
+    names = [c for c, _ in X.RECORD_TYPES]
+    received = lines.groupby(["source_file", "line_no"])["received_at"].min().to_dict()
+    want, last = [], {}
+    for key, values in sorted(good.items(), key=lambda item: (received[item[0]], item[0])):
+        row = dict(zip(names, values))
+        brought = next(csv.reader([header[key[0]]]))
+        before = last.get(row["PassengerId"])
+        now = tuple(normalize(row[c]) if c in brought else before and before[i] for i, c in enumerate(names))
+        if row["PassengerId"] is None or now == before:
+            continue
+        last[row["PassengerId"]] = now
+        want.append((now, received[key]))
+    versions = defaultdict(list)
+    for now, start in want:
+        versions[now[0]].append((now, start))
+    found = exports.manifest_history(spark, root).collect()
+    assert len(found) == len(want) and any(len(v) > 1 for v in versions.values())
+    for r in found:
+        own = versions[r["PassengerId"]]
+        now, start = own[r["version"] - 1]
+        end = own[r["version"]][1] if r["version"] < len(own) else None
+        assert tuple(normalize(r[c]) for c in names) == now and r["valid_from"] == start and r["valid_to"] == end
+
+
+def test_drift_of_each_file(spark, case):
+    """Distances recomputed for each file over all values of both sides."""
+    root, (_, _, _, _, good, _, _) = case
+    people = pd.read_parquet(f"{root}/passengers.parquet")
+    names = [c for c, _ in X.RECORD_TYPES]
+    frame = pd.DataFrame([(k[0], *v) for k, v in good.items()], columns=["source_file", *names])
+    found = {(r["source_file"], r["feature"]): r for r in exports.export_drift(spark, root).collect()}
+    assert len(found) == 6 * frame["source_file"].nunique()
+    for (name, feature), r in found.items():
+        own, theirs = frame.loc[frame["source_file"] == name, feature], people[feature].dropna()
+        assert (r["records"], r["missing"]) == (len(own), own.isna().sum())
+        own = own.dropna()
+        if own.empty:
+            assert r["distance"] is None
+        elif feature == "Sex":
+            shares = own.value_counts(normalize=True).sub(theirs.value_counts(normalize=True), fill_value=0)
+            assert r["distance"] == pytest.approx(shares.abs().sum() / 2)
+        else:
+            own, theirs = np.sort(own.astype(float)), np.sort(theirs.astype(float))
+            x = np.unique(np.concatenate([own, theirs]))
+            gap = np.searchsorted(own, x, "right") / len(own) - np.searchsorted(theirs, x, "right") / len(theirs)
+            assert r["distance"] == pytest.approx(np.abs(gap).max())
+
+
+def test_only_one_carriage_return_is_taken_off(spark):
+    """Made-up lines with two carriage returns at the end and with one inside a quoted number."""
+    df = spark.createDataFrame([("a\r\r",), ("b\r",), ("c",), ("d\r\n",)], "line string")
+    assert [r[0] for r in df.select(X.strip_cr(df["line"])).collect()] == ["a\r", "b", "c", "d\r\n"]
+    numbers = spark.createDataFrame([("12",), ("12\r",), ("1.5\n",)], "v string")
+    assert [tuple(r) for r in numbers.select(X.is_int_text(numbers["v"], "int"), X.is_decimal_text(numbers["v"])).collect()] == [(True, True), (False, False), (False, False)]

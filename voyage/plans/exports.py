@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from voyage import config
 from voyage.operators import model, prepare
+from voyage.operators.drift import drift
+from voyage.operators.history import versions
 from voyage.operators.upsert import upsert_by_key
 from voyage.sources import exports as X
 from voyage.sources.tables import read_table
 
 LINES = "manifest_lines"
+DRIFT_NUMBERS = ("Pclass", "Age", "SibSp", "Parch", "Fare")
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -99,6 +102,22 @@ def export_predictions(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def manifest_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each passenger's exported record with its period of validity (written as a table)."""
+    recs = X.records(X.classify_lines(_lines(spark, root)), extra=["received_at", "header_names"])
+    columns = [c for c in X.RECORD_COLUMNS if c != "PassengerId"]
+    found = versions(recs.where("PassengerId IS NOT NULL"), "PassengerId", columns, ["received_at", "source_file", "line_no"], "header_names")
+    out = config.fresh_dir(spark, "manifest_history")
+    found.write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def export_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Distance of each export file's model features from those of the manifest."""
+    recs = config.materialize(X.records(X.classify_lines(_lines(spark, root))).select("source_file", *DRIFT_NUMBERS, "Sex"))
+    return drift(recs, read_table(spark, root, "passengers"), "source_file", DRIFT_NUMBERS, ["Sex"])
+
+
 # --- reference SQL (DuckDB, tables registered as views under their names) -------------
 
 MANIFEST_LATE_LINES_SQL = """

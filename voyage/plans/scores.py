@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voyage.operators import metrics, quality
+from voyage.operators import calibrate, metrics, quality
 from voyage.sources.tables import read_table
 
 SCORES = "holdout_scores"
@@ -49,6 +49,12 @@ def score_validation(spark: SparkSession, root: str) -> DataFrame:
     return quality.score_validation(read_table(spark, root, SCORES))
 
 
+def calibrated_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Stored probabilities with the value that each run's observed survival corrects them to."""
+    found = calibrate.calibrated(distinct_scores(spark, root), "run_id", "probability", "Survived")
+    return found.select("score_id", "run_id", "probability", "calibrated")
+
+
 def auc_series_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per plan: run count, mean, spread and extremes of the runs' AUC."""
     scores = distinct_scores(spark, root)
