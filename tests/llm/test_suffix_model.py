@@ -56,13 +56,13 @@ def test_held_out_texts_are_likelier_than_by_counts(spark):
     assert sum(r["score"] for r in found) > 0.8 * sum(r["base_score"] for r in found)
 
 
-def plain_model(training, depth=2):
+def plain_model(training, longest=12):
     """The probability of a token after a context, and all states, from plain counts."""
     after = {}
     for text in training:
         own = tokens(text)
         for i, t in enumerate(own):
-            for k in range(min(i, depth) + 1):
+            for k in range(min(i, longest) + 1):
                 after.setdefault(tuple(own[i - k : i]), Counter())[t] += 1
     n, states = after[()].total(), set()
 
@@ -72,15 +72,25 @@ def plain_model(training, depth=2):
         above = chance(t, context[1:])
         if context not in states:
             return above
-        return (after[context][t] + suffix_model.WEIGHT * above) / (after[context].total() + suffix_model.WEIGHT)
+        own = after[context]
+        rest = suffix_model.WEIGHT + sum(m for m in own.values() if m == 1)
+        return ((own[t] if own[t] > 1 else 0) + rest * above) / (own.total() + suffix_model.WEIGHT)
 
-    for context in sorted(after, key=len)[1:]:
-        if after[context].total() >= suffix_model.LEAST:
+    for length in range(1, longest + 1):
+        before = len(states)
+        for context in [c for c in after if len(c) == length and after[c].total() >= suffix_model.LEAST]:
             states.add(context)
+            again = [t for t, m in after[context].items() if m > 1]
             gain = sum(m * math.log(chance(t, context) / chance(t, context[1:])) for t, m in after[context].items())
-            if gain <= len(after[context]):
+            if gain <= len(again) or not again:
                 states.remove(context)
-    return chance, states, [*after[()], "unseen"]
+        if len(states) == before:
+            return chance, states, [*after[()], "unseen"]
+    raise AssertionError("contexts are longer than the plain model's")
+
+
+#: Made up so that only the word five places back tells what comes next.
+LOOP = "x1 y y y y p x2 y y y y q x3 y y y y r " * 3
 
 
 def many_contexts(n, seed):
@@ -93,16 +103,17 @@ def many_contexts(n, seed):
 def test_scores_equal_a_plain_model(spark, monkeypatch, share):
     """More than 2,048 contexts of two words are states, and every word is told from all others."""
     monkeypatch.setattr(suffix_model, "SHARE", share)
-    training = [*made_up(300, 5), *many_contexts(120_000, 6)]
+    training = [*made_up(300, 5), *many_contexts(120_000, 6), *[LOOP] * 40]
     chance, states, vocabulary = plain_model(training)
     assert sum(len(s) == 2 for s in states) > 2048
     for context in sorted(states, key=repr)[::100]:
         assert math.isclose(sum(chance(t, context) for t in vocabulary), 1, rel_tol=1e-9)
-    texts = [*made_up(60, 7), *many_contexts(200, 8), "a1 b1 unseen c10", "", None]
+    assert max(map(len, states)) > 3
+    texts = [*made_up(60, 7), *many_contexts(200, 8), LOOP, "a1 b1 unseen c10", "", None]
     found = scores(spark, training, texts)
     for i, text in enumerate(texts):
         own = tokens(text)
-        plain = sum(math.log10(chance(t, tuple(own[max(0, k - 2) : k]))) for k, t in enumerate(own))
+        plain = sum(math.log10(chance(t, tuple(own[max(0, k - 12) : k]))) for k, t in enumerate(own))
         assert math.isclose(found[i]["score"], plain, rel_tol=1e-9)
 
 

@@ -5,8 +5,10 @@ a context of earlier words becomes a state if what follows it differs enough fro
 own shorter suffix, and the longest suffix that is a state gives the next token's distribution.
 
 All tokens of the training texts count, as contexts and as successors, so the tree grows with the
-corpus. It is a distributed table. A state mixes its own counts with its suffix's distribution, so
-the log probability of a token is a sum: one weight for the token, and one for each longer run of
+corpus; contexts get longer until a length yields no state. It is a distributed table. What followed a
+context only once is no evidence of a habit: such tokens leave their share to the context's suffix,
+so only what was seen twice is stored. A state mixes its counts with its suffix's distribution, so the
+log probability of a token is a sum: one weight for the token, and one for each longer run of
 tokens that ends there. A text's score adds up the weights of all its runs. Every task knows the
 most frequent runs; the others are joined with the table.
 
@@ -60,7 +62,7 @@ def token_runs(column: pa.Array, longest: int) -> tuple[list[tuple[np.ndarray, n
     place = np.arange(len(keys)) - np.repeat(first[:-1], np.diff(first))
     out = [(keys, np.arange(len(keys)))]
     for k in range(1, longest):
-        keys = np.concatenate([keys[:1], mix(keys[:-1] * np.uint64(BASE) + keys[1:])])
+        keys = np.concatenate([keys[:1], key_of(keys[:-1], keys[1:])])
         at = np.flatnonzero(place >= k)
         out.append((keys[at], at))
     return out, first
@@ -80,11 +82,11 @@ def bits_of(keys: DataFrame) -> np.ndarray:
 def counted(docs: DataFrame, length: int, contexts: np.ndarray | None = None, text: str = "text") -> DataFrame:
     """How often each run of ``length`` tokens occurs: ``key`` and ``n``.
 
-    Longer runs than one token also have the keys of the run without its last token, ``context``,
-    and without its first, ``tail``; only those whose context is marked in ``contexts`` are counted.
-    Every task adds up its own counts before they are shuffled.
+    Of longer runs than one token, those seen twice or more whose context is marked in ``contexts``
+    are returned, also with the keys of the run without its last token, ``context``, and without its
+    first, ``tail``. Every task adds up its own counts before they are shuffled.
     """
-    names = ["key", "context", "tail"][: 1 if length == 1 else 3]
+    names = ["key"] if length == 1 else ["context", "tail"]
 
     def columns(column: pa.Array) -> list[np.ndarray]:
         found, _ = token_runs(column, length)
@@ -93,8 +95,8 @@ def counted(docs: DataFrame, length: int, contexts: np.ndarray | None = None, te
             return [keys]
         shorter = np.zeros(len(found[0][0]), np.uint64)
         shorter[found[-2][1]] = found[-2][0]
-        some = marked(contexts, shorter[at - 1])
-        return [keys[some], shorter[at[some] - 1], shorter[at[some]]]
+        some = at[marked(contexts, shorter[at - 1])]
+        return [shorter[some - 1], shorter[some]]
 
     def run(batches):
         def batch():
@@ -105,7 +107,7 @@ def counted(docs: DataFrame, length: int, contexts: np.ndarray | None = None, te
             new = columns(part.column(text))
             n = np.concatenate([n, np.ones(len(new[0]), np.int64)])
             held = [np.concatenate(pair) for pair in zip(held, new, strict=True)]
-            _, one, of = np.unique(held[0], return_index=True, return_inverse=True)
+            _, one, of = np.unique(key_of(*held), return_index=True, return_inverse=True)
             held, n = [h[one] for h in held], np.bincount(of, n, len(one)).astype(np.int64)
             if len(n) > HELD_BACK:
                 yield batch()
@@ -114,7 +116,24 @@ def counted(docs: DataFrame, length: int, contexts: np.ndarray | None = None, te
         give_back()
 
     found = docs.select(text).mapInArrow(run, ", ".join(f"{name} long" for name in [*names, "n"]))
-    return found.groupBy(*names).agg(F.sum("n").alias("n"))
+    total = found.groupBy(*names).agg(F.sum("n").alias("n"))
+    return total if length == 1 else with_keys(total.where("n > 1"))
+
+
+def key_of(context: np.ndarray, tail: np.ndarray | None = None) -> np.ndarray:
+    """The key of a run from those of the two runs that are one token shorter."""
+    return context if tail is None else mix(context * np.uint64(BASE) + tail)
+
+
+def with_keys(runs: DataFrame) -> DataFrame:
+    """``runs`` with the column ``key``, which follows from ``context`` and ``tail``."""
+
+    def run(batches):
+        for batch in batches:
+            keys = key_of(*(batch.column(c).to_numpy(zero_copy_only=False).view(np.uint64) for c in ("context", "tail")))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys.view(np.int64))], names=[*batch.schema.names, "key"])
+
+    return runs.mapInArrow(run, "context long, tail long, n long, key long")
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -141,42 +160,50 @@ class SuffixTree:
         return self.n + self.distinct + 1
 
 
-def trained(docs: DataFrame, text: str = "text", depth: int = 2) -> SuffixTree:
-    """The tree of contexts of up to ``depth`` words that ``docs`` give.
+def trained(docs: DataFrame, text: str = "text") -> SuffixTree:
+    """The tree of contexts that ``docs`` give.
 
-    A context becomes a state if its distribution makes what follows it likelier than its suffix's
-    does, by more than one nat for each different successor.
+    A state gives a token seen n times after it, n > 1, the probability (n + r * p) / (total + WEIGHT);
+    p is the token's probability after the suffix, and r is WEIGHT and the tokens seen once. All others
+    get r * p / (total + WEIGHT). A context becomes a state if that makes what follows it likelier than
+    its suffix does, by more than one nat for each different successor seen twice.
     """
     counts = stored(counted(docs, 1, text=text))
     n, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     chance = F.log((F.col("n") + 1) / F.lit(float(n + distinct + 1)))
     # ``chance``: the run's last token after the others; ``value``: the run's weight.
     level = counts.select("key", "n", chance.alias("chance"), chance.alias("value"))
-    weights = []
-    for length in range(2, depth + 2 if n else 2):
+    weights, length = [], 1
+    while n:
+        length += 1
         found = counted(docs, length, bits_of(level.where(F.col("n") >= LEAST)), text)
-        above = level.select(F.col("key").alias("tail"), F.col("chance").alias("above"))
+        above = level.where("n > 1").select(F.col("key").alias("tail"), F.col("chance").alias("above"))
         rows = stored(found.join(above, "tail").select("key", "context", "n", "above"))
-        mixed = F.log(F.col("n") + WEIGHT * F.exp("above"))  # without the division by the context's total
-        sums = rows.groupBy("context").agg(F.sum(F.col("n") * (mixed - F.col("above"))).alias("fit"), F.sum("n").alias("total"), F.count("*").alias("successors"))
-        whole = F.log(F.col("total") + WEIGHT)
-        kept = sums.where((F.col("total") >= LEAST) & (F.col("fit") - F.col("total") * whole > F.col("successors")))
+        # Each time a context occurs, some token follows: an end is never a context.
+        totals_of = level.where(F.col("n") >= LEAST).select(F.col("key").alias("context"), F.col("n").alias("total"))
+        rest = rows.groupBy("context").agg(F.sum("n").alias("again")).join(totals_of, "context")
+        rest = rest.select("context", "total", (F.col("total") - F.col("again") + WEIGHT).alias("rest"))
+        left = F.log(F.col("rest") / (F.col("total") + WEIGHT))
+        gain = F.log1p(F.col("n") / (F.col("rest") * F.exp("above")))
+        fits = rows.join(rest, "context").groupBy("context").agg(
+            F.first("rest").alias("rest"), F.first(left).alias("left"), (F.sum(F.col("n") * gain) + F.first("total") * F.first(left)).alias("fit"), F.count("*").alias("successors")
+        )
+        states = stored(fits.where("fit > successors").select("context", "rest", "left"))
         # What a state leaves to its suffix counts for every token after it, so it is part of the context's own weight.
-        states = stored(kept.select("context", (math.log(WEIGHT) - whole).alias("left")))
-        more = level.join(states.withColumnRenamed("context", "key"), "key", "left")
+        more = level.join(states.select(F.col("context").alias("key"), "left"), "key", "left")
         weights.append(more.select("key", "n", F.lit(length == 2).alias("known"), "chance", (F.col("value") + F.coalesce("left", F.lit(0.0))).alias("value")))
-        level = rows.join(states, "context", "left").select(
-            "key", "n",
-            F.when(F.col("left").isNull(), F.col("above")).otherwise(mixed + F.col("left") - math.log(WEIGHT)).alias("chance"),
-            F.when(F.col("left").isNull(), 0.0).otherwise(mixed - math.log(WEIGHT) - F.col("above")).alias("value"),
-        )
-    weights.append(level.withColumn("known", F.lit(not weights)).select("key", "n", "known", "chance", "value"))
-    table = weights[0]
+        if states.isEmpty():
+            break
+        value = F.coalesce(gain, F.lit(0.0))
+        level = stored(rows.join(states, "context", "left").select(
+            "key", "n", (F.col("above") + F.coalesce("left", F.lit(0.0)) + value).alias("chance"), value.alias("value")
+        ))
+    table = weights[0] if weights else level.select("key", "n", F.lit(True).alias("known"), "chance", "value")
     for more in weights[1:]:
         table = table.union(more.where("value != 0"))
     ten = F.lit(math.log(10))
     base = F.when(F.col("known"), F.col("chance") / ten).otherwise(0.0)
-    return SuffixTree(stored(table.select("key", "n", F.col("known").cast("long").alias("known"), base.alias("base"), (F.col("value") / ten).alias("model"))), n, distinct, depth)
+    return SuffixTree(stored(table.select("key", "n", F.col("known").cast("long").alias("known"), base.alias("base"), (F.col("value") / ten).alias("model"))), n, distinct, max(length - 2, 0))
 
 
 LOCAL = (
