@@ -5,7 +5,8 @@ a context of earlier words becomes a state if what follows it differs enough fro
 own shorter suffix, and the longest suffix that is a state gives the next token's distribution.
 
 All tokens of the training texts count, as contexts and as successors, so the tree grows with the
-corpus; contexts get longer until a length yields no state. It is a distributed table. What followed a
+corpus. Contexts get longer until a length yields no state, or up to a chosen number of words: copied
+passages would go on giving states for as long as they are. The tree is a distributed table. What followed a
 context only once is no evidence of a habit: such tokens leave their share to the context's suffix,
 so only what was seen twice is stored. A state mixes its counts with its suffix's distribution, so the
 log probability of a token is a sum: one weight for the token, and one for each longer run of
@@ -19,6 +20,7 @@ texts, every token is unknown and has probability 1. Columns besides the key and
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,12 +35,12 @@ from voyage.llm.texts import BASE, SPACED, annotated, give_back, mix, slices, te
 from voyage.sources.tables import read_table
 
 END = np.uint64(0x656E64)
-#: Runs with at least this share of all tokens are known to every task; there can't be more than 131,072 of a length.
-SHARE = 1 / 131_072
+#: Runs with at least this share of all tokens are known to every task; there can't be more than 524,288 of a length.
+SHARE = 1 / 524_288
 #: Contexts seen so often may become states.
 LEAST = 30
 #: A state's suffix counts like so many tokens in its distribution.
-WEIGHT = 30.0
+WEIGHT = 2.0
 HELD_BACK = 2_000_000  # distinct counts that a task gathers before it hands them on
 #: Bits of the maps that keep most runs without a weight from being shuffled.
 MAP_BITS = 1 << 27
@@ -79,24 +81,11 @@ def bits_of(keys: DataFrame) -> np.ndarray:
     return key_bits(keys, F.pmod("key", F.lit(MAP_BITS)) + 1, MAP_BITS)
 
 
-def counted(docs: DataFrame, length: int, contexts: np.ndarray | None = None, text: str = "text") -> DataFrame:
-    """How often each run of ``length`` tokens occurs: ``key`` and ``n``.
+def summed(docs: DataFrame, names: list[str], columns: Callable[[pa.Array], list[np.ndarray]], text: str) -> DataFrame:
+    """How often each row of what ``columns`` returns for a slice of texts comes up, as ``n`` beside ``names``.
 
-    Of longer runs than one token, those seen twice or more whose context is marked in ``contexts``
-    are returned, also with the keys of the run without its last token, ``context``, and without its
-    first, ``tail``. Every task adds up its own counts before they are shuffled.
+    Every task adds up its own rows before they are shuffled.
     """
-    names = ["key"] if length == 1 else ["context", "tail"]
-
-    def columns(column: pa.Array) -> list[np.ndarray]:
-        found, _ = token_runs(column, length)
-        keys, at = found[-1]
-        if length == 1:
-            return [keys]
-        shorter = np.zeros(len(found[0][0]), np.uint64)
-        shorter[found[-2][1]] = found[-2][0]
-        some = at[marked(contexts, shorter[at - 1])]
-        return [shorter[some - 1], shorter[some]]
 
     def run(batches):
         def batch():
@@ -116,8 +105,42 @@ def counted(docs: DataFrame, length: int, contexts: np.ndarray | None = None, te
         give_back()
 
     found = docs.select(text).mapInArrow(run, ", ".join(f"{name} long" for name in [*names, "n"]))
-    total = found.groupBy(*names).agg(F.sum("n").alias("n"))
-    return total if length == 1 else with_keys(total.where("n > 1"))
+    return found.groupBy(*names).agg(F.sum("n").alias("n"))
+
+
+def repeated(docs: DataFrame, length: int, contexts: np.ndarray, text: str = "text") -> DataFrame:
+    """The runs of ``length`` tokens seen twice or more whose context is marked in ``contexts``.
+
+    Returns their ``key`` and count ``n``, and the keys of the run without its last token,
+    ``context``, and without its first, ``tail``.
+    """
+
+    def columns(column: pa.Array) -> list[np.ndarray]:
+        found, _ = token_runs(column, length - 1)
+        keys, at = found[-1]
+        shorter = np.zeros(len(found[0][0]), np.uint64)
+        shorter[at] = keys
+        whole = np.zeros(len(shorter) + 1, bool)
+        whole[at] = True
+        # A run is two of the shorter ones, one token apart, within a text; an end closes a text.
+        some = at[whole[at + 1] & (found[0][0][at] != END)]
+        some = some[marked(contexts, shorter[some])]
+        return [shorter[some], shorter[some + 1]]
+
+    def bits(column: pa.Array) -> list[np.ndarray]:
+        return [key_of(*columns(column)) & np.uint64(MAP_BITS - 1)]
+
+    def sifted(column: pa.Array) -> list[np.ndarray]:
+        context, tail = columns(column)
+        again = marked(twice, key_of(context, tail))
+        return [context[again], tail[again]]
+
+    # Most pairs of words occur once. Their bits, a fraction of the size, tell which ones may occur again.
+    if length == 2:
+        seen = summed(docs, ["at"], bits, text).where("n > 1")
+        twice = key_bits(seen, F.col("at") + 1, MAP_BITS)
+    found = summed(docs, ["context", "tail"], sifted if length == 2 else columns, text)
+    return with_keys(found.where("n > 1"))
 
 
 def key_of(context: np.ndarray, tail: np.ndarray | None = None) -> np.ndarray:
@@ -159,24 +182,29 @@ class SuffixTree:
     def whole(self) -> int:
         return self.n + self.distinct + 1
 
+    def sums(self) -> dict[str, Column]:
+        """What a row of ``weights`` adds to a text: known tokens, log10 probabilities by counts alone and of the tree."""
+        base = F.col("known") * F.log10((F.col("n") + 1) / F.lit(float(self.whole)))
+        return {"known": F.col("known"), "base": base, "model": base + F.col("more")}
+
 
-def trained(docs: DataFrame, text: str = "text") -> SuffixTree:
-    """The tree of contexts that ``docs`` give.
+def trained(docs: DataFrame, text: str = "text", depth: int = 3) -> SuffixTree:
+    """The tree of contexts of up to ``depth`` words that ``docs`` give.
 
     A state gives a token seen n times after it, n > 1, the probability (n + r * p) / (total + WEIGHT);
     p is the token's probability after the suffix, and r is WEIGHT and the tokens seen once. All others
     get r * p / (total + WEIGHT). A context becomes a state if that makes what follows it likelier than
     its suffix does, by more than one nat for each different successor seen twice.
     """
-    counts = stored(counted(docs, 1, text=text))
+    counts = stored(summed(docs, ["key"], lambda column: [tokens(column)[0]], text))
     n, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     chance = F.log((F.col("n") + 1) / F.lit(float(n + distinct + 1)))
     # ``chance``: the run's last token after the others; ``value``: the run's weight.
-    level = counts.select("key", "n", chance.alias("chance"), chance.alias("value"))
+    level = counts.select("key", "n", chance.alias("chance"), F.lit(0.0).alias("value"))
     weights, length = [], 1
-    while n:
+    while n and length <= depth:
         length += 1
-        found = counted(docs, length, bits_of(level.where(F.col("n") >= LEAST)), text)
+        found = repeated(docs, length, bits_of(level.where(F.col("n") >= LEAST)), text)
         above = level.where("n > 1").select(F.col("key").alias("tail"), F.col("chance").alias("above"))
         rows = stored(found.join(above, "tail").select("key", "context", "n", "above"))
         # Each time a context occurs, some token follows: an end is never a context.
@@ -191,19 +219,21 @@ def trained(docs: DataFrame, text: str = "text") -> SuffixTree:
         states = stored(fits.where("fit > successors").select("context", "rest", "left"))
         # What a state leaves to its suffix counts for every token after it, so it is part of the context's own weight.
         more = level.join(states.select(F.col("context").alias("key"), "left"), "key", "left")
-        weights.append(more.select("key", "n", F.lit(length == 2).alias("known"), "chance", (F.col("value") + F.coalesce("left", F.lit(0.0))).alias("value")))
+        weights.append(more.select("key", "n", F.lit(int(length == 2)).alias("known"), (F.col("value") + F.coalesce("left", F.lit(0.0))).alias("value")))
         if states.isEmpty():
+            length -= 1  # runs of this length add nothing
             break
         value = F.coalesce(gain, F.lit(0.0))
         level = stored(rows.join(states, "context", "left").select(
             "key", "n", (F.col("above") + F.coalesce("left", F.lit(0.0)) + value).alias("chance"), value.alias("value")
         ))
-    table = weights[0] if weights else level.select("key", "n", F.lit(True).alias("known"), "chance", "value")
+    else:
+        # The longest runs; without any contexts, these are the tokens themselves.
+        weights.append(level.select("key", "n", F.lit(int(length == 1)).alias("known"), "value"))
+    table = weights[0]
     for more in weights[1:]:
         table = table.union(more.where("value != 0"))
-    ten = F.lit(math.log(10))
-    base = F.when(F.col("known"), F.col("chance") / ten).otherwise(0.0)
-    return SuffixTree(stored(table.select("key", "n", F.col("known").cast("long").alias("known"), base.alias("base"), (F.col("value") / ten).alias("model"))), n, distinct, max(length - 2, 0))
+    return SuffixTree(stored(table.select("key", "n", "known", (F.col("value") / F.lit(math.log(10))).alias("more"))), n, distinct, length - 1)
 
 
 LOCAL = (
@@ -218,7 +248,7 @@ def with_scores(docs: DataFrame, tree: SuffixTree, keep: list[str], text: str =
     ``base_score`` takes each token by its count alone, ``score`` is the model's.
     """
     often = F.col("n") >= tree.n * SHARE
-    frequent = tree.weights.where(often).orderBy("key").toPandas()
+    frequent = tree.weights.where(often).select("key", *(c.alias(name) for name, c in tree.sums().items())).orderBy("key").toPandas()
     hashes = frequent["key"].to_numpy(np.int64)
     sums = {name: frequent[name].to_numpy(kind) for name, kind in [("known", np.int64), ("base", float), ("model", float)]}
     others = tree.weights.where(~often)
@@ -241,15 +271,18 @@ def with_scores(docs: DataFrame, tree: SuffixTree, keep: list[str], text: str =
         ends = np.searchsorted(rare, begin).astype(np.int32)
         return out | {"rare": pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[rare].view(np.int64)))}
 
-    local = annotated(docs, score, LOCAL, "found", text, keep)
-    local = stored(local.select(F.monotonically_increasing_id().alias("row"), F.struct(*keep).alias("kept"), "found.*"))
-    rare = local.select("row", F.explode("rare").alias("key")).join(others, "key")
-    rest = rare.groupBy("row").agg(*(F.sum(name).alias(f"more_{name}") for name in sums))
-    known, base, model = (F.col(name) + F.coalesce(f"more_{name}", F.lit(0)) for name in sums)
-    unknown = (F.col("n_tokens") - known) * F.lit(math.log10(tree.whole))
-    return local.join(rest, "row", "left").select(
-        "kept.*",
-        "n_tokens",
+    local = annotated(docs, score, LOCAL, "found", text, keep).select(F.monotonically_increasing_id().alias("row"), F.struct(*keep).alias("kept"), "found.*")
+    # A row for each rare run, and before them one with what the task knows, whose key spreads over all partitions.
+    entries = F.posexplode(F.concat(F.array(F.xxhash64("row")), "rare")).alias("i", "key")
+    entries = local.select("row", F.struct("kept", "n_tokens", *sums).alias("own"), entries).withColumn("own", F.when(F.col("i") == 0, F.col("own")))
+    others = others.withColumnRenamed("key", "rare")
+    found = entries.join(others, (F.col("key") == F.col("rare")) & (F.col("i") > 0), "left").where("i = 0 or rare is not null")
+    found = found.groupBy("row").agg(F.first("own", ignorenulls=True).alias("own"), *(F.sum(c).alias(f"more_{name}") for name, c in tree.sums().items()))
+    known, base, model = (F.col("own")[name] + F.coalesce(f"more_{name}", F.lit(0)) for name in sums)
+    unknown = (F.col("own")["n_tokens"] - known) * F.lit(math.log10(tree.whole))
+    return found.select(
+        "own.kept.*",
+        "own.n_tokens",
         known.alias("n_known"),
         F.lit(tree.n).cast("long").alias("train_tokens"),
         (base - unknown).alias("base_score"),
