@@ -163,6 +163,20 @@ def balanced_area() -> Column:
     )
 
 
+def score_areas(scored: DataFrame, by: str) -> DataFrame:
+    """For each run of scored rows (``label``, ``probability``): ``n_test``, ``positives``, ``negatives``,
+    ``auc`` of the 0/1 prediction and ``auc_score`` of the probability."""
+    counts = materialize(score_counts(scored, [by], "probability", "label"))
+    exact = auc_from_counts(counts, [by], "probability").withColumnRenamed("auc", "auc_score")
+    hit, yes, no = F.col("probability") > 0.5, F.col("pos"), F.col("neg")
+    table = counts.groupBy(by).agg(
+        F.sum(F.when(hit, yes).otherwise(0)).alias("tp"), F.sum(F.when(hit, 0).otherwise(yes)).alias("fn"),
+        F.sum(F.when(hit, no).otherwise(0)).alias("fp"), F.sum(F.when(hit, 0).otherwise(no)).alias("tn"),
+    )
+    exact = exact.withColumn("n_test", F.col("positives") + F.col("negatives"))
+    return exact.join(table.select(by, balanced_area().alias("auc")), by)
+
+
 def series_summary(runs: DataFrame, by: Sequence[str], value: str, prefix: str = "") -> list[Column]:
     """Aggregations summarising a series of per-run values."""
     v = F.col(value)

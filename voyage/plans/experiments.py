@@ -206,7 +206,7 @@ def run_planned(
             "run int, run_id bigint, plan_id bigint, run_no int, status string, split_salt bigint, n_train bigint, "
             "terms array<struct<term:string,coefficient:double>>, definition string"
         ))
-        areas = score_areas(grouped_fit.score_together(rows, fits, "train"), "run")
+        areas = metrics.score_areas(grouped_fit.score_together(rows, fits, "train"), "run").drop("positives", "negatives")
         records = fitted.join(areas, "run", "left").fillna(0, ["n_test"])
         records.select(*[f.split()[0] for f in PLANNED_COLUMNS]).coalesce(1).write.mode("append").parquet(records_dir)
 
@@ -214,18 +214,6 @@ def run_planned(
     return config.read_or_empty(spark, records_dir, PLANNED_SCHEMA).join(F.broadcast(wanted), ["definition", "run_id"], "left_semi")
 
 
-def score_areas(scored: DataFrame, by: str) -> DataFrame:
-    """``n_test``, ``auc`` of the 0/1 prediction and ``auc_score`` of the probability for each run of scored rows."""
-    counts = config.materialize(metrics.score_counts(scored, [by], "probability", "label"))
-    exact = metrics.auc_from_counts(counts, [by], "probability").select(by, (F.col("positives") + F.col("negatives")).alias("n_test"), F.col("auc").alias("auc_score"))
-    hit, yes, no = F.col("probability") > 0.5, F.col("pos"), F.col("neg")
-    table = counts.groupBy(by).agg(
-        F.sum(F.when(hit, yes).otherwise(0)).alias("tp"), F.sum(F.when(hit, 0).otherwise(yes)).alias("fn"),
-        F.sum(F.when(hit, no).otherwise(0)).alias("fp"), F.sum(F.when(hit, 0).otherwise(no)).alias("tn"),
-    )
-    return exact.join(table.select(by, metrics.balanced_area().alias("auc")), by)
-
-
 def _planned_state(spark: SparkSession, root: str) -> str:
     people = table_path(root, "passengers")
     return config.job_dir(spark, "planned_experiments", people, config.input_version(spark, people))
@@ -270,6 +258,33 @@ def planned_run_coefficients(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame([(r["run_id"], t, c, f.n_train) for r, f in zip(runs, fits) for t, c in f.terms()], schema)
 
 
+def penalty_selection(spark: SparkSession, root: str, penalties: Sequence[float] = (0.0, 0.01, 0.1), folds: int = 3) -> DataFrame:
+    """Hold-out figures of the survival model for each penalty and fold, and which penalty has the least log-loss.
+
+    Folds are drawn from the passenger, so all rows of one share a fold. The model is refitted with
+    the chosen penalty on all rows and written as a table of terms.
+    """
+    spec = model.SURVIVAL_MODEL
+    fold = draw32("PassengerId", "fold") % folds
+    runs = [(p, k) for p in penalties for k in range(folds)]
+    # The last runs, one for each penalty, train on all rows.
+    sides = F.array(*[fold != k for _, k in runs], *[F.lit(True) for _ in penalties])
+    rows = config.materialize(_model_rows(spark, root, spec).withColumn("train", sides))
+    fits = grouped_fit.fit_together(rows, [spec] * (len(runs) + len(penalties)), "train", [*(p for p, _ in runs), *penalties])
+    scored = config.materialize(grouped_fit.score_together(rows, fits, "train"))
+    y, p = F.col("label"), F.col("probability")
+    loss = scored.groupBy("run").agg(F.avg(-F.when(y == 1, F.log(p)).otherwise(F.log(1 - p))).alias("log_loss"))
+    found = {r["run"]: r for r in metrics.score_areas(scored, "run").join(loss, "run").collect()}
+    means = [sum(found[i]["log_loss"] for i, run in enumerate(runs) if run[0] == p and i in found) for p in penalties]
+    best = means.index(min(means))
+    terms = fits[len(runs) + best].terms()
+    spark.createDataFrame(terms, "term string, coefficient double").coalesce(1).write.parquet(config.fresh_dir(spark, "penalty_selection"))
+    return spark.createDataFrame(
+        [(p, k, found[i]["n_test"], found[i]["auc_score"], found[i]["log_loss"], p == penalties[best]) for i, (p, k) in enumerate(runs) if i in found],
+        "penalty double, fold int, n_test bigint, auc_score double, log_loss double, chosen boolean",
+    )
+
+
 # --- experiments on generated rows -----------------------------------------------------
 
 def generated_rows(spark: SparkSession, root: str, seed: int) -> DataFrame:
@@ -337,7 +352,7 @@ def repeated_experiments(spark: SparkSession, root: str, runs: int = 30, seed: i
     train = F.transform(F.array(*told), lambda t: F.when(t["run"] == F.col("run"), draw32("PassengerId", t["salt"]) < cut))
     rows = config.materialize(spark.read.parquet(f"{base}/prepared").withColumn("train", train))
     fits = grouped_fit.fit_together(rows, [model.SURVIVAL_MODEL] * runs, "train")
-    areas = score_areas(grouped_fit.score_together(rows, fits, "train"), "run")
+    areas = metrics.score_areas(grouped_fit.score_together(rows, fits, "train"), "run")
     sizes = spark.createDataFrame([(i, i + 1, f.n_train) for i, f in enumerate(fits)], "run int, experiment int, n_train bigint")
     found = config.materialize(sizes.join(areas, "run", "left").select(
         "experiment", "n_train", F.coalesce("n_test", F.lit(0).cast("bigint")).alias("n_test"), "auc", "auc_score"

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voyage import config
-from voyage.operators import model, prepare
+from voyage.operators import grouped_fit, metrics, model, prepare
 from voyage.operators.drift import drift
+from voyage.operators.fill import filled, medians
 from voyage.operators.history import versions
 from voyage.operators.upsert import upsert_by_key
 from voyage.sources import exports as X
@@ -112,6 +113,59 @@ def manifest_history(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def refresh_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Survival of every passenger still without a label, after merging the exports and refitting the model.
+
+    Missing inputs are filled with the labelled rows' medians and more frequent sex, so every row is
+    used. The merged manifest, the model with its fill values and the predictions are written as tables.
+    """
+    spec = model.SURVIVAL_MODEL
+    sex = F.lower(F.trim("Sex"))
+    read = F.when(sex.isin("m", "male"), "male").when(sex.isin("f", "female"), "female")
+    people = config.materialize(manifest_upsert(spark, root).select("PassengerId", spec.label, *spec.numeric, read.alias("Sex")))
+    labelled = people.where(F.col(spec.label).isNotNull())
+    middle = medians(labelled, spec.numeric)
+    counts = {r["Sex"]: r["count"] for r in labelled.groupBy("Sex").count().collect()}
+    common = "male" if counts.get("male", 0) > counts.get("female", 0) else "female"
+    values = {f: common if f == "Sex" else middle.get(f, 0.0) for f in spec.features}
+
+    rows = filled(people, values, "filled")
+    train = config.materialize(rows.where(F.col(spec.label).isNotNull()).withColumn("train", F.array(F.lit(True))))
+    fit = grouped_fit.fit_together(train, [spec], "train")[0]
+    out = config.fresh_dir(spark, "refresh_predictions")
+    terms = [("coefficient", t, c, None) for t, c in fit.terms_against_rarest()] + [("fill", f, None, str(v)) for f, v in values.items()]
+    spark.createDataFrame(terms, "kind string, name string, coefficient double, value string").coalesce(1).write.parquet(f"{out}/model")
+    scored = rows.where(F.col(spec.label).isNull()).select("PassengerId", "filled", fit.probability().alias("probability"))
+    scored.withColumn("prediction", (F.col("probability") > 0.5).cast("double")).write.parquet(f"{out}/predictions")
+    return spark.read.parquet(f"{out}/predictions")
+
+
+def export_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """For each month of export records: the survival model fitted on all earlier ones, tested on the month's.
+
+    Every month is a run over the same table, and all are fitted together. Areas are null if the
+    earlier or the month's records lack one of the labels.
+    """
+    spec = model.SURVIVAL_MODEL
+    recs = X.records(X.classify_lines(_lines(spark, root)), extra=["received_at"])
+    usable = prepare.usable_for_model(prepare.drop_incomplete(recs, keep=["received_at"]))
+    month = F.trunc(F.col("received_at").cast("date"), "month")
+    rows = config.materialize(usable.select(month.alias("month"), spec.label, *spec.features))
+    sizes = {r["month"]: r["count"] for r in rows.groupBy("month").count().orderBy("month").collect()}
+    schema = "run int, month date, n_train bigint, n_test bigint, fitted boolean"
+    side = F.transform(F.array(*map(F.lit, sizes)), lambda m: F.when(F.col("month") < m, True).when(F.col("month") == m, False))
+    if not sizes:
+        return spark.createDataFrame([], "month date, n_train bigint, n_test bigint, auc double, auc_score double")
+    rows = config.materialize(rows.withColumn("train", side))
+    fits = grouped_fit.fit_together(rows, [spec] * len(sizes), "train")
+    told = [(i, m, f.n_train, n, f.fitted) for i, ((m, n), f) in enumerate(zip(sizes.items(), fits))]
+    areas = metrics.score_areas(grouped_fit.score_together(rows, fits, "train"), "run").drop("n_test")
+    known = F.col("fitted") & (F.col("positives") > 0) & (F.col("negatives") > 0)
+    return spark.createDataFrame(told, schema).join(areas, "run", "left").select(
+        "month", "n_train", "n_test", F.when(known, F.col("auc")).alias("auc"), F.when(known, F.col("auc_score")).alias("auc_score")
+    )
+
+
 def export_drift(spark: SparkSession, root: str) -> DataFrame:
     """Distance of each export file's model features from those of the manifest."""
     recs = config.materialize(X.records(X.classify_lines(_lines(spark, root))).select("source_file", *DRIFT_NUMBERS, "Sex"))
