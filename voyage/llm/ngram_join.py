@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from voyage.config import materialize
 from voyage.llm.components import components
-from voyage.llm.texts import SPACED, free_name, give_back, mix, slices, text_bytes, totals, words
+from voyage.llm.texts import SLICE_BYTES, SPACED, free_name, give_back, mix, slices, text_bytes, totals, words
 from voyage.sources.tables import read_table
 
 HASH_BITS = 52
@@ -194,17 +194,18 @@ def joined(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return root
 
 
-def similar(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 3, percent: int = 90) -> DataFrame:
+def similar(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 3, percent: int = 90, limit: int = SLICE_BYTES) -> DataFrame:
     """One row for each of ``docs``: ``key``, ``n_shingles`` and ``component_id``.
 
     Texts link if their sets of ``length``-word shingles have a Jaccard similarity of ``percent`` / 100 or
     more. ``component_id`` is the smallest key that links lead to; a text that links with none has its own.
+    A task cuts ``limit`` text bytes into shingles at a time.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     classes = Classes(percent)
 
     def sized(batches):
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", limit):
             sets = Sets(part.column("text"), length)
             node = pa.array(sets.nodes, mask=sets.n == 0)
             low, high = classes.span(sets.n)
@@ -217,7 +218,7 @@ def similar(docs: DataFrame, key: str = "doc_id", text: str = "text", length: in
 
     def keyed(batches):
         seen = np.zeros(0, np.int64)
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", limit):
             sets = Sets(part.column("text"), length)
             new = np.zeros(len(sets.n), bool)
             new[np.unique(sets.nodes, return_index=True)[1]] = True
@@ -237,7 +238,7 @@ def similar(docs: DataFrame, key: str = "doc_id", text: str = "text", length: in
     nodes = known.groupBy("node").agg(F.min("key").alias("key"))
     seated = known.select("node", "n", F.explode("seats").alias("seat")).distinct()
     members = materialize(blocks.join(seated, "seat").join(nodes, "node").select("node", "root", "key", "n"))
-    links = block_links(rows, members, length, percent)
+    links = block_links(rows, members, length, percent, limit)
     found = components(links)
 
     ids = nodes.join(found, "node", "left").select("node", "key", F.coalesce("root", "node").alias("root"))
@@ -277,7 +278,7 @@ def by_bit(rows: DataFrame, key: str, bits: np.ndarray, value: bool) -> DataFram
     return rows.withColumn(at, bit_of(key)).mapInArrow(run, rows.schema)
 
 
-def block_links(rows: DataFrame, members: DataFrame, length: int, percent: int) -> DataFrame:
+def block_links(rows: DataFrame, members: DataFrame, length: int, percent: int, limit: int) -> DataFrame:
     """Links ``a``, ``b`` that connect the sets of each block as far as they are similar.
 
     Only texts that stand for a set in a block are read again. A bitmap of fixed size tells most
@@ -303,7 +304,7 @@ def block_links(rows: DataFrame, members: DataFrame, length: int, percent: int)
             root = joined([hashes[k] for k in at], percent)
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[root])], names=["a", "b"])
 
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", limit):
             sets = Sets(part.column("text"), length)
             places = zip(*(part.column(c).to_pylist() for c in order), strict=True)
             own = sets.nodes == part.column("node").to_numpy()  # else another text of the same key
@@ -333,7 +334,7 @@ def first_of_each(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFr
     """
     key = free_name(docs, "key")
     marked = docs.withColumn(key, F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text")))
-    groups = similar(marked, key, length=length, percent=percent).where("n_shingles > 0")
+    groups = similar(marked, key, length=length, percent=percent, limit=SLICE_BYTES // 4).where("n_shingles > 0")
     first = F.col(key) == F.col("component_id")
     found = materialize(groups.groupBy(key, first.alias("first")).agg(F.count("*").alias("n")).where("not first or n > 1"))
 

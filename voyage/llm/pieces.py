@@ -117,6 +117,11 @@ def codec(model: bytes) -> Codec:
     return _CODECS[model]
 
 
+def forget() -> None:
+    """Drop the codecs of this process."""
+    _CODECS.clear()
+
+
 def encoded(docs: DataFrame, model: bytes, name: str, text: str = "text") -> DataFrame:
     """``docs`` with the struct column ``name``, which holds ``ids``: the token ids of the whole text."""
 
@@ -127,7 +132,8 @@ def encoded(docs: DataFrame, model: bytes, name: str, text: str = "text") -> Dat
         ids = np.fromstring(",".join(filter(None, written)), np.int32, sep=",")
         return {"ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))}
 
-    return annotated(docs, compute, IDS, name, text, limit=SLICE_BYTES)
+    # The task's process lives on; later jobs need its memory more than the table of segments.
+    return annotated(docs, compute, IDS, name, text, limit=SLICE_BYTES, done=forget)
 
 
 def decoded(rows: DataFrame, model: bytes, ids: str, name: str) -> DataFrame:

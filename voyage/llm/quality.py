@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from voyage.llm.texts import SPACED, annotated, free_name, text_bytes, totals, words
+from voyage.llm.texts import SLICE_BYTES, SPACED, annotated, free_name, text_bytes, totals, words
 from voyage.sources.tables import read_table
 
 KINDS = ("lower", "upper", "digit", "high", "space", "line", "stop", "mark", "symbol")
@@ -114,7 +114,7 @@ def held_out(key: str) -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string")) % 3 == 1, F.lit(False))
 
 
-def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "quality", text: str = "text") -> Discriminant:
+def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "quality", text: str = "text", limit: int = SLICE_BYTES) -> Discriminant:
     """Fit on all labelled rows of ``docs`` that ``held_out`` doesn't keep back.
 
     Texts stay where they are; only their statistics are joined with the labels. The driver gets
@@ -123,7 +123,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "q
     d = len(FEATURES)
     fields = T.StructType().add("x", T.ArrayType(T.DoubleType()))
     rows = docs.where(~held_out(key)).select(F.col(key).alias("key"), F.col(text).alias("text"))
-    found = annotated(rows, lambda column: {"x": list(statistics(column))}, fields, "found", keep=["key"])
+    found = annotated(rows, lambda column: {"x": list(statistics(column))}, fields, "found", keep=["key"], limit=limit)
     marks = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).distinct()
 
     def moments(batches):
@@ -144,9 +144,9 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "q
     return fitted(total[:, 0], total[:, 1 : 1 + d], total[:, 1 + d :].reshape(2, d, d))
 
 
-def scored(docs: DataFrame, model: Discriminant, name: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """``docs`` with the struct column ``name``, which holds ``score``."""
-    return annotated(docs, lambda column: {"score": model.score(statistics(column))}, T.StructType().add("score", "double"), name, text, keep)
+def scored(docs: DataFrame, model: Discriminant, name: str, text: str = "text", keep: list[str] | None = None, limit: int = SLICE_BYTES) -> DataFrame:
+    """``docs`` with the struct column ``name``, which holds ``score``. A task works on ``limit`` text bytes at a time."""
+    return annotated(docs, lambda column: {"score": model.score(statistics(column))}, T.StructType().add("score", "double"), name, text, keep, limit)
 
 
 def score_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -158,7 +158,10 @@ def score_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def good_only(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose predicted label is 1, with their columns as they were."""
+    """The rows of ``docs`` whose predicted label is 1, with their columns as they were.
+
+    All columns pass through the tasks, so these take smaller slices of texts.
+    """
     name = free_name(docs)
-    rows = scored(docs, fit(docs, labels), name)
+    rows = scored(docs, fit(docs, labels, limit=SLICE_BYTES // 4), name, limit=SLICE_BYTES // 4)
     return rows.where(rows[name]["score"] >= 0.5).drop(name)

@@ -158,11 +158,12 @@ def as_array(values: object, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, type=kind)
 
 
-def annotated(docs: DataFrame, compute: Compute, fields: T.StructType, name: str, text: str = "text", keep: Sequence[str] | None = None, limit: int = SLICE_BYTES) -> DataFrame:
+def annotated(docs: DataFrame, compute: Compute, fields: T.StructType, name: str, text: str = "text", keep: Sequence[str] | None = None, limit: int = SLICE_BYTES, done: Callable[[], None] | None = None) -> DataFrame:
     """``docs`` with a struct column ``name`` of what ``compute`` returns for a slice of texts.
 
     ``compute`` gets the text column of a slice and returns an array for each of ``fields``.
-    ``keep`` names the columns to return besides (all by default), ``limit`` bounds the bytes of a slice. No row moves between tasks.
+    ``keep`` names the columns to return besides (all by default), ``limit`` bounds the bytes of a slice.
+    ``done`` is called at the end of each task. No row moves between tasks.
     """
     keep = docs.columns if keep is None else list(keep)
     kinds = {f.name: to_arrow_type(f.dataType) for f in fields}
@@ -172,6 +173,8 @@ def annotated(docs: DataFrame, compute: Compute, fields: T.StructType, name: str
             made = compute(part.column(text))
             found = pa.StructArray.from_arrays([as_array(made[k], kind) for k, kind in kinds.items()], names=list(kinds))
             yield pa.RecordBatch.from_arrays([*(part.column(c) for c in keep), found], names=[*keep, name])
+        if done:
+            done()
         give_back()
 
     schema = T.StructType([*(docs.schema[c] for c in keep), T.StructField(name, fields)])
