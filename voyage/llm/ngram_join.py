@@ -126,8 +126,11 @@ class Tree:
             self.least.append(np.minimum.reduceat(self.least[-1], cut))
             self.most.append(np.maximum.reduceat(self.most[-1], cut))
 
-    def pairs(self, percent: int, chunk: int = 100_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of points whose overlap may reach the threshold, a bounded number at a time."""
+    def pairs(self, percent: int, chunk: int = 8_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of points whose overlap may reach the threshold.
+
+        At most ``chunk`` pairs of nodes are opened at a time; each gives up to ``fan`` squared new ones.
+        """
         waiting = [(len(self.high) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
         while waiting:
             level, a, b = waiting.pop()
