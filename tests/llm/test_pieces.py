@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -60,3 +61,11 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert pieces.with_token_ids(docs, MODEL).count() == 0
     assert token_counts.token_counts(docs, MODEL, "found").count() == 0
+
+
+def test_long_run_without_a_cut_is_counted_in_near_linear_time():
+    """100,000 characters that no cut divides."""
+    text = "漢字かな交じり文を書く" * 9_000
+    begun = time.monotonic()
+    assert token_counts.ranks(MODEL).of_texts([text]) == [len(library_ids(text))]
+    assert time.monotonic() - begun < 15

@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 import string
+import time
+
+import pyarrow as pa
 
 from voyage.llm import secrets
 
@@ -78,3 +81,23 @@ def test_redacted(spark):
     df = spark.createDataFrame([("a password=abcdefghijkl b",), (None,), ("é",), ("",)], "text string")
     assert [r["text"] for r in secrets.redacted(df).collect()] == ["a [secret] b", None, "é", ""]
     assert secrets.redacted(df.limit(0)).collect() == []
+
+
+def test_long_text_with_many_secrets_equals_the_plain_rules():
+    """20,000 made-up hashes in one text: each candidate is compared with the pattern spans in one look."""
+    rng = random.Random(8)
+    text = " ".join("".join(rng.choices("0123456789abcdef", k=32)) + " " + "".join(rng.choices(string.ascii_letters, k=14)) for _ in range(20_000))
+    begun = time.monotonic()
+    spans = secrets.candidates(pa.array([text]))[0]
+    assert time.monotonic() - begun < 10
+    assert [("hex", b, e) for b, k, e, _ in spans if k == 2] == expected(text)
+    assert sum(k == 3 for _, k, _, _ in spans) == 20_000
+
+
+def test_long_strings_are_learned_too(spark):
+    """A made-up token of 3,000 characters is in the sample; one beyond the sample's size is passed over."""
+    rng = random.Random(9)
+    rows = [(f"token={''.join(rng.choices(string.ascii_letters, k=n))} counterproductiveness",) for n in (3000, 40, 60_000)]
+    df = spark.createDataFrame(rows, "text string")
+    assert secrets.learned(df, characters=10_000).secret.states[0].visits >= 2
+    assert secrets.learned(df, characters=100).secret.states[0].visits >= 1

@@ -44,3 +44,22 @@ def test_shards_span_narrow_ranges(spark):
 def test_empty_table(spark):
     df = spark.createDataFrame([], "id long, x double")
     assert shards.curve_shards(df, ["x"], "id", 8).collect() == []
+
+
+def test_strings_are_ordered_by_their_full_value(spark):
+    """Made-up sources that differ only behind a long common prefix get cells of their own, in order; nulls come lowest."""
+    names = [f"common_crawl_part_{c}" for c in "abcd"]
+    df = spark.createDataFrame([(i, [*names, None][i % 5]) for i in range(500)], "id long, source string")
+    cells = shards.quantised(df, ["source"], 4, ["cell"]).select("source", "cell").distinct().collect()
+    found = {r["source"]: r["cell"] for r in cells}
+    assert len(cells) == 5 and found[names[0]] == found[None] == 0
+    assert [found[n] for n in names] == sorted({found[n] for n in names})
+
+
+def test_cuts_of_strings_equal_sorted_places(spark):
+    """Against a plain sort, with one value that holds half of all rows."""
+    values = ["même"] * 500 + [f"v{i * 7919 % 500:03d}" for i in range(500)]
+    df = spark.createDataFrame([(v,) for v in values], "x string").repartition(7)
+    shares = [i / 16 for i in range(1, 16)]
+    ordered = sorted(values, key=str.encode)
+    assert shards.text_cuts(df, "x", shares) == [ordered[-int(-s * 1000 // 1) - 1] for s in shares]

@@ -68,5 +68,14 @@ def test_cover_tree_covers_and_keeps_all_points():
 def test_distant_vectors_have_no_links():
     x = np.random.default_rng(2).normal(size=(4000, 64))
     x /= np.linalg.norm(x, axis=1)[:, None]
-    _, n, _ = counted([(i, True, True, v) for i, v in enumerate(x)], True, 0.98)
+    _, n, _ = counted([(i, True, True, v, 1) for i, v in enumerate(x)], True, 0.98)
     assert n.sum() == 0
+
+
+def test_many_copies_are_compared_once(spark, monkeypatch):
+    """3,000 equal vectors beside one near and one distant vector; labels of a type of their own."""
+    monkeypatch.setattr(vector_groups, "SLICE_ROWS", 50)
+    rows = [(i, [1.0, 0.0]) for i in range(3000)] + [(3000, [1.0, 0.05]), (3001, [0.0, 1.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>").selectExpr("*", "cast(1 as smallint) as label")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_groups(df).collect()}
+    assert {found[i] for i in range(3001)} == {(3000, 0)} and found[3001] == (0, 3001)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +73,7 @@ class Codec:
         self.names = {i: piece for piece, i in self.vocabulary.ids.items()}
         self.byte_of = {i: b for b, i in self.vocabulary.bytes.items()}
         self.written: dict[str, str] = {}  # the ids of each segment, with commas between
+        self.known: dict[str, list[int]] = {}  # the same as numbers
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids, with the space that encoding puts before it."""
@@ -84,9 +86,9 @@ class Codec:
         return out.decode(errors="replace")
 
     def learn(self, segments: set[str]) -> None:
-        """Encode segments not seen so far, read them back, and compare their ids with the library's."""
+        """Encode segments not seen so far and compare their ids with the library's."""
         if len(self.written) > KEPT_SEGMENTS:
-            self.written = {}
+            self.written, self.known = {}, {}
         new = [s for s in segments if s not in self.written]
         spelled, scores = self.vocabulary.spelled, self.vocabulary.scores
         # The library puts a space before each text. Segments that begin otherwise follow a line feed.
@@ -96,9 +98,8 @@ class Codec:
             ids = [i for symbol in merged(s, scores) for i in spelled(symbol)]
             if s != SPACE and theirs != (ids if s[0] == SPACE else lead + ids):
                 raise ValueError(f"ids differ from the library's for {s[:80]!r}")
-            if self.decode(ids) != s.replace(SPACE, " "):
-                raise ValueError(f"ids don't read back to {s[:80]!r}")
             self.written[s] = ",".join(map(str, ids))
+            self.known[s] = ids
 
     def segments(self, texts: list[str | None]) -> list[list[str]]:
         """The segments of each text, all of them learned."""
@@ -148,7 +149,7 @@ def decoded(rows: DataFrame, model: bytes, ids: str, name: str) -> DataFrame:
 
 
 def digests(docs: DataFrame, model: bytes, name: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """``docs`` with the struct column ``name``: token count, digest of the ids, digest of the text decoded from them.
+    """``docs`` with the struct column ``name``: token count, digest of the ids, digest of the text that the library decodes from them.
 
     Ids are written in decimal with commas between; digests are SHA-256 in lowercase hex.
     """
@@ -157,14 +158,13 @@ def digests(docs: DataFrame, model: bytes, name: str, text: str = "text", keep:
         return hashlib.sha256(s.encode()).hexdigest()
 
     def compute(column: pa.Array) -> dict[str, object]:
-        own, counts, ids, texts = codec(model), [], [], []
+        own, counts, written, texts = codec(model), [], [], []
         for cut in own.segments(column.to_pylist()):
-            written = ",".join(map(own.written.__getitem__, cut))
-            counts.append(written.count(",") + 1 if written else 0)
-            ids.append(digest(written))
-            # Every segment's ids were found to read back to the segment.
-            texts.append(digest("".join(cut).replace(SPACE, " ")[1:]))
-        return {"n_tokens": counts, "ids_sha256": ids, "decoded_sha256": texts}
+            ids = list(chain.from_iterable(map(own.known.__getitem__, cut)))
+            counts.append(len(ids))
+            written.append(digest(",".join(map(own.written.__getitem__, cut))))
+            texts.append(digest(own.vocabulary.library.decode(ids) if ids else ""))
+        return {"n_tokens": counts, "ids_sha256": written, "decoded_sha256": texts}
 
     return annotated(docs, compute, DIGESTS, name, text, keep, SLICE_BYTES)
 

@@ -15,9 +15,11 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from voyage.config import materialize
 from voyage.llm.texts import annotated, free_name, runs, text_bytes
 from voyage.sources.tables import read_table
 
@@ -181,34 +184,45 @@ def candidates(column: pa.Array) -> list[list[tuple[int, int, int, str]]]:
     low = points[begin[long]] - points[at[of]]
     high = points[end[long]] - points[at[of]]
     format_ = KINDS.index("format")
-    base = [list(spans) for spans in out]
+    # Pattern matches in order of their beginnings, with the furthest end so far: one look tells whether a string meets any.
+    starts = [[x[0] for x in spans] for spans in out]
+    reach = [list(accumulate((x[2] for x in spans), max)) for spans in out]
     for i, b, e in zip(of.tolist(), low.tolist(), high.tolist(), strict=True):
-        if all(e <= x[0] or b >= x[2] for x in base[i]):
+        before = bisect_left(starts[i], e)
+        if not before or reach[i][before - 1] <= b:
             out[i].append((b, format_, e, texts[i][b:e]))
     return out
 
 
-def learned(docs: DataFrame, text: str = "text", sample: int = 2000, longest: int = 200) -> Formats | None:
+def learned(docs: DataFrame, text: str = "text", sample: int = 2000, characters: int = 200_000) -> Formats | None:
     """Automata from the credentials that patterns find in ``docs`` and from other strings.
 
-    ``sample`` bounds the distinct strings of each sort, ``longest`` their length: the driver learns
-    from these alone, chosen by hash from the whole corpus.
+    The driver learns from a sample alone, chosen by hash from the whole corpus: of each sort, up to
+    ``sample`` distinct strings that have up to ``characters`` characters together. A string of any length may
+    be among them; one that no longer fits is passed over.
     """
 
     def compute(column: pa.Array) -> dict[str, object]:
         rows = []
         for spans in candidates(column):
             values = {(k != 3, PATTERNS["assign"].sub(r"\1", v) if k == 0 else v) for _, k, _, v in spans}
-            rows.append([{"secret": s, "value": v} for s, v in sorted(values) if len(v) <= longest])
+            rows.append([{"secret": s, "value": v} for s, v in sorted(values)])
         return {"values": rows}
 
     fields = T.StructType().add("values", T.ArrayType(T.StructType().add("secret", "boolean").add("value", "string")))
     found = annotated(docs.select(F.col(text).alias("text")), compute, fields, "found", keep=[])
-    values = found.select(F.explode("found.values").alias("v")).select("v.*").distinct()
+    values = found.select(F.explode("found.values").alias("v")).select("v.*", F.xxhash64("v.value").alias("id"))
+    values = materialize(values.distinct())
     strings = {}
     for secret in (True, False):
-        chosen = values.where(F.col("secret") == secret).orderBy(F.xxhash64("value"), "value").limit(sample).collect()
-        strings[secret] = [r["value"].translate(CLASSES) for r in chosen]
+        sort = values.where(F.col("secret") == secret)
+        left, chosen = characters, []
+        for r in sort.select("id", F.length("value").alias("n")).orderBy("id", "n").limit(sample).collect():
+            if r["n"] <= left:
+                left -= r["n"]
+                chosen.append(r["id"])
+        fitting = sort.where(F.col("id").isin(chosen) & (F.length("value") <= characters)).orderBy("id", "value")
+        strings[secret] = [r["value"].translate(CLASSES) for r in fitting.collect()]
     return Formats(Automaton(strings[True]), Automaton(strings[False])) if all(strings.values()) else None
 
 
@@ -263,4 +277,4 @@ def scan_documents(spark: SparkSession, root: str) -> DataFrame:
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     base = F.filter(spans, lambda x: x["kind"] != "format")
     rows = with_secrets(docs, learned(docs), "found", keep=["doc_id"])
-    return rows.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(spans).alias("spans"))
+    return rows.select("doc_id", *counts[:-1], F.sha2(written(base), 256).alias("base_sha256"), written(spans).alias("spans"), counts[-1])

@@ -25,13 +25,20 @@ from voyage.sources.tables import read_table
 DIMENSIONS = ("lang", "source", "n_chars")
 
 
-def as_number(rows: DataFrame, column: str) -> Column:
-    """A number in the order of the column; of a string, its first six bytes count."""
-    value = F.col(column)
-    if not isinstance(rows.schema[column].dataType, T.StringType):
-        return value.cast("double")
-    head = F.rpad(F.hex(F.substring(F.encode(value, "UTF-8"), 1, 6)), 12, "0")
-    return F.conv(head, 16, 10).cast("double")
+def text_cuts(rows: DataFrame, column: str, shares: Sequence[float]) -> list[str]:
+    """The strings up to which each of ``shares`` of the column's values lies, compared in full.
+
+    Distinct values are counted first, then sorted in ranges; a row for each range gives what comes before it.
+    """
+    values = rows.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+    values = materialize(values.repartitionByRange("value").withColumn("part", F.spark_partition_id()))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = values.groupBy("part").agg(F.sum("n").alias("size"))
+    sizes = sizes.select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"), F.sum("size").over(Window.partitionBy()).alias("total"))
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    placed = values.join(F.broadcast(sizes), "part").select("value", (upto / F.col("total")).alias("upto"))
+    cuts = placed.agg(*[F.min(F.when(F.col("upto") >= share, F.col("value"))) for share in shares]).first()
+    return [cut for cut in cuts if cut is not None]
 
 
 def curve_index(rows: DataFrame, cells: Sequence[str], bits: int, name: str) -> DataFrame:
@@ -69,11 +76,16 @@ def curve_index(rows: DataFrame, cells: Sequence[str], bits: int, name: str) ->
 def quantised(rows: DataFrame, dimensions: Sequence[str], bits: int, names: Sequence[str]) -> DataFrame:
     """``rows`` with a cell number from 0 to ``2**bits - 1`` for each dimension, cut at its quantiles."""
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    values = {d: as_number(rows, d) for d in dimensions}
-    cuts = rows.agg(*[F.percentile_approx(v, shares, 10_000) for v in values.values()]).first()
+    texts = [d for d in dimensions if isinstance(rows.schema[d].dataType, T.StringType)]
+    values = {d: F.col(d) if d in texts else F.col(d).cast("double") for d in dimensions}
+    cuts = {d: text_cuts(rows, d, shares) for d in texts}
+    numbers = [d for d in dimensions if d not in texts]
+    if numbers:
+        found = rows.agg(*[F.percentile_approx(values[d], shares, 10_000) for d in numbers]).first()
+        cuts |= {d: at or [] for d, at in zip(numbers, found, strict=True)}
     cells = {}
-    for name, value, at in zip(names, values.values(), cuts, strict=True):
-        above = [F.when(value > cut, 1).otherwise(0) for cut in sorted(at or [])]
+    for name, (dimension, value) in zip(names, values.items(), strict=True):
+        above = [F.when(value > cut, 1).otherwise(0) for cut in cuts[dimension]]
         cells[name] = sum(above, F.lit(0))
     return rows.withColumns(cells)
 

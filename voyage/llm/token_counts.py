@@ -3,8 +3,8 @@
 The distinct pre-tokens of a slice of texts are held as ragged arrays: a matrix for each length, one
 row a pre-token. In each round every row finds its lowest-rank adjacent pair (the leftmost among
 equals), all rows merge theirs at once and so move on to the matrix that is one symbol narrower;
-rows without a mergeable pair are done and their width is their count. Long pre-tokens are merged
-one by one, with all places of the lowest-rank pair in one step where that can't change the result.
+rows without a mergeable pair are done and their width is their count. A pre-token of more than 64
+characters would take a round for each merge; an agenda of its pairs counts it in near-linear time.
 
 Null texts count as empty: no bytes, no tokens. Repeated rows and extra columns of any name are fine.
 """
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from voyage.llm.pieces import merged
 from voyage.llm.texts import annotated
 from voyage.llm.vocabulary import model_bytes, vocabulary
 from voyage.sources.tables import read_table
@@ -48,11 +49,6 @@ class Ranks:
         self.width = len(names) + 1
         self.keys, ranks, self.into = (np.array(x) for x in zip(*pairs, strict=True))
         self.ranks = ranks.astype(np.int32)
-        # The best rank of any pair that holds a symbol: merging all its places at once is safe if later than its own.
-        best = np.full(self.width, NEVER, np.int32)
-        np.minimum.at(best, self.keys // self.width, self.ranks)
-        np.minimum.at(best, self.keys % self.width, self.ranks)
-        self.safe = best[self.into] > self.ranks
         self.counts: dict[str, int] = {}
 
     def look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,7 +85,7 @@ class Ranks:
             rows, held = rows[going], self.narrower(fresh[going], ranks[going], best[going])
         for length in (n for n in by_length if n > LONG):
             for i in by_length[length]:
-                out[i] = self.count_long(np.array([codes(c, 0) for c in words[i]], np.int32))
+                out[i] = len(merged(words[i], self.vocabulary.scores))
         known = self.vocabulary.ids
         return [int(n) + (0 if all(c in known for c in word) else self.extra(word)) for n, word in zip(out, words, strict=True)]
 
@@ -111,27 +107,6 @@ class Ranks:
             ranks[row[some], i[some]] = self.look_up(symbols[row[some], i[some]], symbols[row[some], i[some] + 1])[0]
         return symbols, ranks
 
-    def count_long(self, symbols: np.ndarray) -> int:
-        """The same for one long pre-token."""
-        while len(symbols) > 1:
-            ranks, at = self.look_up(symbols[:-1], symbols[1:])
-            low = ranks.min()
-            if low == NEVER:
-                break
-            places = np.flatnonzero(ranks == low)
-            same = len(np.unique(at[places])) == 1
-            if same and self.safe[at[places[0]]]:
-                # Of places that overlap in a row, every second one merges, from the left.
-                new = np.concatenate([[True], np.diff(places) > 1])
-                first = places[np.flatnonzero(new)][np.cumsum(new) - 1]
-                places = places[(places - first) % 2 == 0]
-            else:
-                places = places[:1]
-            symbols = symbols.copy()
-            symbols[places] = self.into[at[places]]
-            symbols = np.delete(symbols, places + 1)
-        return len(symbols)
-
     def of_texts(self, texts: list[str | None]) -> list[int]:
         """The number of tokens of each whole text."""
         cut = [self.vocabulary.segments(t or "") for t in texts]

@@ -8,7 +8,8 @@ nodes that are too far apart for their covering radii are left out, pairs that l
 threshold as a whole are linked as a whole, and the rest is opened further, down to single vectors.
 
 Vectors that are null, zero or hold null or non-finite components, and those without a label, link
-with nothing. Repeated rows are vectors of their own and link with each other.
+with nothing. Repeated rows are vectors of their own and link with each other; equal vectors are
+compared with others only once.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from voyage.config import materialize
 from voyage.llm.components import components
@@ -124,10 +126,17 @@ def near_groups(vectors: DataFrame, cosine: float = 0.98, key: str = "vec_id", v
     ``n_links`` counts the other vectors of the same label with a cosine of at least ``cosine``,
     ``component_id`` is the smallest key that links lead to, and ``kept`` tells whether it is the row's own.
     """
-    rows = vectors.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(label).alias("label"), F.col(vector).alias("vector"))
+    codes = [F.xxhash64(vector).alias("code"), F.xxhash64(F.lit(1), vector).alias("code2")]
+    rows = vectors.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(label).alias("label"), F.col(vector).alias("vector"), *codes)
     rows = materialize(rows)
     reach = float(np.sqrt(2 - 2 * cosine))
-    usable = rows.where("label is not null and vector is not null")
+    finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
+    usable = rows.where(F.col("label").isNotNull() & finite)
+
+    # Equal vectors of a label, known by 128 bits of hashes, go on as one row that counts for all of them.
+    same = ["label", "code", "code2"]
+    copies = materialize(usable.groupBy(*same).agg(F.min("row").alias("first"), F.count("*").alias("copies")))
+    usable = usable.join(copies.select(F.col("first").alias("row"), "copies"), "row")
 
     # A label gets a pivot for every SLICE_ROWS vectors, as far as the fixed number of pivots goes.
     sizes = usable.groupBy("label").agg(F.count("*").alias("n")).where(F.col("n") > SLICE_ROWS)
@@ -141,48 +150,49 @@ def near_groups(vectors: DataFrame, cosine: float = 0.98, key: str = "vec_id", v
         """Each vector once in the cell of its nearest pivot, and as a guest in earlier cells within reach."""
         for batch in batches:
             out = []
-            for r, name, x in zip(batch.column("row").to_pylist(), batch.column("label").to_pylist(), unit(batch.column("vector")), strict=True):
+            for r, name, n, x in zip(*(batch.column(c).to_pylist() for c in ("row", "label", "copies")), unit(batch.column("vector")), strict=True):
                 if x is None:
                     continue
                 apart = np.sqrt(((pivots[name] - x) ** 2).sum(axis=1)) if name in pivots else np.zeros(1)
                 home = int(apart.argmin())
                 guest = np.flatnonzero(apart[:home] <= apart[home] + 2 * reach + SLACK)
-                out += [(r, name, cell, cell == home, x) for cell in [home, *guest.tolist()]]
-            columns = list(zip(*out, strict=True)) or [[]] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["row", "label", "cell", "home", "vector"])
+                out += [(r, name, n, cell, cell == home, x) for cell in [home, *guest.tolist()]]
+            columns = list(zip(*out, strict=True)) or [[]] * 6
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["row", "label", "copies", "cell", "home", "vector"])
 
-    name = rows.schema["label"].dataType.simpleString()
-    kinds = [pa.int64(), {"int": pa.int32(), "bigint": pa.int64(), "string": pa.string()}[name], pa.int32(), pa.bool_(), pa.list_(pa.float64())]
-    cells = usable.select("row", "label", "vector").mapInArrow(placed, f"row long, label {name}, cell int, home boolean, vector array<double>")
+    kind = rows.schema["label"].dataType
+    kinds = [pa.int64(), to_arrow_type(kind), pa.int64(), pa.int32(), pa.bool_(), pa.list_(pa.float64())]
+    cells = usable.select("row", "label", "copies", "vector").mapInArrow(placed, f"row long, label {kind.simpleString()}, copies long, cell int, home boolean, vector array<double>")
     cells = materialize(cells)
     parts = cells.groupBy("label", "cell").agg(F.ceil(F.count("*") / (2 * SLICE_ROWS)).cast("int").alias("parts"))
     own = F.pmod(F.hash("row"), F.col("parts"))
     others = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda j: F.struct(F.least(own, j).alias("i"), F.greatest(own, j).alias("j")))
-    dealt = cells.join(parts, ["label", "cell"]).select("label", "cell", "row", "home", "vector", own.alias("own"), F.explode(others).alias("part"))
+    dealt = cells.join(parts, ["label", "cell"]).select("label", "cell", "row", "copies", "home", "vector", own.alias("own"), F.explode(others).alias("part"))
     order = ["label", "cell", "i", "j"]
-    dealt = dealt.select("label", "cell", "part.i", "part.j", "own", "home", "row", "vector").repartition(*order).sortWithinPartitions(*order)
+    dealt = dealt.select("label", "cell", "part.i", "part.j", "own", "home", "row", "copies", "vector").repartition(*order).sortWithinPartitions(*order)
 
     def link(batches):
         now, held = None, []
 
         def done():
-            if len(held) > 1:
+            if len(held) > 1 or (held and held[0][4] > 1):
                 ids, n, root = counted(held, now[2] == now[3], cosine)
                 yield pa.RecordBatch.from_arrays([pa.array(ids[n > 0]), pa.array(n[n > 0]), pa.array(ids[root][n > 0])], names=["row", "n", "root"])
 
         for batch in batches:
             places = zip(*(batch.column(c).to_pylist() for c in order), strict=True)
-            rest = zip(*(batch.column(c).to_pylist() for c in ("row", "home", "own")), batch.column("vector"), strict=True)
-            for place, (r, home, part, x) in zip(places, rest, strict=True):
+            rest = zip(*(batch.column(c).to_pylist() for c in ("row", "home", "own", "copies")), batch.column("vector"), strict=True)
+            for place, (r, home, part, n, x) in zip(places, rest, strict=True):
                 if place != now:
                     yield from done()
                     now, held = place, []
-                held.append((r, home, part == place[2], x.values.to_numpy()))
+                held.append((r, home, part == place[2], x.values.to_numpy(), n))
         yield from done()
 
     links = materialize(dealt.mapInArrow(link, "row long, n long, root long"))
     found = components(links.select(F.col("row").alias("a"), F.col("root").alias("b")))
-    result = rows.select("row", "key").join(links.groupBy("row").agg(F.sum("n").alias("n")), "row", "left")
+    firsts = rows.select("key", "row", *same).join(copies, same, "left").select("key", F.coalesce("first", "row").alias("row"))
+    result = firsts.join(links.groupBy("row").agg(F.sum("n").alias("n")), "row", "left")
     result = result.join(found.withColumnRenamed("node", "row"), "row", "left").withColumn("root", F.coalesce("root", "row"))
     least = result.groupBy("root").agg(F.min("key").alias("least"))
     return result.join(least, "root").select(
@@ -193,12 +203,15 @@ def near_groups(vectors: DataFrame, cosine: float = 0.98, key: str = "vec_id", v
 def counted(held: list[tuple], same: bool, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row ids of a task's vectors, how many links each has there, and the first row that they lead to.
 
+    Each of ``held`` has its row id, whether it is at home, whether it is of the first slice, the vector and
+    for how many equal ones it stands.
     Links count here if one of the two vectors at least is at home, and, with two slices, if they are
     of different ones.
     """
     ids = np.array([h[0] for h in held])
     home, early = np.array([h[1] for h in held]), np.array([h[2] for h in held])
     points = np.array([h[3] for h in held])
+    copies = np.array([h[4] for h in held])
     n, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
     groups = [np.flatnonzero(g) for g in ((home, ~home) if same else (home & early, ~home & early, home & ~early, ~home & ~early))]
     sides = [(0, 0), (0, 1)] if same else [(0, 2), (0, 3), (1, 2)]
@@ -208,9 +221,9 @@ def counted(held: list[tuple], same: bool, cosine: float) -> tuple[np.ndarray, n
             continue
         for x, y in linked(trees[p], trees[q], cosine):
             x, y = groups[p][x], groups[q][y]
-            n[x] += len(y)
+            n[x] += copies[y].sum()
             if p != q:
-                n[y] += len(x)
+                n[y] += copies[x].sum()
             first = root[x[0]]
             if (root[x] != first).any() or (root[y] != first).any():
                 together = np.unique(np.concatenate([root[x], root[y]]))
