@@ -18,7 +18,7 @@ rewrites the same folders and a restart neither loses nor repeats rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,6 +44,7 @@ RECORD_SCHEMA = (
     "Sex string, Age double, SibSp int, Parch int, Ticket string, Fare double, Cabin string, "
     "Embarked string"
 )
+DAY_SCHEMA = "day date, received bigint, arrived bigint, good bigint, bad bigint, released bigint"
 QUARANTINE_SCHEMA = "source_file string, line_no bigint, reason string, line string"
 
 
@@ -178,10 +179,75 @@ class ExportLinesProcessor:
         )
 
 
-def ingest_stream(source: DataFrame, out_dir: str, trigger: dict | None = None) -> tuple[StreamingQuery, ExportLinesProcessor]:
+class DailyLinesProcessor(ExportLinesProcessor):
+    """Keeps counts by day instead of the file summary.
+
+    Batches hold whole days, in order. A line reaches its table on the day of its own first
+    delivery or on that of its file's header, whichever is later.
+    """
+
+    def _merge_summary(self, spark, raw, new_lines, fresh_headers, classified, batch_id) -> None:
+        line = F.col("line")
+        waits = (line != "") & ~line.startswith("#")  # other lines need no header
+        received = raw.groupBy(utc_day(raw).alias("day")).agg(F.count("*").alias("received"))
+        arrived = new_lines.where(waits).groupBy(utc_day(new_lines).alias("day")).agg(F.count("*").alias("arrived"))
+        # Headers of earlier batches came on earlier days than any line here.
+        header_days = new_lines.where("line_no = 1").select("source_file", utc_day(new_lines).alias("header_day"))
+        reached = classified.join(header_days, "source_file", "left")
+        reached = reached.groupBy(F.greatest(utc_day(classified), "header_day").alias("day")).agg(
+            F.count_if(F.col("kind") == X.GOOD).alias("good"),
+            F.count_if(F.col("kind") == X.BAD).alias("bad"),
+            F.count_if(waits).alias("released"),
+        )
+        counts = received.unionByName(arrived, True).unionByName(reached, True)
+        counts.coalesce(1).write.mode("overwrite").parquet(self.path("days", batch_id))
+
+    def days(self, spark: SparkSession) -> DataFrame:
+        """One row for each day: lines received, records that reached the tables, lines held at its end."""
+        counts = self._read(spark, "days", DAY_SCHEMA).groupBy("day").agg(
+            *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("received", "good", "bad", "arrived", "released")]
+        )
+        held = F.sum(F.col("arrived") - F.col("released")).over(Window.orderBy("day"))
+        return counts.select("day", "received", "good", "bad", held.alias("held"))
+
+
+def utc_day(lines: DataFrame) -> Column:
+    """The UTC date of ``received_at``."""
+    return F.date_from_unix_date(F.floor(X.epoch_micros(lines, "received_at") / 86_400_000_000).cast("int"))
+
+
+def ingest_daily(spark: SparkSession, lines: DataFrame, out_dir: str, days: int = 1) -> DailyLinesProcessor:
+    """Ingest ``lines`` as a stream in the order of their days, ``days`` of them in each batch.
+
+    The lines are first laid out in a folder for each day. Each batch is a run of the stream over the
+    folders of its days; a run that was stopped goes on where it was. The counts don't depend on ``days``.
+    """
+    columns = ["source_file", "line_no", "line", "received_at"]
+    schema = lines.select(columns).schema
+    staged, plan = f"{out_dir}/staged", f"{out_dir}/plan"
+    if read_or_empty(spark, plan, "day date").isEmpty():
+        lines.select(*columns, utc_day(lines).alias("day")).write.mode("overwrite").partitionBy("day").parquet(staged)
+        # Written last: it tells that all days are in place.
+        lines.select(utc_day(lines).alias("day")).distinct().coalesce(1).write.mode("overwrite").parquet(plan)
+    order = [str(r["day"]) for r in read_or_empty(spark, plan, "day date").orderBy("day").collect()]
+    processor = DailyLinesProcessor(out_dir, schema["received_at"].dataType.simpleString())
+    done = str(processor._read(spark, "days", DAY_SCHEMA).agg(F.max("day")).first()[0] or "")
+    for first in range(0, len(order), days):
+        group = order[first : first + days]
+        if group[-1] < done:
+            continue
+        folders = f"{staged}/day={{{','.join(group)}}}"
+        source = spark.readStream.schema(schema).parquet(folders)
+        run(ingest_stream(source, out_dir, processor=processor)[0])
+    return processor
+
+
+def ingest_stream(
+    source: DataFrame, out_dir: str, trigger: dict | None = None, processor: ExportLinesProcessor | None = None
+) -> tuple[StreamingQuery, ExportLinesProcessor]:
     """Start ingesting the ``source`` stream of export lines into ``out_dir``."""
     ts_type = source.schema["received_at"].dataType.simpleString()
-    processor = ExportLinesProcessor(out_dir, ts_type)
+    processor = processor or ExportLinesProcessor(out_dir, ts_type)
     query = (
         source.writeStream.foreachBatch(processor)
         .option("checkpointLocation", f"{out_dir}/checkpoint")
@@ -208,3 +274,13 @@ def manifest_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 def stream_manifest_summary(spark: SparkSession, root: str) -> DataFrame:
     """Export lines ingested as a stream; the running per-file summary."""
     return _run_ingest(spark, root, "manifest_stream_ingest").summary(spark)
+
+
+def stream_late_headers(spark: SparkSession, root: str, days: int = 31) -> DataFrame:
+    """Export lines ingested in the order of their days; per day, what arrived, was read and waits for a header.
+
+    This replays the whole history, so a batch takes ``days`` days at once; a daily job takes one.
+    """
+    path = table_path(root, "manifest_lines")
+    out = config.job_dir(spark, "stream_late_headers", path, config.input_version(spark, path))
+    return ingest_daily(spark, read_table(spark, root, "manifest_lines"), out, days).days(spark)
