@@ -69,6 +69,27 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+#: Spark's setting that gives back a query's shuffle files as soon as the query has ended.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as a table of ``job`` under the shared folder (lineage cut).
+
+    For large intermediates: compressed columns take less room than a checkpoint, and the shuffle files
+    behind the table are given back at once, so a job of many steps needs the disk of its largest one.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, job)
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.select("*").write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """The Parquet files at ``path`` (a glob is allowed), or no rows if there are none yet.
 
