@@ -37,8 +37,9 @@ def scores(spark, training, texts):
 
 @pytest.mark.parametrize("share", [suffix_model.SHARE, 1 / 50])
 def test_base_equals_plain_counts(spark, monkeypatch, share):
-    """The second case leaves most tokens to the join."""
+    """The second case leaves most tokens to the table, in buckets of a few tokens each."""
     monkeypatch.setattr(suffix_model, "SHARE", share)
+    monkeypatch.setattr(suffix_model, "BUCKET_RUNS", 50)
     training = [*made_up(300, 1), None, "", ""]
     texts = [*made_up(60, 2), None, "", "unseen words only", "w1 " * 20_000]
     counts = Counter(t for text in training for t in tokens(text))

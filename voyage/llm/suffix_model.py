@@ -25,13 +25,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
-from voyage.config import fresh_dir
+from voyage.config import stored as written
 from voyage.llm.ngram_join import key_bits
-from voyage.llm.texts import BASE, SPACED, annotated, give_back, mix, slices, text_bytes, totals, words
+from voyage.llm.texts import BASE, SPACED, give_back, mix, slices, text_bytes, totals, words
 from voyage.sources.tables import read_table
 
 END = np.uint64(0x656E64)
@@ -87,20 +89,30 @@ def summed(docs: DataFrame, names: list[str], columns: Callable[[pa.Array], list
     Every task adds up its own rows before they are shuffled.
     """
 
+    def counted(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
+        *rows, n = (np.concatenate(column) for column in zip(*parts, strict=True))
+        keys = key_of(*rows)
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+        return [*(column[order[first]] for column in rows), np.add.reduceat(n[order], first) if len(n) else n]
+
     def run(batches):
         def batch():
-            return pa.RecordBatch.from_arrays([*(pa.array(h.view(np.int64)) for h in held), pa.array(n)], names=[*names, "n"])
+            return pa.RecordBatch.from_arrays([*(pa.array(c.view(np.int64)) for c in held)], names=[*names, "n"])
 
-        held, n = [np.zeros(0, np.uint64) for _ in names], np.zeros(0, np.int64)
+        held = [*(np.zeros(0, np.uint64) for _ in names), np.zeros(0, np.int64)]
+        waiting, size = [], 0
         for part in slices(batches, text):
             new = columns(part.column(text))
-            n = np.concatenate([n, np.ones(len(new[0]), np.int64)])
-            held = [np.concatenate(pair) for pair in zip(held, new, strict=True)]
-            _, one, of = np.unique(key_of(*held), return_index=True, return_inverse=True)
-            held, n = [h[one] for h in held], np.bincount(of, n, len(one)).astype(np.int64)
-            if len(n) > HELD_BACK:
-                yield batch()
-                held, n = [h[:0] for h in held], n[:0]
+            waiting.append([*new, np.ones(len(new[0]), np.int64)])
+            size += len(new[0])
+            if size > HELD_BACK:
+                held, waiting, size = counted([held, *waiting]), [], 0
+                if len(held[-1]) > HELD_BACK:
+                    yield batch()
+                    held = [c[:0] for c in held]
+        held = counted([held, *waiting])
         yield batch()
         give_back()
 
@@ -160,10 +172,8 @@ def with_keys(runs: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """``rows`` written to the shared folder, in less space than a checkpoint takes."""
-    path = fresh_dir(rows.sparkSession, "suffix_model")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
+    """``rows`` written to the shared folder."""
+    return written(rows, "suffix_model")
 
 
 @dataclass
@@ -236,10 +246,23 @@ def trained(docs: DataFrame, text: str = "text", depth: int = 3) -> SuffixTree:
     return SuffixTree(stored(table.select("key", "n", "known", (F.col("value") / F.lit(math.log(10))).alias("more"))), n, distinct, length - 1)
 
 
-LOCAL = (
-    T.StructType().add("n_tokens", "long").add("known", "long").add("base", "double").add("model", "double")
-    .add("rare", T.ArrayType(T.LongType()))
+#: What tasks ask of the table and what it holds, dealt out by run into buckets: the rare runs of a slice of texts
+#: (``keys``) with the text of each (``texts``), or stored runs with their sums.
+ASKED = (
+    T.StructType().add("bucket", "integer").add("slice", "long").add("keys", T.ArrayType(T.LongType()))
+    .add("texts", T.ArrayType(T.IntegerType())).add("base", T.ArrayType(T.DoubleType())).add("model", T.ArrayType(T.DoubleType()))
 )
+#: Stored runs that a bucket holds, about; a task looks up one bucket at a time.
+BUCKET_RUNS = 1 << 19
+
+
+def dealt(keys: np.ndarray, buckets: int, *columns: np.ndarray) -> list[pa.Array]:
+    """The numbers of the buckets that ``keys`` fall into, and for each bucket a list of its keys and other columns."""
+    bucket = ((keys >> np.uint64(24)) % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    found, first = np.unique(bucket[order], return_index=True)
+    ends = pa.array(np.append(first, len(order)), pa.int32())
+    return [pa.array(found), *(pa.ListArray.from_arrays(ends, pa.array(c[order])) for c in (keys.view(np.int64), *columns))]
 
 
 def with_scores(docs: DataFrame, tree: SuffixTree, keep: list[str], text: str = "text") -> DataFrame:
@@ -248,42 +271,121 @@ def with_scores(docs: DataFrame, tree: SuffixTree, keep: list[str], text: str =
     ``base_score`` takes each token by its count alone, ``score`` is the model's.
     """
     often = F.col("n") >= tree.n * SHARE
-    frequent = tree.weights.where(often).select("key", *(c.alias(name) for name, c in tree.sums().items())).orderBy("key").toPandas()
+    sums = tree.sums()
+    names = list(sums)
+    frequent = tree.weights.where(often).select("key", *(c.alias(name) for name, c in sums.items())).orderBy("key").toPandas()
     hashes = frequent["key"].to_numpy(np.int64)
-    sums = {name: frequent[name].to_numpy(kind) for name, kind in [("known", np.int64), ("base", float), ("model", float)]}
+    values = {name: frequent[name].to_numpy(float) for name in sums}
     others = tree.weights.where(~often)
     bits, longest = bits_of(others), tree.depth + 1
+    buckets = math.ceil(others.count() / BUCKET_RUNS) or 1
+
+    def ask(batches):
+        """Each slice of texts, with what the task knows of every text and a request to each bucket."""
+        task = TaskContext.get().partitionId() << 32
+        for number, part in enumerate(slices(batches, text)):
+            lengths, first = token_runs(part.column(text), longest)
+            own, rare = {name: np.zeros(len(first) - 1) for name in names}, []
+            for keys, at in lengths:
+                begin = np.searchsorted(at, first)
+                signed = keys.view(np.int64)
+                place = np.minimum(np.searchsorted(hashes, signed), max(len(hashes) - 1, 0))
+                here = hashes[place] == signed if len(hashes) else np.zeros(len(keys), bool)
+                for name in names if len(hashes) else ():
+                    own[name] += totals(np.where(here, values[name][place], 0.0), begin)
+                some = np.flatnonzero(~here & marked(bits, keys))
+                rare.append((keys[some], (np.searchsorted(begin, some, "right") - 1).astype(np.int32)))
+            kept = pa.StructArray.from_arrays([part.column(c) for c in keep], names=keep)
+            known = pa.StructArray.from_arrays([kept, pa.array(np.diff(first)), *(pa.array(own[name]) for name in names)], names=["kept", "n_tokens", *names])
+            bucket, keys, texts = dealt(np.concatenate([k for k, _ in rare]), buckets, np.concatenate([t for _, t in rare]))
+            n = len(bucket)
+            # The first row has no request. It goes where its slice's number says.
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.concat_arrays([pa.array([(task + number) % buckets], pa.int32()), bucket]),
+                    pa.array(np.full(n + 1, task + number)),
+                    pa.concat_arrays([pa.nulls(1, keys.type), keys]),
+                    pa.concat_arrays([pa.nulls(1, texts.type), texts]),
+                    *[pa.nulls(n + 1, pa.list_(pa.float64()))] * 2,
+                    pa.concat_arrays([pa.ListArray.from_arrays(pa.array([0, len(known)], pa.int32()), known), pa.nulls(n, pa.list_(known.type))]),
+                ],
+                names=[*ASKED.names, "own"],
+            )
+        give_back()
+
+    def shelve(batches):
+        """The stored runs of a task by bucket."""
+        held, size = [], 0
+
+        def batch():
+            keys, base, model = (np.concatenate(c) for c in zip(*held, strict=True))
+            bucket, keys, base, model = dealt(keys.view(np.uint64), buckets, base, model)
+            return pa.RecordBatch.from_arrays(
+                [bucket, pa.array(np.full(len(bucket), -1)), keys, pa.nulls(len(bucket), pa.list_(pa.int32())), base, model],
+                names=ASKED.names,
+            )
+
+        for part in batches:
+            held.append([part.column(c).to_numpy() for c in ("key", "base", "model")])
+            size += part.num_rows
+            if size > HELD_BACK:
+                yield batch()
+                held, size = [], 0
+        if held:
+            yield batch()
+
+    own = T.StructType([T.StructField("kept", T.StructType([docs.schema[c] for c in keep])), T.StructField("n_tokens", T.LongType())])
+    for name in names:
+        own.add(name, "double")
+    answers = T.StructType().add("slice", "long").add("text", "integer").add("own", own)
+    for name in names:
+        answers.add(f"more_{name}", "double")
+    kind = to_arrow_type(own)
+
+    def answer(batches):
+        """What each bucket adds to the texts of each slice. A bucket's stored runs come before the requests."""
+        now, shelf, table = None, [], None
+        for part in batches:
+            whole = [part.column(c) for c in part.schema.names]
+            for i, (bucket, number) in enumerate(zip(whole[0].to_pylist(), whole[1].to_pylist(), strict=True)):
+                if bucket != now:
+                    now, shelf, table = bucket, [], None
+                keys, texts, base, model, known = (c.slice(i, 1) for c in whole[2:])
+                if number < 0:
+                    shelf.append([c.flatten().to_numpy() for c in (keys, base, model)])
+                    continue
+                if known.null_count == 0:
+                    rows = known.flatten()
+                    texts, found = np.arange(len(rows), dtype=np.int32), [np.zeros(len(rows))] * 3
+                else:
+                    if table is None:
+                        table = [np.concatenate(c) for c in zip(*shelf, strict=True)] if shelf else [np.zeros(0, np.int64), np.zeros(0), np.zeros(0)]
+                        order = np.argsort(table[0])
+                        table, shelf = [c[order] for c in table], []
+                    keys, texts = keys.flatten().to_numpy(), texts.flatten().to_numpy()
+                    place = np.searchsorted(table[0], keys)
+                    here = np.append(table[0], 0)[place] == keys
+                    here &= place < len(table[0])
+                    place = place[here]
+                    texts, of = np.unique(texts[here], return_inverse=True)
+                    base, model = table[1][place], table[2][place]
+                    # Only single tokens count by themselves, and their logarithm is never 0.
+                    found = [np.bincount(of, v, len(texts)) for v in (base != 0, base, model)]
+                    rows = pa.nulls(len(texts), kind)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(texts), number)), pa.array(texts), rows, *map(pa.array, found)], names=answers.names)
+        give_back()
 
-    def score(column: pa.Array) -> dict[str, object]:
-        found, first = token_runs(column, longest)
-        keys, at = (np.concatenate(x) for x in zip(*found, strict=True))
-        order = np.argsort(at, kind="stable")
-        keys, at = keys[order], at[order]
-        begin = np.searchsorted(at, first)
-        place = np.minimum(np.searchsorted(hashes, keys.view(np.int64)), max(len(hashes) - 1, 0))
-        here = hashes[place] == keys.view(np.int64) if len(hashes) else np.zeros(len(keys), bool)
-        out = {"n_tokens": np.diff(first)}
-        for name, values in sums.items():
-            own = np.zeros(len(keys), values.dtype)
-            own[here] = values[place[here]]
-            out[name] = totals(own, begin)
-        rare = np.flatnonzero(~here & marked(bits, keys))
-        ends = np.searchsorted(rare, begin).astype(np.int32)
-        return out | {"rare": pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[rare].view(np.int64)))}
-
-    local = annotated(docs, score, LOCAL, "found", text, keep).select(F.monotonically_increasing_id().alias("row"), F.struct(*keep).alias("kept"), "found.*")
-    # A row for each rare run, and before them one with what the task knows, whose key spreads over all partitions.
-    entries = F.posexplode(F.concat(F.array(F.xxhash64("row")), "rare")).alias("i", "key")
-    entries = local.select("row", F.struct("kept", "n_tokens", *sums).alias("own"), entries).withColumn("own", F.when(F.col("i") == 0, F.col("own")))
-    others = others.withColumnRenamed("key", "rare")
-    found = entries.join(others, (F.col("key") == F.col("rare")) & (F.col("i") > 0), "left").where("i = 0 or rare is not null")
-    found = found.groupBy("row").agg(F.first("own", ignorenulls=True).alias("own"), *(F.sum(c).alias(f"more_{name}") for name, c in tree.sums().items()))
-    known, base, model = (F.col("own")[name] + F.coalesce(f"more_{name}", F.lit(0)) for name in sums)
+    asked = docs.select(*dict.fromkeys([*keep, text])).mapInArrow(ask, T.StructType([*ASKED, T.StructField("own", T.ArrayType(own))]))
+    shelved = others.select("key", sums["base"].alias("base"), sums["model"].alias("model")).mapInArrow(shelve, ASKED)
+    both = asked.unionByName(shelved, allowMissingColumns=True)
+    found = both.repartition("bucket").sortWithinPartitions("bucket", "slice").mapInArrow(answer, answers)
+    found = found.groupBy("slice", "text").agg(F.first("own", ignorenulls=True).alias("own"), *(F.sum(f"more_{name}").alias(f"more_{name}") for name in names))
+    known, base, model = (F.col("own")[name] + F.col(f"more_{name}") for name in sums)
     unknown = (F.col("own")["n_tokens"] - known) * F.lit(math.log10(tree.whole))
     return found.select(
         "own.kept.*",
         "own.n_tokens",
-        known.alias("n_known"),
+        known.cast("long").alias("n_known"),
         F.lit(tree.n).cast("long").alias("train_tokens"),
         (base - unknown).alias("base_score"),
         (model - unknown).alias("score"),
