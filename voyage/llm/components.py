@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voyage.config import materialize
+from voyage.config import stored
 
 
 def _stars(links: DataFrame, larger: bool) -> DataFrame:
@@ -31,14 +31,14 @@ def components(links: DataFrame) -> DataFrame:
     so a lost executor never sets the work back by more than one.
     """
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    links = materialize(links)
+    links = stored(links, "components")
     links, alone, before = links.where("a > b"), links.where("a = b").select("a", "b"), None
     while True:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break
         before = state
-        links = materialize(_stars(_stars(links, True).where("a > b").distinct(), False).distinct())
+        links = stored(_stars(_stars(links, True).where("a > b").distinct(), False).distinct(), "components")
     found = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("root")).union(alone).distinct()
     return found.union(roots.join(found, "node", "left_anti"))

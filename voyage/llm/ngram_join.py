@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voyage.config import materialize
+from voyage.config import stored
 from voyage.llm.components import components
 from voyage.llm.texts import SLICE_BYTES, SPACED, free_name, give_back, mix, slices, text_bytes, totals, words
 from voyage.sources.tables import read_table
@@ -232,7 +232,7 @@ def similar(docs: DataFrame, key: str = "doc_id", text: str = "text", length: in
         give_back()
 
     kind = docs.schema[key].dataType.simpleString()
-    sizes = materialize(rows.mapInArrow(sized, f"key {kind}, n long, node long, seats array<long>"))
+    sizes = stored(rows.mapInArrow(sized, f"key {kind}, n long, node long, seats array<long>"), "similar_texts")
     least = F.min("seat").over(Window.partitionBy("key"))
     shared = rows.select("text").mapInArrow(keyed, "key long, seat long").select("seat", least.alias("least")).where("seat > least")
     blocks = components(shared.select(F.col("seat").alias("a"), F.col("least").alias("b"))).withColumnRenamed("node", "seat")
@@ -240,7 +240,7 @@ def similar(docs: DataFrame, key: str = "doc_id", text: str = "text", length: in
     known = sizes.where("node is not null")
     nodes = known.groupBy("node").agg(F.min("key").alias("key"))
     seated = known.select("node", "n", F.explode("seats").alias("seat")).distinct()
-    members = materialize(blocks.join(seated, "seat").join(nodes, "node").select("node", "root", "key", "n"))
+    members = stored(blocks.join(seated, "seat").join(nodes, "node").select("node", "root", "key", "n"), "similar_texts")
     links = block_links(rows, members, length, percent, limit)
     found = components(links)
 
@@ -339,7 +339,7 @@ def first_of_each(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFr
     marked = docs.withColumn(key, F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text")))
     groups = similar(marked, key, length=length, percent=percent, limit=SLICE_BYTES // 4).where("n_shingles > 0")
     first = F.col(key) == F.col("component_id")
-    found = materialize(groups.groupBy(key, first.alias("first")).agg(F.count("*").alias("n")).where("not first or n > 1"))
+    found = stored(groups.groupBy(key, first.alias("first")).agg(F.count("*").alias("n")).where("not first or n > 1"), "similar_texts")
 
     def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         bits = key_bits(rows.select(F.col(key).alias("key")))

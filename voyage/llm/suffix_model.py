@@ -83,6 +83,50 @@ def bits_of(keys: DataFrame) -> np.ndarray:
     return key_bits(keys, F.pmod("key", F.lit(MAP_BITS)) + 1, MAP_BITS)
 
 
+def seen_twice(docs: DataFrame, columns: Callable[[pa.Array], np.ndarray], text: str) -> np.ndarray:
+    """A bitmap for ``marked`` with the bits that come up twice or more among the keys that ``columns`` returns.
+
+    Tasks pass on the low 16 bits of each place, cut by the others; ``n`` is 2 for places seen again.
+    """
+
+    def run(batches):
+        seen = np.zeros(MAP_BITS, np.uint8)
+        for part in slices(batches, text):
+            at = np.sort(columns(part.column(text)) & np.uint64(MAP_BITS - 1))
+            again = np.append(False, at[1:] == at[:-1])[: len(at)]
+            seen[at[~again]] += 1
+            seen[at[again]] = 2
+            np.minimum(seen, 2, out=seen)
+        for part, own in enumerate(seen.reshape(-1, 1 << 16)):
+            for n in (1, 2):
+                places = np.flatnonzero(own == n).astype(np.uint16)
+                if len(places):
+                    yield pa.RecordBatch.from_pydict({"part": [part], "n": [n], "places": [places.tobytes()]})
+        give_back()
+
+    def united(batches):
+        now, counts = None, np.zeros(1 << 16, np.int64)
+
+        def bits():
+            return pa.RecordBatch.from_pydict({"part": [now], "bits": [np.packbits(counts > 1, bitorder="little").tobytes()]})
+
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["part"] != now:
+                    if now is not None:
+                        yield bits()
+                    now, counts = row["part"], np.zeros(1 << 16, np.int64)
+                counts[np.frombuffer(row["places"], np.uint16)] += row["n"]
+        if now is not None:
+            yield bits()
+
+    found = docs.select(text).mapInArrow(run, "part long, n long, places binary")
+    out = np.zeros((MAP_BITS >> 16, 1 << 13), np.uint8)
+    for row in found.repartition("part").sortWithinPartitions("part").mapInArrow(united, "part long, bits binary").collect():
+        out[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return out.ravel()
+
+
 def summed(docs: DataFrame, names: list[str], columns: Callable[[pa.Array], list[np.ndarray]], text: str) -> DataFrame:
     """How often each row of what ``columns`` returns for a slice of texts comes up, as ``n`` beside ``names``.
 
@@ -139,9 +183,6 @@ def repeated(docs: DataFrame, length: int, contexts: np.ndarray, text: str = "te
         some = some[marked(contexts, shorter[some])]
         return [shorter[some], shorter[some + 1]]
 
-    def bits(column: pa.Array) -> list[np.ndarray]:
-        return [key_of(*columns(column)) & np.uint64(MAP_BITS - 1)]
-
     def sifted(column: pa.Array) -> list[np.ndarray]:
         context, tail = columns(column)
         again = marked(twice, key_of(context, tail))
@@ -149,8 +190,7 @@ def repeated(docs: DataFrame, length: int, contexts: np.ndarray, text: str = "te
 
     # Most pairs of words occur once. Their bits, a fraction of the size, tell which ones may occur again.
     if length == 2:
-        seen = summed(docs, ["at"], bits, text).where("n > 1")
-        twice = key_bits(seen, F.col("at") + 1, MAP_BITS)
+        twice = seen_twice(docs, lambda column: key_of(*columns(column)), text)
     found = summed(docs, ["context", "tail"], sifted if length == 2 else columns, text)
     return with_keys(found.where("n > 1"))
 
