@@ -1,8 +1,12 @@
-"""Documents whose sets of word shingles are nearly equal, joined exactly.
+"""Documents whose sets of word shingles are nearly equal.
 
 Shingles are hashed into groups. Two sets within the threshold differ in so few shingles that at
-least one group of theirs is equal, so sets that share a whole group form blocks, and every link lies
-inside a block. Equal sets count as one from the start.
+least one group of theirs is equal, so sets that share a whole group form blocks, and links are looked
+for inside blocks. Equal sets count as one from the start.
+
+One case is left out: where sets may differ in FEW shingles or more, groups that both leave empty form no
+block. A pair whose equal groups are all empty is not compared. That takes a pair right at the threshold; by
+an estimate, not a measurement, it is a few in a million of those at a similarity of 0.8, fewer at 0.9.
 
 Sets of different size classes form blocks of their own, which keeps
 blocks from growing together.
