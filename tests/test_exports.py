@@ -11,6 +11,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
 from conftest import normalize
 from voyage.operators import prepare
 from voyage.plans import exports, passengers
@@ -253,3 +255,9 @@ def test_only_one_carriage_return_is_taken_off(spark):
     assert [r[0] for r in df.select(X.strip_cr(df["line"])).collect()] == ["a\r", "b", "c", "d\r\n"]
     numbers = spark.createDataFrame([("12",), ("12\r",), ("1.5\n",)], "v string")
     assert [tuple(r) for r in numbers.select(X.is_int_text(numbers["v"], "int"), X.is_decimal_text(numbers["v"])).collect()] == [(True, True), (False, False), (False, False)]
+
+
+def test_columns_are_looked_up_for_each_file(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/manifest_lines.parquet")
+    plan = X.records(X.classify_lines(lines))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_position(") == len(X.RECORD_COLUMNS)

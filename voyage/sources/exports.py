@@ -112,20 +112,23 @@ def classify(distinct_lines: DataFrame, file_headers: DataFrame) -> DataFrame:
     """Each distinct line with its kind (header, skipped, good, bad), the reason it is
     bad, and its values as the record types; values that do not parse are null.
 
-    Lines of a file whose header is unknown get no row (inner join).  The line is
-    cut into fields once and checked once, whatever is selected or filtered later.
+    Lines of a file whose header is unknown get no row (inner join).  The columns are
+    looked up once for each file.  A line is cut into fields once and checked once,
+    whatever is selected or filtered later.
     """
     line = F.col("line")
-
-    def raw(c: str) -> Column:
-        at = F.array_position("header_names", c).cast("int")
-        return F.nullif(F.when(at > 0, F.try_element_at("_fields", at)), F.lit(""))
+    places = F.array(*[F.array_position("header_names", c).cast("int") for c in RECORD_COLUMNS])
+    known = file_headers.withColumn("_places", places)
+    cut = distinct_lines.join(known, "source_file").select("*", once(fields(line)).alias("_fields"))
+    texts = F.transform("_places", lambda at: F.nullif(F.when(at > 0, F.try_element_at("_fields", at)), F.lit("")))
+    cut = cut.select("*", once(texts).alias("_texts"))
+    raw = {c: F.col("_texts")[i] for i, c in enumerate(RECORD_COLUMNS)}
 
     numbers_ok = F.lit(True)
     for c, t in RECORD_TYPES:
         if t != "string":
-            fits = is_decimal_text(raw(c)) if t == "double" else is_int_text(raw(c), t)
-            numbers_ok = numbers_ok & (raw(c).isNull() | fits)
+            fits = is_decimal_text(raw[c]) if t == "double" else is_int_text(raw[c], t)
+            numbers_ok = numbers_ok & (raw[c].isNull() | fits)
     found = (
         F.when(line == F.col("header"), HEADER)
         .when((line == "") | line.startswith("#"), SKIPPED)
@@ -133,14 +136,13 @@ def classify(distinct_lines: DataFrame, file_headers: DataFrame) -> DataFrame:
         .when(numbers_ok, GOOD)
         .otherwise(BAD_NUMBER)
     )
-    cut = distinct_lines.join(file_headers, "source_file").select("*", once(fields(line)).alias("_fields"))
     is_bad = F.col("_found").isin(FIELD_COUNT, BAD_NUMBER)
     return cut.select("*", once(found).alias("_found")).select(
         "source_file", "line_no", "line", "received_at", "last_received_at", "deliveries",
         "header_names", "_fields",
         F.when(is_bad, BAD).otherwise(F.col("_found")).alias("kind"),
         F.when(is_bad, F.col("_found")).alias("reason"),
-        *[raw(c).try_cast(t).alias(c) for c, t in RECORD_TYPES],
+        *[raw[c].try_cast(t).alias(c) for c, t in RECORD_TYPES],
     )
 
 
