@@ -261,3 +261,13 @@ def test_columns_are_looked_up_for_each_file(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/manifest_lines.parquet")
     plan = X.records(X.classify_lines(lines))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("array_position(") == len(X.RECORD_COLUMNS)
+
+
+def test_lines_with_and_without_quotes_give_the_same_fields(spark):
+    plain = ["", ",", "a,,b", ",a,", " a , b ", "1,x.y,|,$"]
+    quoted = [",".join(f'"{f}"' for f in line.split(",")) for line in plain]
+    rows = spark.createDataFrame(list(zip(plain, quoted)), "plain string, quoted string")
+    found = rows.select(X.fields(F.col("plain")).alias("p"), X.fields(F.col("quoted")).alias("q"), "plain")
+    assert all(r["p"] == r["q"] == r["plain"].split(",") for r in found.collect())
+    # The plain cut comes without a pattern for quoted fields.
+    assert "split(" in found._jdf.queryExecution().analyzed().toString()

@@ -58,8 +58,11 @@ def tokens(line: Column) -> Column:
 
 
 def fields(line: Column) -> Column:
-    """Unquoted field values of a CSV line."""
-    return F.transform(tokens(line), unquote)
+    """Unquoted field values of a CSV line.
+
+    A line without any quote is cut at its commas, which gives the same fields for a small part of the work.
+    """
+    return F.when(line.contains('"'), F.transform(tokens(line), unquote)).otherwise(F.split(line, ","))
 
 
 def unquote(t: Column) -> Column:
