@@ -16,3 +16,10 @@ def test_stored_rows_read_back_and_setting_is_put_back(spark):
     assert rows.count() == 7  # the source can run again after its shuffle files are gone
     assert config.stored(rows.limit(0), "stored_rows").count() == 0
     assert spark.conf.get(config._FREE_SHUFFLES) == before
+
+
+def test_steps_before_a_single_file_stay_spread_out(spark, tmp_path):
+    rows = config.in_one_part(spark.range(0, 100, 1, 4).withColumn("task", F.spark_partition_id()))
+    rows.write.parquet(str(tmp_path / "one"))
+    assert len(list((tmp_path / "one").glob("part-*"))) == 1
+    assert {r["task"] for r in spark.read.parquet(str(tmp_path / "one")).collect()} == {0, 1, 2, 3}
