@@ -36,3 +36,12 @@ def filled(df: DataFrame, values: Mapping[str, object], name: str) -> DataFrame:
 
     told = F.array_compact(F.array(*[F.when(missing(c), F.lit(c)) for c in values]))
     return df.withColumns({name: told} | {c: F.when(missing(c), F.lit(v)).otherwise(F.col(c)) for c, v in values.items()})
+
+
+def lacking(records: DataFrame, provided: str, columns: Sequence[str]) -> list[str]:
+    """Those of ``columns`` that some record does not bring, by its array of column names ``provided``.
+
+    Only these need values from elsewhere. ``records`` is read once, and only for that array.
+    """
+    brought = records.select(provided).distinct().agg(*[F.bool_and(F.coalesce(F.array_contains(provided, c), F.lit(False))).alias(c) for c in columns])
+    return [c for c, always in brought.first().asDict().items() if always is False]

@@ -4,7 +4,8 @@ Without a table format that supports MERGE, the merge is an aggregation and
 two joins: the winning record per key is found with ``max_by`` (a partial
 aggregate, so a key with millions of records costs no single task more than
 its share), kept rows are the table's distinct rows whose key has no winner
-(anti join), and the two are unioned.
+(anti join), and the two are unioned.  Winners are written once, since both
+joins need them and the records may be costly to compute.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voyage.config import stored
+from voyage.operators.fill import lacking
 from voyage.sources.exports import RECORD_COLUMNS
 
 
@@ -29,7 +32,7 @@ def upsert_by_key(
     others = [c for c in columns if c != key]
     order = F.struct("received_at", "source_file", "line_no")
     payload = F.struct(*[F.col(c) for c in others], "header_names", "received_at")
-    winners = recs.groupBy(key).agg(F.max_by(payload, order).alias("w")).select(key, "w.*")
+    winners = stored(recs.groupBy(key).agg(F.max_by(payload, order).alias("w")).select(key, "w.*"), "upsert")
 
     distinct_rows = table.select(*columns).distinct()
     single = distinct_rows.groupBy(key).agg(
@@ -37,11 +40,11 @@ def upsert_by_key(
         F.first(F.struct(*[F.col(c) for c in others])).alias("_row"),
     )
     merged = winners.join(single, on=key, how="left")
+    gaps = lacking(winners, "header_names", others)
     filled = []
     for c in others:
-        from_file = F.array_contains("header_names", c)
         kept = F.when(F.col("_versions") == 1, F.col(f"_row.{c}"))
-        filled.append(F.when(from_file, F.col(c)).otherwise(kept).alias(c))
+        filled.append(F.when(F.array_contains("header_names", c), F.col(c)).otherwise(kept).alias(c) if c in gaps else F.col(c))
     exported = merged.select(
         key, *filled, F.lit("export").alias("origin"), F.col("received_at").alias("updated_at")
     )
