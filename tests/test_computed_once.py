@@ -1,4 +1,4 @@
-"""Merging computes its records once, however often the plan needs them."""
+"""Merging and history compute their records once, however often their plans need them."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
+from voyage.operators.history import versions
 from voyage.operators.upsert import upsert_by_key
 
 COLUMNS = ["PassengerId", "Survived", "Name"]
@@ -30,3 +31,10 @@ def test_upsert_computes_records_once(spark):
     found = {r["PassengerId"]: (r["Survived"], r["Name"], r["origin"]) for r in upsert_by_key(table, records, columns=COLUMNS).collect()}
     assert found[1] == (1, "n1", "export") and found[2] == (None, "n2", "export") and found[90] == (0, "kept", "manifest")
     assert len(found) == 51 and seen.value == 50
+
+
+def test_history_computes_records_once(spark):
+    records, seen = counted(spark, 50)
+    found = versions(records, "PassengerId", COLUMNS[1:], ["received_at", "source_file", "line_no"], "header_names").collect()
+    assert {(r["PassengerId"], r["version"], r["Name"]) for r in found} == {(i, 1, f"n{i}") for i in range(50)}
+    assert seen.value == 50

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voyage.config import materialize
+from voyage.operators.fill import lacking
 from voyage.operators.ordered import MARK, PART, in_order, with_earlier
 
 
@@ -20,10 +21,12 @@ def versions(records: DataFrame, key: str, columns: Sequence[str], order: Sequen
     starts no version. The latest version has a null ``valid_to``. Keys must not be null.
     """
     rows = in_order(records.select(key, *columns, *order, provided), [key], order)
+    gaps = lacking(rows, provided, columns)
     # A value in a struct can be null and still count as brought.
-    brought = {f"_last_{c}": F.when(F.array_contains(provided, c), F.struct(F.col(c).alias("v"))) for c in columns}
-    filled = with_earlier(rows, [key], last=brought)
-    whole = [F.when(F.array_contains(provided, c), F.col(c)).otherwise(F.col(f"_last_{c}")["v"]).alias(c) for c in columns]
+    brought = {f"_last_{c}": F.when(F.array_contains(provided, c), F.struct(F.col(c).alias("v"))) for c in gaps}
+    filled = with_earlier(rows, [key], last=brought) if gaps else rows
+    before = {c: F.when(F.array_contains(provided, c), F.col(c)).otherwise(F.col(f"_last_{c}")["v"]) for c in gaps}
+    whole = [before.get(c, F.col(c)).alias(c) for c in columns]
     rows = materialize(filled.select(key, PART, MARK, *order, F.struct(*whole).alias("_now")))
     changed = with_earlier(rows, [key], last={"_before": F.col("_now")}).where(~F.col("_now").eqNullSafe(F.col("_before")))
     changed = materialize(changed.drop("_before"))
