@@ -200,7 +200,7 @@ class DailyLinesProcessor(ExportLinesProcessor):
             F.count_if(waits).alias("released"),
         )
         counts = received.unionByName(arrived, True).unionByName(reached, True)
-        counts.coalesce(1).write.mode("overwrite").parquet(self.path("days", batch_id))
+        config.in_one_part(counts).write.mode("overwrite").parquet(self.path("days", batch_id))
 
     def days(self, spark: SparkSession) -> DataFrame:
         """One row for each day: lines received, records that reached the tables, lines held at its end."""
@@ -228,7 +228,7 @@ def ingest_daily(spark: SparkSession, lines: DataFrame, out_dir: str, days: int
     if read_or_empty(spark, plan, "day date").isEmpty():
         lines.select(*columns, utc_day(lines).alias("day")).write.mode("overwrite").partitionBy("day").parquet(staged)
         # Written last: it tells that all days are in place.
-        lines.select(utc_day(lines).alias("day")).distinct().coalesce(1).write.mode("overwrite").parquet(plan)
+        config.in_one_part(lines.select(utc_day(lines).alias("day")).distinct()).write.mode("overwrite").parquet(plan)
     order = [str(r["day"]) for r in read_or_empty(spark, plan, "day date").orderBy("day").collect()]
     processor = DailyLinesProcessor(out_dir, schema["received_at"].dataType.simpleString())
     done = str(processor._read(spark, "days", DAY_SCHEMA).agg(F.max("day")).first()[0] or "")
