@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Row
 
@@ -80,3 +82,20 @@ def test_ids_that_repeat_or_are_missing(spark):
 
 def test_empty_table(spark):
     assert ngram_join.similar(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_common_passage_joins_no_block():
+    """Long texts that only share a passage have no key in common, near copies of them do. The words are made up."""
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(50_000)]
+    passage = rng.choices(words, k=60)
+    texts = [rng.choices(words, k=300) + passage + rng.choices(words, k=300) for _ in range(60)]
+    copies = [[*t[:200], *rng.choices(words, k=12), *t[212:]] for t in texts]
+    sets = ngram_join.Sets(pa.array([" ".join(t) for t in texts + copies]), 5)
+    classes, sharing = ngram_join.Classes(80), {}
+    text_of = {int(seat): i for kind in range(60) for i, seat in enumerate(classes.seats(sets.nodes, np.full(len(sets.n), kind)))}
+    for keys, seats in classes.keys(sets, np.ones(len(sets.n), bool)):
+        for key, seat in zip(keys.tolist(), seats.tolist(), strict=True):
+            sharing.setdefault(key, set()).add(text_of[seat])
+    groups = {tuple(sorted(found)) for found in sharing.values() if len(found) > 1}
+    assert groups == {(i, i + len(texts)) for i in range(len(texts))}

@@ -2,7 +2,10 @@
 
 Shingles are hashed into groups. Two sets within the threshold differ in so few shingles that at
 least one group of theirs is equal, so sets that share a whole group form blocks, and links are looked
-for inside blocks. Equal sets count as one from the start.
+for inside blocks. Equal sets count as one from the start. The larger the groups, the seldomer unlike
+texts with a passage in common share one, which would join more and more of a growing table into one block.
+Large sets are therefore cut into fewer groups than they may differ in shingles: chance leaves some of them
+equal, with a probability of failure below ``MISSED`` for each pair.
 
 One case is left out: where sets may differ in FEW shingles or more, groups that both leave empty form no
 block. A pair whose equal groups are all empty is not compared. That takes a pair right at the threshold; by
@@ -23,6 +26,8 @@ of a hash; two different ones in a pair of documents are taken for one with a ch
 
 from __future__ import annotations
 
+import bisect
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,6 +43,8 @@ from voyage.sources.tables import read_table
 HASH_BITS = 52
 #: Below so many differing shingles, two sets may agree in nothing but groups that both leave empty.
 FEW = 12
+#: The most that the chance may be to share no group, for two sets that differ in as many shingles as allowed.
+MISSED = 1e-9
 POINT_GROUPS = 32
 #: Shingles of a block that one slice holds.
 SLICE_SHINGLES = 1_000_000
@@ -78,6 +85,28 @@ class Classes:
         self.bounds = np.array(bounds)
         #: The most shingles in which two linked sets differ, the larger one being of the class.
         self.apart = 2 * (self.bounds[1:] - 1) * (100 - percent) // (100 + percent)
+        self.groups, self.least = np.array([self._groups(int(apart)) for apart in self.apart]).T
+
+    def _groups(self, apart: int) -> tuple[int, int]:
+        """How many groups sets are cut into that may be ``apart`` shingles different, and how many shingles a group needs to count.
+
+        With one group more than differing shingles, one is sure to be equal (though it may be empty). Fewer and
+        fuller ones will do if chance leaves each of them equal often enough.
+        """
+        common = 0.8 * apart * self.percent / max(100 - self.percent, 1)  # at least, for the smallest sets of the class
+
+        def enough(groups: int, least: int) -> bool:
+            mean = common / groups
+            full = 1 - math.exp(-mean) * sum(mean**k / math.factorial(k) for k in range(least))
+            return groups * math.log1p(-full * math.exp(apart * math.log1p(-1 / groups))) <= math.log(MISSED)
+
+        if apart < FEW:
+            return apart + 1, 0
+        for least in (3, 2, 1):
+            groups = bisect.bisect_left(range(apart + 1), True, lo=2, key=lambda n: enough(n, least))
+            if groups <= apart:
+                return groups, least
+        return apart + 1, 1
 
     def of(self, n: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.bounds, n, side="right") - 1
@@ -101,7 +130,7 @@ class Classes:
             chosen = np.flatnonzero(new & (sets.n > 0) & (kind <= high) & (self.apart[kind] > 0))
             if not len(chosen):
                 continue
-            groups = self.apart[kind[chosen]] + 1
+            groups = self.groups[kind[chosen]]
             base = np.zeros(len(sets.n), np.int64)
             base[chosen] = np.cumsum(groups) - groups
             count = np.zeros(len(sets.n), np.int64)
@@ -114,7 +143,7 @@ class Classes:
             of = np.repeat(chosen, groups)
             place = np.arange(len(sums)) - base[of]
             keys = mix(sums + mix(kind[of].astype(np.uint64) * np.uint64(1 << 32) + place.astype(np.uint64)))
-            told = (sums != 0) | (self.apart[kind[of]] < FEW)
+            told = np.bincount(group, minlength=len(sums)) >= self.least[kind[of]]
             yield keys[told].view(np.int64), self.seats(sets.nodes, kind)[of[told]]
 
 
