@@ -271,3 +271,17 @@ def test_lines_with_and_without_quotes_give_the_same_fields(spark):
     assert all(r["p"] == r["q"] == r["plain"].split(",") for r in found.collect())
     # The plain cut comes without a pattern for quoted fields.
     assert "split(" in found._jdf.queryExecution().analyzed().toString()
+
+
+def test_quotes_around_a_whole_field(spark):
+    lines = ['"a, b",1', '"",x', '"a ""b"" c",2', '"a"b,3', '"open, 4', '"é, ü"', '""""', '"']
+    found = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    found = [r["f"] for r in found.select("i", X.fields(F.col("line")).alias("f")).orderBy("i").collect()]
+    assert found == [["a, b", "1"], ["", "x"], ['a "b" c', "2"], ["ab", "3"], ["open, 4"], ["é, ü"], ['"'], [""]]
+
+
+def test_values_of_columns_are_compiled(spark, sf001):
+    """Functions over arrays are not compiled by Spark; only the fields of quoted lines need one."""
+    lines = spark.read.parquet(f"{sf001}/manifest_lines.parquet")
+    plan = X.classify_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert "transform(regexp_extract_all" in plan and "transform(_places" not in plan

@@ -68,10 +68,16 @@ def fields(line: Column) -> Column:
 def unquote(t: Column) -> Column:
     """A token without the quotes around its quoted part, doubled quotes made single.
 
-    Text after the closing quote is kept as it is.
+    Text after the closing quote is kept as it is.  If the next quote ends the token,
+    what lies between is the value, without a search by pattern.
     """
     inner = F.replace(F.regexp_extract(t, f"^{QUOTED}", 1), F.lit('""'), F.lit('"'))
-    return F.when(t.startswith('"'), F.concat(inner, F.regexp_replace(t, f"^{QUOTED}", ""))).otherwise(t)
+    plain = F.locate('"', t, 2) == F.length(t)
+    return (
+        F.when(~t.startswith('"'), t)
+        .when(plain, F.substring(t, F.lit(2), F.length(t) - 2))
+        .otherwise(F.concat(inner, F.regexp_replace(t, f"^{QUOTED}", "")))
+    )
 
 
 def is_int_text(v: Column, sql_type: str) -> Column:
@@ -120,10 +126,11 @@ def classify(distinct_lines: DataFrame, file_headers: DataFrame) -> DataFrame:
     whatever is selected or filtered later.
     """
     line = F.col("line")
-    places = F.array(*[F.array_position("header_names", c).cast("int") for c in RECORD_COLUMNS])
+    places = F.array(*[F.nullif(F.array_position("header_names", c).cast("int"), F.lit(0)) for c in RECORD_COLUMNS])
     known = file_headers.withColumn("_places", places)
     cut = distinct_lines.join(known, "source_file").select("*", once(fields(line)).alias("_fields"))
-    texts = F.transform("_places", lambda at: F.nullif(F.when(at > 0, F.try_element_at("_fields", at)), F.lit("")))
+    # Written out for each column: Spark compiles this, but not a function over an array.
+    texts = F.array(*[F.nullif(F.try_element_at("_fields", F.col("_places")[i]), F.lit("")) for i in range(len(RECORD_COLUMNS))])
     cut = cut.select("*", once(texts).alias("_texts"))
     raw = {c: F.col("_texts")[i] for i, c in enumerate(RECORD_COLUMNS)}
 
