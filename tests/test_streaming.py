@@ -149,3 +149,17 @@ def test_auc_ties_count_half(spark):
     assert abs(metrics.roc_auc(binary, "d", "label").collect()[0]["auc"] - (2 / 3 + 3 / 4) / 2) < 1e-12
     assert abs(metrics.balanced_auc(binary, "d", "label").collect()[0]["auc"] - (2 / 3 + 3 / 4) / 2) < 1e-12
     assert abs(metrics.roc_auc_binned(df, "p", "label").collect()[0]["auc"] - 0.875) < 1e-12
+
+
+def test_ingest_keeps_only_what_later_steps_need(spark, sf001):
+    found = {}
+
+    class Watching(stream_exports.ExportLinesProcessor):
+        def _merge_summary(self, spark, raw, new_lines, fresh_headers, classified, batch_id):
+            found.update(raw=raw.is_cached, columns=classified.columns)
+            super()._merge_summary(spark, raw, new_lines, fresh_headers, classified, batch_id)
+
+    lines = read_table(spark, sf001, "manifest_lines").limit(200)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    Watching(out, lines.schema["received_at"].dataType.simpleString())(lines, 0)
+    assert not found["raw"] and not {"_fields", "header_names"} & set(found["columns"])

@@ -67,11 +67,8 @@ class ExportLinesProcessor:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        raw = batch.select("source_file", "line_no", "line", "received_at").persist()
-        try:
-            self._process(spark, raw, batch_id)
-        finally:
-            raw.unpersist()
+        # Not kept: the counts at the end read two of its columns again, which takes less than storing all lines.
+        self._process(spark, batch.select("source_file", "line_no", "line", "received_at"), batch_id)
 
     def _process(self, spark: SparkSession, raw: DataFrame, batch_id: int) -> None:
         # Tables are read up to this batch only, so a replayed batch sees
@@ -103,20 +100,17 @@ class ExportLinesProcessor:
         candidates = new_lines.select(*[c.split()[0] for c in LINE_SCHEMA.split(", ")])
         if held is not None:
             candidates = candidates.unionByName(held)
-        candidates = candidates.persist()
+        candidates.join(headers.select("source_file"), "source_file", "left_anti").write.mode(
+            "overwrite"
+        ).parquet(self.path("held", batch_id))
+        # The fields and column names of each line take more room than all the rest, and nothing below needs them.
+        classified = X.classify(candidates, headers).drop("header_names", "_fields", "last_received_at", "deliveries").persist()
         try:
-            candidates.join(headers.select("source_file"), "source_file", "left_anti").write.mode(
-                "overwrite"
-            ).parquet(self.path("held", batch_id))
-            classified = X.classify(candidates, headers).persist()
-            try:
-                X.records(classified).write.mode("overwrite").parquet(self.path("records", batch_id))
-                X.quarantine(classified).write.mode("overwrite").parquet(self.path("quarantine", batch_id))
-                self._merge_summary(spark, raw, new_lines, fresh_headers, classified, batch_id)
-            finally:
-                classified.unpersist()
+            X.records(classified).write.mode("overwrite").parquet(self.path("records", batch_id))
+            X.quarantine(classified).write.mode("overwrite").parquet(self.path("quarantine", batch_id))
+            self._merge_summary(spark, raw, new_lines, fresh_headers, classified, batch_id)
         finally:
-            candidates.unpersist()
+            classified.unpersist()
 
     def _merge_summary(self, spark, raw, new_lines, fresh_headers, classified, batch_id) -> None:
         kind = F.col("kind")
