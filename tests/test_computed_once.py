@@ -6,6 +6,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
+from voyage.operators import upsert
 from voyage.operators.history import versions
 from voyage.operators.upsert import upsert_by_key
 
@@ -33,6 +34,16 @@ def test_upsert_computes_records_once(spark):
     assert len(found) == 51 and seen.value == 50
 
 
+def test_upsert_carries_only_the_columns_that_a_file_lacks(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(upsert, "stored", lambda df, job: written.append(df) or df)
+    records, _ = counted(spark, 2)
+    table = spark.createDataFrame([(1, 1, "old")], "PassengerId bigint, Survived int, Name string")
+    upsert_by_key(table, records, columns=COLUMNS)
+    assert [r["lacks"] for r in written[0].collect()] == [["Survived"]] * 2
+    assert "header_names" not in written[0].columns
+
+
 def test_history_computes_records_once(spark):
     records, seen = counted(spark, 50)
     found = versions(records, "PassengerId", COLUMNS[1:], ["received_at", "source_file", "line_no"], "header_names").collect()

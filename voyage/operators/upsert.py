@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voyage.config import stored
-from voyage.operators.fill import lacking
 from voyage.sources.exports import RECORD_COLUMNS
 
 
@@ -31,7 +30,10 @@ def upsert_by_key(
     """
     others = [c for c in columns if c != key]
     order = F.struct("received_at", "source_file", "line_no")
-    payload = F.struct(*[F.col(c) for c in others], "header_names", "received_at")
+    # The few columns that a file lacks are carried on instead of the many that it has.
+    every = F.array(*map(F.lit, others))
+    lacks = F.coalesce(F.array_except(every, "header_names"), every).alias("lacks")
+    payload = F.struct(*[F.col(c) for c in others], lacks, "received_at")
     winners = stored(recs.groupBy(key).agg(F.max_by(payload, order).alias("w")).select(key, "w.*"), "upsert")
 
     distinct_rows = table.select(*columns).distinct()
@@ -40,11 +42,11 @@ def upsert_by_key(
         F.first(F.struct(*[F.col(c) for c in others])).alias("_row"),
     )
     merged = winners.join(single, on=key, how="left")
-    gaps = lacking(winners, "header_names", others)
+    gaps = {r[0] for r in winners.select(F.explode("lacks")).distinct().collect()}
     filled = []
     for c in others:
         kept = F.when(F.col("_versions") == 1, F.col(f"_row.{c}"))
-        filled.append(F.when(F.array_contains("header_names", c), F.col(c)).otherwise(kept).alias(c) if c in gaps else F.col(c))
+        filled.append(F.when(F.array_contains("lacks", c), kept).otherwise(F.col(c)).alias(c) if c in gaps else F.col(c))
     exported = merged.select(
         key, *filled, F.lit("export").alias("origin"), F.col("received_at").alias("updated_at")
     )
