@@ -69,3 +69,11 @@ def test_long_run_without_a_cut_is_counted_in_near_linear_time():
     begun = time.monotonic()
     assert token_counts.ranks(MODEL).of_texts([text]) == [len(library_ids(text))]
     assert time.monotonic() - begun < 15
+
+
+def test_short_and_long_segments_merge_alike(monkeypatch):
+    scores = {"ab": -1.0, "bc": -1.0, "abc": -2.0, "aa": -3.0, "aab": -4.0, "cab": -0.5}
+    texts = ["", "a", "abc", "aabc", "aaaa", "bcab", "xabcabaaabcy", "cabcab"]
+    short = [pieces.merged(t, scores) for t in texts]
+    monkeypatch.setattr(pieces, "SHORT", -1)
+    assert short == [pieces.merged(t, scores) for t in texts]

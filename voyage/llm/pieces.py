@@ -28,6 +28,9 @@ from voyage.sources.tables import read_table
 KEPT_SEGMENTS = 200_000
 #: Text bytes cut into segments at a time; as Python strings, they take many times that.
 SLICE_BYTES = 1 << 20
+#: Up to so many characters, a plain list is a faster agenda than a heap.
+SHORT = 48
+NO_PIECE = float("-inf")
 
 IDS = T.StructType().add("ids", T.ArrayType(T.IntegerType()))
 DIGESTS = T.StructType().add("n_tokens", "long").add("ids_sha256", "string").add("decoded_sha256", "string")
@@ -36,6 +39,8 @@ DIGESTS = T.StructType().add("n_tokens", "long").add("ids_sha256", "string").add
 def merged(segment: str, scores: dict[str, float]) -> list[str]:
     """The symbols of a segment after all merges, best score first and leftmost among equals."""
     symbols = list(segment)
+    if len(symbols) <= SHORT:
+        return merged_short(symbols, scores)
     agenda = []
     for i in range(len(symbols) - 1):
         pair = symbols[i] + symbols[i + 1]
@@ -65,6 +70,23 @@ def merged(segment: str, scores: dict[str, float]) -> list[str]:
     return [s for s in symbols if s]
 
 
+def merged_short(symbols: list[str], scores: dict[str, float]) -> list[str]:
+    """The same for few symbols: the agenda holds the score of each adjacent pair, in the order of the text."""
+    agenda = [scores.get(a + b, NO_PIECE) for a, b in zip(symbols, symbols[1:])]
+    while agenda:
+        best = max(agenda)
+        if best == NO_PIECE:
+            break
+        i = agenda.index(best)
+        symbols[i] += symbols.pop(i + 1)
+        del agenda[i]
+        if i < len(agenda):
+            agenda[i] = scores.get(symbols[i] + symbols[i + 1], NO_PIECE)
+        if i:
+            agenda[i - 1] = scores.get(symbols[i - 1] + symbols[i], NO_PIECE)
+    return symbols
+
+
 class Codec:
     """Encodes and decodes texts; remembers segments."""
 
