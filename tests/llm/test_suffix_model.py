@@ -6,9 +6,13 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 
+from voyage import config
 from voyage.llm import suffix_model
 
 
@@ -118,6 +122,29 @@ def test_scores_equal_a_plain_model(spark, monkeypatch, share):
         assert math.isclose(found[i]["score"], plain, rel_tol=1e-9)
 
 
+def test_tables_of_passing_use_are_removed(spark, monkeypatch):
+    """Only the weights of each length are left once a tree is trained."""
+    made = []
+    fresh = config.fresh_dir
+    monkeypatch.setattr(config, "fresh_dir", lambda *job: made.append(fresh(*job)) or made[-1])
+    tree = suffix_model.trained(spark.createDataFrame([(t,) for t in made_up(300, 9)], "text string"))
+    left = [path for path in made if Path(path).exists()]
+    assert len(made) > 2 * len(left)
+    assert sorted({str(Path(urlparse(f).path).parent) for f in tree.weights.inputFiles()}) == sorted(left)
+
+
+def test_places_of_keys():
+    """Some keys share all their first bits."""
+    rng = np.random.default_rng(1)
+    keys = np.unique(np.concatenate([rng.integers(0, 1 << 63, 5000, np.uint64), np.arange(40, dtype=np.uint64)]))
+    rng.shuffle(keys)
+    asked = np.concatenate([keys[::3], rng.integers(0, 1 << 63, 500, np.uint64), np.arange(30, 60, dtype=np.uint64)])
+    found, place = suffix_model.Places(keys).find(asked)
+    assert found.tolist() == np.flatnonzero(np.isin(asked, keys)).tolist()
+    assert (keys[place] == asked[found]).all()
+    assert len(suffix_model.Places(keys[:0]).find(asked)[0]) == 0
+
+
 def test_without_training_texts(spark):
     found = scores(spark, [], ["a b", None])
     assert [(found[i]["n_tokens"], found[i]["n_known"], found[i]["base_score"]) for i in (0, 1)] == [(3, 0, 0.0), (1, 0, 0.0)]

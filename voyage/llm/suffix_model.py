@@ -22,6 +22,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from voyage.config import stored as written
+from voyage.config import PassingTables
 from voyage.llm.ngram_join import key_bits
 from voyage.llm.texts import BASE, SPACED, give_back, mix, slices, text_bytes, totals, words
 from voyage.sources.tables import read_table
@@ -78,9 +79,38 @@ def marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def bits_of(keys: DataFrame) -> np.ndarray:
-    """A bitmap for ``marked`` with the bits of column ``key``."""
-    return key_bits(keys, F.pmod("key", F.lit(MAP_BITS)) + 1, MAP_BITS)
+def bits_of(keys: DataFrame, shift: int = 0) -> np.ndarray:
+    """A bitmap for ``marked`` with the bits of column ``key``, without its lowest ``shift`` bits."""
+    return key_bits(keys, F.pmod(F.shiftrightunsigned("key", shift), F.lit(MAP_BITS)) + 1, MAP_BITS)
+
+
+class Places:
+    """Where keys stand in an array of different ones.
+
+    Keys are hashes, so their first bits lead to the few that may be equal; a binary search takes ten times as long.
+    """
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self.order = np.argsort(keys)
+        self.keys = keys[self.order]
+        size = len(keys).bit_length() + 1
+        self.shift = np.uint64(64 - size)
+        self.first = np.searchsorted(self.keys >> self.shift, np.arange((1 << size) + 1, dtype=np.uint64)).astype(np.int32)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``keys`` are in the array, in ascending order, and the place of each."""
+        slot = (keys >> self.shift).astype(np.int64)
+        at, end = self.first[slot], self.first[slot + 1]
+        left = np.flatnonzero(at < end)
+        at, end, own = at[left], end[left], keys[left]
+        place = np.full(len(keys), -1, np.int32)
+        while len(left):
+            here = self.keys[at] == own
+            place[left[here]] = at[here]
+            more = np.flatnonzero(~here & (at + 1 < end))
+            left, at, end, own = left[more], at[more] + 1, end[more], own[more]
+        found = np.flatnonzero(place >= 0)
+        return found, self.order[place[found]]
 
 
 def seen_twice(docs: DataFrame, columns: Callable[[pa.Array], np.ndarray], text: str) -> np.ndarray:
@@ -127,11 +157,33 @@ def seen_twice(docs: DataFrame, columns: Callable[[pa.Array], np.ndarray], text:
     return out.ravel()
 
 
-def summed(docs: DataFrame, names: list[str], columns: Callable[[pa.Array], list[np.ndarray]], text: str) -> DataFrame:
-    """How often each row of what ``columns`` returns for a slice of texts comes up, as ``n`` beside ``names``.
+def dealt(keys: np.ndarray, buckets: int, *columns: np.ndarray) -> list[pa.Array]:
+    """The numbers of the buckets that ``keys`` fall into, and for each bucket the bytes of its values in ``columns``."""
+    bucket = ((keys >> np.uint64(24)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    found, first = np.unique(bucket[order], return_index=True)
+    ends = np.append(first, len(order))
+
+    def packed(values: np.ndarray) -> pa.Array:
+        at = pa.py_buffer((ends * values.itemsize).astype(np.int32))
+        return pa.Array.from_buffers(pa.binary(), len(found), [None, at, pa.py_buffer(values[order])])
+
+    return [pa.array(found.astype(np.int32)), *map(packed, columns)]
+
 
-    Every task adds up its own rows before they are shuffled.
+def values_of(column: pa.Array, row: int, kind: type) -> np.ndarray:
+    """The values whose bytes ``dealt`` put into a row."""
+    return np.frombuffer(column[row].as_buffer(), kind)
+
+
+def summed(docs: DataFrame, names: list[str], columns: Callable[[pa.Array], list[np.ndarray]], text: str, least: int = 1) -> DataFrame:
+    """How often each row of what ``columns`` returns for a slice of texts comes up, as ``n`` beside ``names`` and ``key``.
+
+    Rows that come up less than ``least`` times are left out. Every task adds up its own rows before they are
+    shuffled, many in one value: a row of its own for each would cost more than the counting.
     """
+    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fields = list(dict.fromkeys([*names, "n", "key"]))
 
     def counted(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
         *rows, n = (np.concatenate(column) for column in zip(*parts, strict=True))
@@ -143,7 +195,7 @@ def summed(docs: DataFrame, names: list[str], columns: Callable[[pa.Array], list
 
     def run(batches):
         def batch():
-            return pa.RecordBatch.from_arrays([*(pa.array(c.view(np.int64)) for c in held)], names=[*names, "n"])
+            return pa.RecordBatch.from_arrays(dealt(key_of(*held[:-1]), buckets, *held), names=["bucket", *names, "n"])
 
         held = [*(np.zeros(0, np.uint64) for _ in names), np.zeros(0, np.int64)]
         waiting, size = [], 0
@@ -160,8 +212,28 @@ def summed(docs: DataFrame, names: list[str], columns: Callable[[pa.Array], list
         yield batch()
         give_back()
 
-    found = docs.select(text).mapInArrow(run, ", ".join(f"{name} long" for name in [*names, "n"]))
-    return found.groupBy(*names).agg(F.sum("n").alias("n"))
+    def united(batches):
+        def sums():
+            *rows, n = counted(parts)
+            some = n >= least
+            found = dict(zip([*names, "n"], (c[some] for c in (*rows, n)), strict=True))
+            found["key"] = key_of(*(found[name] for name in names))
+            return pa.RecordBatch.from_arrays([pa.array(found[name].view(np.int64)) for name in fields], names=fields)
+
+        now, parts = None, []
+        for batch in batches:
+            for i, bucket in enumerate(batch.column(0).to_pylist()):
+                if bucket != now and parts:
+                    yield sums()
+                    parts = []
+                now = bucket
+                parts.append([*(values_of(batch.column(name), i, np.uint64) for name in names), values_of(batch.column("n"), i, np.int64)])
+        if parts:
+            yield sums()
+        give_back()
+
+    found = docs.select(text).mapInArrow(run, ", ".join(["bucket int", *(f"{name} binary" for name in [*names, "n"])]))
+    return found.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(united, ", ".join(f"{name} long" for name in fields))
 
 
 def repeated(docs: DataFrame, length: int, contexts: np.ndarray, text: str = "text") -> DataFrame:
@@ -191,8 +263,7 @@ def repeated(docs: DataFrame, length: int, contexts: np.ndarray, text: str = "te
     # Most pairs of words occur once. Their bits, a fraction of the size, tell which ones may occur again.
     if length == 2:
         twice = seen_twice(docs, lambda column: key_of(*columns(column)), text)
-    found = summed(docs, ["context", "tail"], sifted if length == 2 else columns, text)
-    return with_keys(found.where("n > 1"))
+    return summed(docs, ["context", "tail"], sifted if length == 2 else columns, text, least=2)
 
 
 def key_of(context: np.ndarray, tail: np.ndarray | None = None) -> np.ndarray:
@@ -200,22 +271,6 @@ def key_of(context: np.ndarray, tail: np.ndarray | None = None) -> np.ndarray:
     return context if tail is None else mix(context * np.uint64(BASE) + tail)
 
 
-def with_keys(runs: DataFrame) -> DataFrame:
-    """``runs`` with the column ``key``, which follows from ``context`` and ``tail``."""
-
-    def run(batches):
-        for batch in batches:
-            keys = key_of(*(batch.column(c).to_numpy(zero_copy_only=False).view(np.uint64) for c in ("context", "tail")))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys.view(np.int64))], names=[*batch.schema.names, "key"])
-
-    return runs.mapInArrow(run, "context long, tail long, n long, key long")
-
-
-def stored(rows: DataFrame) -> DataFrame:
-    """``rows`` written to the shared folder."""
-    return written(rows, "suffix_model")
-
-
 @dataclass
 class SuffixTree:
     """``weights`` has a row for each run of tokens that changes a score: its ``key`` and count ``n``, whether
@@ -246,19 +301,29 @@ def trained(docs: DataFrame, text: str = "text", depth: int = 3) -> SuffixTree:
     get r * p / (total + WEIGHT). A context becomes a state if that makes what follows it likelier than
     its suffix does, by more than one nat for each different successor seen twice.
     """
-    counts = stored(summed(docs, ["key"], lambda column: [tokens(column)[0]], text))
+    tables = PassingTables("suffix_model")
+    # ``chance``: the run's last token after the others; ``value``: the run's weight.
+    level = counts = tables.stored(summed(docs, ["key"], lambda column: [tokens(column)[0]], text))
     n, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     chance = F.log((F.col("n") + 1) / F.lit(float(n + distinct + 1)))
-    # ``chance``: the run's last token after the others; ``value``: the run's weight.
-    level = counts.select("key", "n", chance.alias("chance"), F.lit(0.0).alias("value"))
+    single = counts.select("key", "n", chance.alias("chance"), F.lit(0.0).alias("value"))
     weights, length = [], 1
+
+    def weigh(runs: DataFrame, value: Column, known: bool) -> None:
+        """Store the weights of the runs of one length. Of longer ones, only those that change a score count."""
+        more = (value / F.lit(math.log(10))).alias("more")
+        found = runs.select("key", "n", F.lit(int(known)).alias("known"), more)
+        weights.append(tables.stored(found if known else found.where("more != 0")))
+
     while n and length <= depth:
         length += 1
-        found = repeated(docs, length, bits_of(level.where(F.col("n") >= LEAST)), text)
-        above = level.where("n > 1").select(F.col("key").alias("tail"), F.col("chance").alias("above"))
-        rows = stored(found.join(above, "tail").select("key", "context", "n", "above"))
+        shorter = single if length == 2 else level
+        often = shorter.where(F.col("n") >= LEAST)
+        found = repeated(docs, length, bits_of(often), text)
+        above = shorter.where("n > 1").select(F.col("key").alias("tail"), F.col("chance").alias("above"))
+        rows = tables.stored(found.join(above, "tail").select("key", "context", "n", "above"))
         # Each time a context occurs, some token follows: an end is never a context.
-        totals_of = level.where(F.col("n") >= LEAST).select(F.col("key").alias("context"), F.col("n").alias("total"))
+        totals_of = often.select(F.col("key").alias("context"), F.col("n").alias("total"))
         rest = rows.groupBy("context").agg(F.sum("n").alias("again")).join(totals_of, "context")
         rest = rest.select("context", "total", (F.col("total") - F.col("again") + WEIGHT).alias("rest"))
         left = F.log(F.col("rest") / (F.col("total") + WEIGHT))
@@ -266,45 +331,37 @@ def trained(docs: DataFrame, text: str = "text", depth: int = 3) -> SuffixTree:
         fits = rows.join(rest, "context").groupBy("context").agg(
             F.first("rest").alias("rest"), F.first(left).alias("left"), (F.sum(F.col("n") * gain) + F.first("total") * F.first(left)).alias("fit"), F.count("*").alias("successors")
         )
-        states = stored(fits.where("fit > successors").select("context", "rest", "left"))
+        states = tables.stored(fits.where("fit > successors").select("context", "rest", "left"))
         # What a state leaves to its suffix counts for every token after it, so it is part of the context's own weight.
-        more = level.join(states.select(F.col("context").alias("key"), "left"), "key", "left")
-        weights.append(more.select("key", "n", F.lit(int(length == 2)).alias("known"), (F.col("value") + F.coalesce("left", F.lit(0.0))).alias("value")))
+        more = shorter.join(states.select(F.col("context").alias("key"), "left"), "key", "left")
+        weigh(more, F.col("value") + F.coalesce("left", F.lit(0.0)), length == 2)
+        tables.remove(level)
         if states.isEmpty():
             length -= 1  # runs of this length add nothing
+            tables.remove(rows, states)
             break
         value = F.coalesce(gain, F.lit(0.0))
-        level = stored(rows.join(states, "context", "left").select(
+        level = tables.stored(rows.join(states, "context", "left").select(
             "key", "n", (F.col("above") + F.coalesce("left", F.lit(0.0)) + value).alias("chance"), value.alias("value")
         ))
+        tables.remove(rows, states)
     else:
         # The longest runs; without any contexts, these are the tokens themselves.
-        weights.append(level.select("key", "n", F.lit(int(length == 1)).alias("known"), "value"))
-    table = weights[0]
-    for more in weights[1:]:
-        table = table.union(more.where("value != 0"))
-    return SuffixTree(stored(table.select("key", "n", "known", (F.col("value") / F.lit(math.log(10))).alias("more"))), n, distinct, length - 1)
+        weigh(single if length == 1 else level, F.col("value"), length == 1)
+        tables.remove(level)
+    return SuffixTree(reduce(DataFrame.union, weights), n, distinct, length - 1)
 
 
 #: What tasks ask of the table and what it holds, dealt out by run into buckets: the rare runs of a slice of texts
 #: (``keys``) with the text of each (``texts``), or stored runs with their sums.
 ASKED = (
-    T.StructType().add("bucket", "integer").add("slice", "long").add("keys", T.ArrayType(T.LongType()))
-    .add("texts", T.ArrayType(T.IntegerType())).add("base", T.ArrayType(T.DoubleType())).add("model", T.ArrayType(T.DoubleType()))
+    T.StructType().add("bucket", "integer").add("slice", "long").add("keys", "binary")
+    .add("texts", "binary").add("base", "binary").add("model", "binary")
 )
 #: Stored runs that a bucket holds, about; a task looks up one bucket at a time.
 BUCKET_RUNS = 1 << 19
 
 
-def dealt(keys: np.ndarray, buckets: int, *columns: np.ndarray) -> list[pa.Array]:
-    """The numbers of the buckets that ``keys`` fall into, and for each bucket a list of its keys and other columns."""
-    bucket = ((keys >> np.uint64(24)) % np.uint64(buckets)).astype(np.int32)
-    order = np.argsort(bucket, kind="stable")
-    found, first = np.unique(bucket[order], return_index=True)
-    ends = pa.array(np.append(first, len(order)), pa.int32())
-    return [pa.array(found), *(pa.ListArray.from_arrays(ends, pa.array(c[order])) for c in (keys.view(np.int64), *columns))]
-
-
 def with_scores(docs: DataFrame, tree: SuffixTree, keep: list[str], text: str = "text") -> DataFrame:
     """The columns ``keep`` of each row with its token counts and log10 probabilities.
 
@@ -313,11 +370,12 @@ def with_scores(docs: DataFrame, tree: SuffixTree, keep: list[str], text: str =
     often = F.col("n") >= tree.n * SHARE
     sums = tree.sums()
     names = list(sums)
-    frequent = tree.weights.where(often).select("key", *(c.alias(name) for name, c in sums.items())).orderBy("key").toPandas()
-    hashes = frequent["key"].to_numpy(np.int64)
+    frequent = tree.weights.where(often).select("key", *(c.alias(name) for name, c in sums.items())).toPandas()
+    known_runs = Places(frequent["key"].to_numpy(np.int64).view(np.uint64))
     values = {name: frequent[name].to_numpy(float) for name in sums}
     others = tree.weights.where(~often)
-    bits, longest = bits_of(others), tree.depth + 1
+    # Two maps of different bits of the keys: few runs without a weight are in both.
+    bits, more_bits, longest = bits_of(others), bits_of(others, 32), tree.depth + 1
     buckets = math.ceil(others.count() / BUCKET_RUNS) or 1
 
     def ask(batches):
@@ -328,16 +386,19 @@ def with_scores(docs: DataFrame, tree: SuffixTree, keep: list[str], text: str =
             own, rare = {name: np.zeros(len(first) - 1) for name in names}, []
             for keys, at in lengths:
                 begin = np.searchsorted(at, first)
-                signed = keys.view(np.int64)
-                place = np.minimum(np.searchsorted(hashes, signed), max(len(hashes) - 1, 0))
-                here = hashes[place] == signed if len(hashes) else np.zeros(len(keys), bool)
-                for name in names if len(hashes) else ():
-                    own[name] += totals(np.where(here, values[name][place], 0.0), begin)
-                some = np.flatnonzero(~here & marked(bits, keys))
-                rare.append((keys[some], (np.searchsorted(begin, some, "right") - 1).astype(np.int32)))
+                here, place = known_runs.find(keys)
+                begin_here = np.searchsorted(here, begin)
+                for name in names:
+                    own[name] += totals(values[name][place], begin_here)
+                some = marked(bits, keys)
+                some[here] = False
+                some = np.flatnonzero(some)
+                some = some[marked(more_bits, keys[some] >> np.uint64(32))]
+                rare.append((keys[some], np.repeat(np.arange(len(begin) - 1, dtype=np.int16), np.diff(np.searchsorted(some, begin)))))
             kept = pa.StructArray.from_arrays([part.column(c) for c in keep], names=keep)
             known = pa.StructArray.from_arrays([kept, pa.array(np.diff(first)), *(pa.array(own[name]) for name in names)], names=["kept", "n_tokens", *names])
-            bucket, keys, texts = dealt(np.concatenate([k for k, _ in rare]), buckets, np.concatenate([t for _, t in rare]))
+            keys, texts = (np.concatenate(c) for c in zip(*rare, strict=True))
+            bucket, keys, texts = dealt(keys, buckets, keys, texts)
             n = len(bucket)
             # The first row has no request. It goes where its slice's number says.
             yield pa.RecordBatch.from_arrays(
@@ -346,7 +407,7 @@ def with_scores(docs: DataFrame, tree: SuffixTree, keep: list[str], text: str =
                     pa.array(np.full(n + 1, task + number)),
                     pa.concat_arrays([pa.nulls(1, keys.type), keys]),
                     pa.concat_arrays([pa.nulls(1, texts.type), texts]),
-                    *[pa.nulls(n + 1, pa.list_(pa.float64()))] * 2,
+                    *[pa.nulls(n + 1, pa.binary())] * 2,
                     pa.concat_arrays([pa.ListArray.from_arrays(pa.array([0, len(known)], pa.int32()), known), pa.nulls(n, pa.list_(known.type))]),
                 ],
                 names=[*ASKED.names, "own"],
@@ -359,9 +420,9 @@ def with_scores(docs: DataFrame, tree: SuffixTree, keep: list[str], text: str =
 
         def batch():
             keys, base, model = (np.concatenate(c) for c in zip(*held, strict=True))
-            bucket, keys, base, model = dealt(keys.view(np.uint64), buckets, base, model)
+            bucket, keys, base, model = dealt(keys.view(np.uint64), buckets, keys, base, model)
             return pa.RecordBatch.from_arrays(
-                [bucket, pa.array(np.full(len(bucket), -1)), keys, pa.nulls(len(bucket), pa.list_(pa.int32())), base, model],
+                [bucket, pa.array(np.full(len(bucket), -1)), keys, pa.nulls(len(bucket), pa.binary()), base, model],
                 names=ASKED.names,
             )
 
@@ -377,10 +438,10 @@ def with_scores(docs: DataFrame, tree: SuffixTree, keep: list[str], text: str =
     own = T.StructType([T.StructField("kept", T.StructType([docs.schema[c] for c in keep])), T.StructField("n_tokens", T.LongType())])
     for name in names:
         own.add(name, "double")
-    answers = T.StructType().add("slice", "long").add("text", "integer").add("own", own)
+    answers = T.StructType().add("slice", "long").add("own", T.ArrayType(own)).add("texts", "binary")
     for name in names:
-        answers.add(f"more_{name}", "double")
-    kind = to_arrow_type(own)
+        answers.add(name, "binary")
+    kind = pa.list_(to_arrow_type(own))
 
     def answer(batches):
         """What each bucket adds to the texts of each slice. A bucket's stored runs come before the requests."""
@@ -390,41 +451,61 @@ def with_scores(docs: DataFrame, tree: SuffixTree, keep: list[str], text: str =
             for i, (bucket, number) in enumerate(zip(whole[0].to_pylist(), whole[1].to_pylist(), strict=True)):
                 if bucket != now:
                     now, shelf, table = bucket, [], None
-                keys, texts, base, model, known = (c.slice(i, 1) for c in whole[2:])
+                keys, texts, base, model, known = whole[2:]
                 if number < 0:
-                    shelf.append([c.flatten().to_numpy() for c in (keys, base, model)])
+                    shelf.append([values_of(keys, i, np.uint64), values_of(base, i, float), values_of(model, i, float)])
                     continue
-                if known.null_count == 0:
-                    rows = known.flatten()
-                    texts, found = np.arange(len(rows), dtype=np.int32), [np.zeros(len(rows))] * 3
+                if known[i].is_valid:
+                    found = [known.slice(i, 1), *[pa.nulls(1, pa.binary())] * (1 + len(names))]
                 else:
                     if table is None:
-                        table = [np.concatenate(c) for c in zip(*shelf, strict=True)] if shelf else [np.zeros(0, np.int64), np.zeros(0), np.zeros(0)]
-                        order = np.argsort(table[0])
-                        table, shelf = [c[order] for c in table], []
-                    keys, texts = keys.flatten().to_numpy(), texts.flatten().to_numpy()
-                    place = np.searchsorted(table[0], keys)
-                    here = np.append(table[0], 0)[place] == keys
-                    here &= place < len(table[0])
-                    place = place[here]
-                    texts, of = np.unique(texts[here], return_inverse=True)
+                        table = [np.concatenate(c) for c in zip(*shelf, strict=True)] if shelf else [np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)]
+                        table[0], shelf = Places(table[0]), []
+                    here, place = table[0].find(values_of(keys, i, np.uint64))
+                    of = values_of(texts, i, np.int16)[here]
+                    some = np.flatnonzero(np.bincount(of)).astype(np.int16)
                     base, model = table[1][place], table[2][place]
                     # Only single tokens count by themselves, and their logarithm is never 0.
-                    found = [np.bincount(of, v, len(texts)) for v in (base != 0, base, model)]
-                    rows = pa.nulls(len(texts), kind)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(texts), number)), pa.array(texts), rows, *map(pa.array, found)], names=answers.names)
+                    more = (np.bincount(of, v)[some] for v in (base != 0, base, model))
+                    found = [pa.nulls(1, kind), *(pa.array([c.tobytes()], pa.binary()) for c in (some, *more))]
+                yield pa.RecordBatch.from_arrays([pa.array([number]), *found], names=answers.names)
+        give_back()
+
+    def united(batches):
+        """The texts of each slice with the sums of all answers."""
+        now, known, more = None, None, []
+
+        def whole():
+            sums = [known.field(name).to_numpy().copy() for name in names]
+            for texts, *values in more:
+                for total, value in zip(sums, values, strict=True):
+                    total[texts] += value
+            return pa.RecordBatch.from_arrays([known.field("kept"), known.field("n_tokens"), *map(pa.array, sums)], names=own.names)
+
+        for part in batches:
+            for i, number in enumerate(part.column("slice").to_pylist()):
+                if number != now:
+                    if known is not None:
+                        yield whole()
+                    now, known, more = number, None, []
+                if part.column("own")[i].is_valid:
+                    known = part.column("own").slice(i, 1).flatten()
+                else:
+                    more.append([values_of(part.column("texts"), i, np.int16), *(values_of(part.column(name), i, float) for name in names)])
+        if known is not None:
+            yield whole()
         give_back()
 
     asked = docs.select(*dict.fromkeys([*keep, text])).mapInArrow(ask, T.StructType([*ASKED, T.StructField("own", T.ArrayType(own))]))
     shelved = others.select("key", sums["base"].alias("base"), sums["model"].alias("model")).mapInArrow(shelve, ASKED)
     both = asked.unionByName(shelved, allowMissingColumns=True)
     found = both.repartition("bucket").sortWithinPartitions("bucket", "slice").mapInArrow(answer, answers)
-    found = found.groupBy("slice", "text").agg(F.first("own", ignorenulls=True).alias("own"), *(F.sum(f"more_{name}").alias(f"more_{name}") for name in names))
-    known, base, model = (F.col("own")[name] + F.col(f"more_{name}") for name in sums)
-    unknown = (F.col("own")["n_tokens"] - known) * F.lit(math.log10(tree.whole))
+    found = found.repartition("slice").sortWithinPartitions("slice").mapInArrow(united, own)
+    known, base, model = map(F.col, names)
+    unknown = (F.col("n_tokens") - known) * F.lit(math.log10(tree.whole))
     return found.select(
-        "own.kept.*",
-        "own.n_tokens",
+        "kept.*",
+        "n_tokens",
         known.cast("long").alias("n_known"),
         F.lit(tree.n).cast("long").alias("train_tokens"),
         (base - unknown).alias("base_score"),
